@@ -1,0 +1,7 @@
+"""Streaming: deliberately empty.
+
+A copy here is a bounded batch: catalog views and tables are read once, written once, and
+audited by exact counts. Nothing arrives continuously, so there are no watermarks, windows or
+state stores to keep; a rerun replaces each target table by name, which already makes the job
+safe to restart. Incremental capture of source changes is outside what this library does.
+"""
