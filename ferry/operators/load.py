@@ -131,7 +131,11 @@ def load_table(spark: SparkSession, df: DataFrame, name: str, ddl: str, fmt: str
     if partition_by:
         rows = spread_by(rows, partition_by)
     overwrite_table(rows, name)
-    return int(observed.get["rows"])
+    try:
+        return int(observed.get["rows"])
+    except Exception:
+        # An input that Spark proves empty is planned without the observing step.
+        return spark.table(name).count()
 
 
 def load_partitioned(spark: SparkSession, df: DataFrame, name: str, ddl: str, partition_by: Sequence[str],
