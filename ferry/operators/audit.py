@@ -28,6 +28,8 @@ COUNT_THREADS = 4
 def sample_schemas(schemas: DataFrame, pct: int, seed: int = 42) -> DataFrame:
     """``ceil(n * pct / 100)`` schemas (one if n is 1), ranked by MD5 of ``<seed>:<schema>``."""
     check_pct(pct)
+    if pct == 100:
+        return schemas
     ranked = exact_rank(
         schemas.withColumn("_key", draw_key(seed, "schema_name")), "_key", ["schema_name", "schema_id"]
     )
@@ -38,7 +40,9 @@ def sample_tables(sampled: DataFrame, tables: DataFrame, pct: int, seed: int = 4
     """The same share of the tables of each sampled schema, by MD5 of ``<seed>:<schema>.<table>``."""
     check_pct(pct)
     candidates = tables.join(sampled.select("schema_id"), "schema_id", "left_semi")
-    keyed = candidates.withColumn("_key", draw_key(seed, "schema_name", "table_name"))
+    if pct == 100:
+        return candidates.select("object_id", "schema_name", "table_name")
+    keyed =candidates.withColumn("_key", draw_key(seed, "schema_name", "table_name"))
     ranked = exact_rank(keyed, "_key", ["table_name", "object_id"], within=["schema_id"])
     return ranked.where(keep_rank(F.col("rank"), F.col("group_size"), pct)).select(
         "object_id", "schema_name", "table_name"

@@ -8,6 +8,8 @@ listed in ``ESTATE_ROWS``, and an earlier run's published copies for those in
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from ferry.operators import load as W
 from ferry.session import fresh_dir
 from ferry.sources.export import ExportedEstate
 
+LOG = logging.getLogger("ferry")
+
 # Source tables whose rows the estate exports, and the export file of each.
 ESTATE_ROWS = {
     ("Contabilidad", "Movimientos"): "acct_movements",
@@ -161,8 +165,14 @@ def discover_catalog(spark: SparkSession, root: str, schema_names=None, names=No
                      mount: str = DEFAULT_MOUNT) -> DataFrame:
     """The copy work list: columns of selected, non-empty, not yet stored tables with targets."""
     e = estate(spark, root)
+    # Each catalog view is scanned once; discovery and pruning reuse the cached rows.
     schemas, tables, partitions = e.schemas.cache(), e.tables.cache(), e.partitions
-    found = C.discover_tables(schemas, tables, schema_names=schema_names, names=names)
+    found = C.discover_tables(schemas, tables, schema_names=schema_names, names=names).cache()
+    LOG.info(
+        "discovered %d schemas and %d tables or views",
+        found.select("schema_id").distinct().count(),
+        found.count(),
+    )
     kept = C.drop_empty_tables(found, C.find_empty_tables(schemas, tables, partitions))
     kept = C.new_tables(kept, D.table_folders(e.listing, mount))
     cols = T.column_mapping(e.columns)
@@ -324,7 +334,7 @@ def published_schema_check(spark: SparkSession, root: str) -> DataFrame:
 def statistics_drift(spark: SparkSession, root: str) -> DataFrame:
     """Statistics estimates against exact counts for the tables with row exports."""
     e = estate(spark, root)
-    counts = A.count_source(spark, sorted(ESTATE_ROWS), e.read, table_label=str)
+    counts = A.count_source(spark, sorted(ESTATE_ROWS), e.read_export, table_label=str)
     ids = spark.createDataFrame(
         [(s, t, o) for (s, t), o in ESTATE_OBJECTS.items()], "schema_name string, table_name string, object_id bigint"
     )
@@ -352,7 +362,7 @@ def sample_tables(spark: SparkSession, root: str, pct: int = SAMPLE_PCT, seed: i
 
 def count_source(spark: SparkSession, root: str) -> DataFrame:
     """Exact row count of each audited source table."""
-    return A.count_source(spark, sorted(ESTATE_ROWS), estate(spark, root).read)
+    return A.count_source(spark, sorted(ESTATE_ROWS), estate(spark, root).read_export)
 
 
 def _audited(spark: SparkSession, root: str, pct: int, seed: int) -> list[tuple[str, str]]:
@@ -375,7 +385,7 @@ def count_destination(spark: SparkSession, root: str) -> DataFrame:
 def _audit(spark: SparkSession, root: str, pct: int = AUDIT_PCT, seed: int = SEED) -> DataFrame:
     tables = _audited(spark, root, pct, seed)
     absent = fresh_dir(spark, "no-copy")
-    src = A.count_source(spark, tables, estate(spark, root).read)
+    src = A.count_source(spark, tables, estate(spark, root).read_export)
     dst = A.count_destination(
         spark, tables, absent, locate=lambda s, t: _published_path(root, s, t) or folder_path(absent, s, t)
     )
@@ -387,7 +397,8 @@ def audit_migration(spark: SparkSession, root: str, pct: int = AUDIT_PCT, seed:
     """Sample, count both sides, reconcile per table, total, and write the JSON report."""
     audit = _audit(spark, root, pct, seed)
     A.write_report(A.audit_report(audit), report_dir or fresh_dir(spark, "audit-report"))
-    A.reconcile_totals(audit).collect()
+    totals = A.reconcile_totals(audit).first()
+    LOG.info("audit totals: %d source rows, %d destination rows", totals.source_rows, totals.dest_rows)
     return audit
 
 
@@ -452,7 +463,7 @@ def migrate_estate(spark: SparkSession, root: str, mount: str | None = None) ->
     loaded = [(r.schema, r.table) for r in results if r.status == "loaded"]
     W.publish_database(spark, loaded, target).collect()
     tables = sorted((r.schema, r.table) for r in results)
-    src = A.count_source(spark, tables, e.read)
+    src = A.count_source(spark, tables, e.read_export)
     dst = A.count_destination(spark, tables, target)
     audit = A.reconcile_counts(src, dst, ["schema_name", "table_name"]).cache()
     A.write_report(A.audit_report(audit), fresh_dir(spark, "audit-report"))

@@ -24,9 +24,8 @@ CATALOG_FILES = {
     "listing": "dest_listing",
 }
 
-# Keys that identify one catalog column and one listing entry; repeated rows are copies.
+# Key of one catalog column; repeated rows are copies.
 COLUMN_KEY = ("table_schema", "table_name", "column_name")
-LISTING_KEY = ("path",)
 
 
 @dataclass
@@ -67,8 +66,8 @@ class ExportedEstate:
 
     @property
     def listing(self) -> DataFrame:
-        """Destination listing; an entry listed twice is read once."""
-        return self._view("listing").dropDuplicates(list(LISTING_KEY))
+        """Destination listing as exported; operators read an entry listed twice once."""
+        return self._view("listing")
 
     def available(self) -> DataFrame:
         """The (schema_name, table_name) pairs whose rows this estate can read."""
@@ -90,9 +89,13 @@ class ExportedEstate:
         )
         return [r.column_name for r in sorted(cols, key=lambda r: r.ordinal_position)]
 
+    def read_export(self, schema: str, table: str) -> DataFrame:
+        """Rows of one table under the export's own column names (enough for counting)."""
+        return self.spark.read.format(self.fmt).load(self.export_path(schema, table))
+
     def read(self, schema: str, table: str) -> DataFrame:
         """Rows of one table under its catalog column names."""
-        df = self.spark.read.format(self.fmt).load(self.export_path(schema, table))
+        df = self.read_export(schema, table)
         names = self.catalog_names(schema, table)
         if len(names) != len(df.columns):
             raise ValueError(
