@@ -29,8 +29,8 @@ PLAIN = "aeiouaeioun"
 # Prefix of a column whose name is an integer.
 INTEGER_PREFIX = "C_"
 
-# Characters a target table name may hold.
-TABLE_NAME_OK = r"^[A-Za-z0-9_]+$"
+# A character that a target table name may not hold (anything but ASCII letters, digits, _).
+TABLE_NAME_BAD = r"[^A-Za-z0-9_]"
 
 
 Replacements = Mapping[str, str] | Iterable[tuple[str, str]]

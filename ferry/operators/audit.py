@@ -8,7 +8,7 @@ loss that cancels an excess, so the verdict is per table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -113,14 +113,18 @@ def count_destination(
     mount: str,
     fmt: str = "parquet",
     locate: Callable[[str, str], str] | None = None,
+    schemas: Mapping[tuple[str, str], StructType] | None = None,
 ) -> DataFrame:
     """Row count of each table's published copy, NULL when the copy is missing.
 
     The copy of ``schema.table`` is ``<mount>/<schema lower>/<table lower>`` unless ``locate``
-    names another path.
+    names another path. A copy is read with its table's schema when ``schemas`` has it.
     """
     where = locate or (lambda s, t: folder_path(mount, s, t))
-    return count_frames(spark, [(s, t.lower(), read_copy(spark, where(s, t), fmt)) for s, t in tables])
+    known = schemas or {}
+    return count_frames(
+        spark, [(s, t.lower(), read_copy(spark, where(s, t), fmt, known.get((s, t)))) for s, t in tables]
+    )
 
 
 def reconcile_counts(source: DataFrame, copy: DataFrame, keys: Sequence[str], count_col: str = "row_count") -> DataFrame:

@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferry.functions.names import TABLE_NAME_OK, folder_path_col
+from ferry.functions.names import TABLE_NAME_BAD, folder_path_col
 from ferry.functions.predicates import name_filter
 
 BASE_TABLE = "USER_TABLE"
@@ -199,7 +199,7 @@ def table_name_problems(tables: DataFrame) -> DataFrame:
             "object_id",
             "schema_name",
             "table_name",
-            (~F.col("table_name").rlike(TABLE_NAME_OK)).alias("unusable"),
+            F.col("table_name").rlike(TABLE_NAME_BAD).alias("unusable"),
             (F.col("_n") > 1).alias("collides"),
         )
     )

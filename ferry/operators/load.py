@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.functions.names import TABLE_NAME_OK, folder_path, quoted
+from ferry.functions.names import TABLE_NAME_BAD, folder_path, quoted
 from ferry.operators.conform import conform_table, partition_column_check, table_checks
 
 DEFAULT_FORMAT = "parquet"
@@ -171,7 +171,7 @@ def replicate_table(
     problems: list[tuple[str, str, int]] = []
     for name in plan.collisions():
         problems.append((name, "name_collision", 0))
-    if re.match(TABLE_NAME_OK, plan.table) is None:
+    if not plan.table or re.search(TABLE_NAME_BAD, plan.table):
         problems.append((plan.table, "table_name", 0))
     if not plan.columns:
         problems.append(("", "no_columns", 0))

@@ -418,18 +418,24 @@ def audit_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _work_list(e: ExportedEstate, schema: str = ESTATE_SCHEMA) -> list[tuple[str, str]]:
-    """Base tables of ``schema`` that are not empty and whose rows are available."""
+    """Base tables of ``schema`` whose rows are available.
+
+    Rows that are there are copied even when stale statistics call the table empty.
+    """
     found = C.discover_tables(e.schemas, e.tables, schema_names=schema, schema_op="=").where(
         F.col("type_desc") == C.BASE_TABLE
     )
-    kept = C.drop_empty_tables(found, C.find_empty_tables(e.schemas, e.tables, e.partitions))
-    rows = kept.join(e.available(), ["schema_name", "table_name"]).select("schema_name", "table_name").collect()
-    return sorted((r.schema_name, r.table_name) for r in rows)
+    rows = found.join(e.available(), ["schema_name", "table_name"]).select("schema_name", "table_name").collect()
+    return sorted({(r.schema_name, r.table_name) for r in rows})
 
 
 def _replicate(spark: SparkSession, e: ExportedEstate, warehouse: str, relax=None, pairs=None):
     plans = W.plan_tables(T.column_mapping(e.columns), _work_list(e) if pairs is None else pairs)
-    return W.replicate_database(spark, e.read, plans, relax_not_null=relax, warehouse=warehouse)
+    results = W.replicate_database(spark, e.read, plans, relax_not_null=relax, warehouse=warehouse)
+    for r in results:
+        for column, check, bad in r.problems:
+            LOG.warning("%s.%s refused: %s fails %s in %d rows", r.schema, r.table, column, check, bad)
+    return results
 
 
 def replicate_tables(spark: SparkSession, root: str, pairs, warehouse: str | None = None, relax=None):
@@ -464,7 +470,27 @@ def migrate_estate(spark: SparkSession, root: str, mount: str | None = None) ->
     W.publish_database(spark, loaded, target).collect()
     tables = sorted((r.schema, r.table) for r in results)
     src = A.count_source(spark, tables, e.read_export)
-    dst = A.count_destination(spark, tables, target)
+    schemas = {(s, t): spark.table(W.TablePlan(s, t).target).schema for s, t in loaded}
+    dst = A.count_destination(spark, tables, target, schemas=schemas)
     audit = A.reconcile_counts(src, dst, ["schema_name", "table_name"]).cache()
     A.write_report(A.audit_report(audit), fresh_dir(spark, "audit-report"))
     return audit
+
+
+def resume_copy(spark: SparkSession, root: str, mount: str, listing_root: str = DEFAULT_MOUNT) -> DataFrame:
+    """Finish a stopped migration: copy and publish the tables still to do, then audit them.
+
+    The to-do list is ``resume_migration``'s, limited to tables whose rows are available; a
+    folder left by a stopped copy is replaced by the new copy. One audit row per copied table.
+    """
+    mount_root(mount)
+    e = estate(spark, root)
+    todo = D.tables_to_resume(e.schemas, e.tables, e.partitions, e.listing, listing_root)
+    rows = todo.join(e.available(), ["schema_name", "table_name"]).select("schema_name", "table_name").collect()
+    pairs = sorted({(r.schema_name, r.table_name) for r in rows})
+    results = _replicate(spark, e, fresh_dir(spark, "warehouse"), pairs=pairs)
+    loaded = [(r.schema, r.table) for r in results if r.status == "loaded"]
+    W.publish_database(spark, loaded, mount).collect()
+    src = A.count_source(spark, pairs, e.read_export)
+    dst = A.count_destination(spark, pairs, mount)
+    return A.reconcile_counts(src, dst, ["schema_name", "table_name"])

@@ -4,6 +4,10 @@ A listing has one row per entry: ``path`` (folders end in ``/``), ``name`` (the
 folders ending in ``/``), ``size`` and ``modification_time``. ``list_destination`` builds it
 from a real folder with Spark's ``binaryFile`` source without reading file contents, so the
 listing itself is a distributed scan; folders are derived from the files' paths.
+
+Spark's file sources skip entries whose names start with ``_`` or ``.``, so a folder holding
+only such entries (a log folder) or nothing at all does not appear. To find copies left empty by
+a stopped run, feed the operators a listing exported by the storage service instead.
 """
 
 from __future__ import annotations
