@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from ferry.functions.names import folder_path
 from ferry.functions.sampling import check_pct, draw_key, exact_rank, keep_rank, quota
+from ferry.operators.compare import side_counts
 
 COUNT_SCHEMA = "schema_name string, table_name string, row_count bigint"
 # Tables counted per Spark job; one job per batch keeps plans small for large catalogs.
@@ -136,7 +137,10 @@ def reconcile_counts(source: DataFrame, copy: DataFrame, keys: Sequence[str], co
     keys = list(keys)
     src = source.select(*keys, F.col(count_col).alias("source_rows"))
     dst = copy.select(*keys, F.col(count_col).alias("dest_rows"))
-    joined = src.join(dst, keys, "left")
+    return _verdict(src.join(dst, keys, "left"), keys)
+
+
+def _verdict(joined: DataFrame, keys: Sequence[str]) -> DataFrame:
     diff = F.abs(F.col("source_rows") - F.coalesce(F.col("dest_rows"), F.lit(0)))
     status = (
         F.when(F.col("dest_rows").isNull(), "absent")
@@ -159,8 +163,21 @@ def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def reconcile_keys(source: DataFrame, copy: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``reconcile_counts`` of two raw tables, counted per key (NULL keys are a key too)."""
-    return reconcile_counts(key_counts(source, keys), key_counts(copy, keys), keys)
+    """``reconcile_counts`` of two raw tables, counted per key of the source (NULL is a key too).
+
+    Both sides are counted in one aggregation of tagged rows, so the plan has a single shuffle
+    of pre-aggregated rows and no join; a key holding a tenth of the rows costs one partial row
+    per task.
+    """
+    counts = side_counts(source, copy, keys).where(F.col("source_count") > 0)
+    return _verdict(
+        counts.select(
+            *keys,
+            F.col("source_count").alias("source_rows"),
+            F.when(F.col("copy_count") > 0, F.col("copy_count")).alias("dest_rows"),
+        ),
+        keys,
+    )
 
 
 def reconcile_totals(audit: DataFrame) -> DataFrame:
