@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +18,7 @@ from pyspark.sql.types import StructType
 from ferry.functions.names import folder_path
 from ferry.functions.sampling import check_pct, draw_key, exact_rank, keep_rank, quota
 from ferry.operators.compare import side_counts
+from ferry.sources.published import read_copy
 
 COUNT_SCHEMA = "schema_name string, table_name string, row_count bigint"
 # Tables counted per Spark job; one job per batch keeps plans small for large catalogs.
@@ -92,22 +92,6 @@ def count_source(
     return count_frames(spark, [(s, table_label(t), read(s, t)) for s, t in tables])
 
 
-def read_copy(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | str | None = None) -> DataFrame | None:
-    """A published copy read by path, or None when there is none."""
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    try:
-        df = reader.load(path)
-        if schema is None:
-            df.schema  # resolves the path, so a missing copy surfaces here
-        return df
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-
-
 def count_destination(
     spark: SparkSession,
     tables: Iterable[tuple[str, str]],

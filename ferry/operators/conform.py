@@ -105,15 +105,29 @@ def target_table_schemas(tables: DataFrame, columns: DataFrame, replacements: Re
     )
 
 
-def select_columns_by_type(df: DataFrame, table_columns: DataFrame, types: Iterable[str] | str | None, op: str = "not in") -> list[str]:
-    """Column names of one table whose catalog type passes the filter (ordinal order).
+def select_columns_by_type(
+    df: DataFrame, table_columns: DataFrame, types: Iterable[str] | str | None, op: str = "not in"
+) -> DataFrame:
+    """``df`` projected to the columns whose catalog type passes the filter, in ordinal order.
 
-    ``table_columns`` are the catalog columns of this table only; a short list is collected.
+    ``table_columns`` are the catalog columns of this table only; their short list is collected.
+    The projection reaches the scan, so left-out columns are never read.
     """
     pred = name_filter("data_type", types, op)
     kept = table_columns if pred is None else table_columns.where(pred)
     rows = kept.select("column_name", "ordinal_position").collect()
-    return [r.column_name for r in sorted(rows, key=lambda r: r.ordinal_position)]
+    return df.select([quoted(r.column_name) for r in sorted(rows, key=lambda r: r.ordinal_position)])
+
+
+def normalize_table(df: DataFrame, replacements: Replacements | None = None) -> DataFrame:
+    """``df`` with every column renamed to its target name; two columns that would merge are refused."""
+    spark = df.sparkSession
+    names = spark.createDataFrame([(i, c) for i, c in enumerate(df.columns)], "i int, column_name string")
+    targets = [r.target_name for r in sorted(normalize_columns(names, replacements).collect(), key=lambda r: r.i)]
+    merged = sorted({t for t in targets if targets.count(t) > 1})
+    if merged:
+        raise ValueError(f"columns would share target names: {', '.join(merged)}")
+    return df.select([F.col(quoted(c)).alias(t) for c, t in zip(df.columns, targets)])
 
 
 def null_counts(df: DataFrame, required: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ from ferry.sources.export import ExportedEstate
 from ferry.sources.files import FileTables, tables_in_folder
 from ferry.sources.jdbc import JdbcSource, extract_table, scan_jdbc
 from ferry.sources.listing import list_destination
+from ferry.sources.published import read_copy, scan_published
 
 __all__ = [
     "ExportedEstate",
@@ -11,6 +12,8 @@ __all__ = [
     "JdbcSource",
     "extract_table",
     "list_destination",
+    "read_copy",
     "scan_jdbc",
+    "scan_published",
     "tables_in_folder",
 ]

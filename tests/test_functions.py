@@ -130,3 +130,25 @@ def test_quotas(spark):
 def test_percentage_must_be_0_to_100(bad):
     with pytest.raises(ValueError):
         check_pct(bad)
+
+
+def test_table_columns_are_renamed_and_collisions_refused(spark):
+    from ferry.operators.conform import normalize_table
+
+    df = spark.createDataFrame([(1, 2, 3)], "`AÑO` int, `2020` int, `Fecha Alta` int")
+    assert normalize_table(df).columns == ["ano", "C_2020", "fecha alta"]
+    with pytest.raises(ValueError, match="ano"):
+        normalize_table(spark.createDataFrame([(1, 2)], "`Año` int, `ano` int"))
+
+
+def test_columns_of_unwanted_types_are_left_out_of_the_scan(spark, sf001):
+    from ferry.operators.conform import select_columns_by_type
+
+    lineitem = spark.read.parquet(f"{sf001}/lineitem.parquet")
+    cols = spark.createDataFrame(
+        [(c, i, t) for i, (c, t) in enumerate(lineitem.dtypes, 1)], "column_name string, ordinal_position int, data_type string"
+    )
+    kept = select_columns_by_type(lineitem, cols, "double")
+    assert kept.columns == [c for c, t in lineitem.dtypes if t != "double"]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "l_quantity" not in plan.split("ReadSchema:")[1]

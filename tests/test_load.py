@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ferry.operators import load as W
-from ferry.operators.audit import read_copy
+from ferry.sources.published import read_copy, scan_published
 from ferry.operators.conform import partition_column_check
 from ferry.session import fresh_dir, unique_name
 
@@ -126,6 +126,8 @@ def test_publishing_keeps_partitioning(spark, schema, orders):
         f"o_orderstatus={v}" for v in ("F", "O", "P")
     ]
     assert read_copy(spark, row.path).count() == orders.count()
+    copy = scan_published(spark, mount + "/", schema.upper(), "ORDERS_PPUB", struct=spark.table(f"{schema}.orders_ppub").schema)
+    assert copy.schema == spark.table(f"{schema}.orders_ppub").schema and copy.count() == orders.count()
 
 
 def test_rebuild_does_nothing_without_confirmation(spark, schema, orders):
