@@ -153,6 +153,7 @@ class TableResult:
     rows_written: int | None
     status: str
     problems: list[tuple[str, str, int]] = field(default_factory=list)  # column, check, bad rows
+    checks: list[tuple[str, str, int]] = field(default_factory=list)  # every check run, passing ones too
 
 
 def replicate_table(
@@ -181,18 +182,17 @@ def replicate_table(
     relaxed = set(relax_not_null)
     required = [src for src, _, _, nullable in plan.columns if not nullable and src not in relaxed]
     targets = {src: typ for src, _, typ, _ in plan.columns}
-    for r in table_checks(df, required, targets).collect():
-        if r.bad_rows:
-            problems.append((r.column_name, r.check, int(r.bad_rows)))
+    checks = [(r.column_name, r.check, int(r.bad_rows)) for r in table_checks(df, required, targets).collect()]
+    problems = [c for c in checks if c[2]]
     if problems:
-        return TableResult(plan.schema, plan.table, None, "refused", problems)
+        return TableResult(plan.schema, plan.table, None, "refused", problems, checks)
     target_schema = plan.schema.lower()
     ensure_schema(spark, target_schema, f"{warehouse.rstrip('/')}/{target_schema}.db" if warehouse else None)
     conformed = conform_table(df, [(src, name, typ) for src, name, typ, _ in plan.columns])
     targets_by_name = {src: name for src, name, _, _ in plan.columns}
     parts = [targets_by_name.get(c, c) for c in partition_by]
     written = load_table(spark, conformed, plan.target, plan.ddl(), fmt, parts)
-    return TableResult(plan.schema, plan.table, written, "loaded")
+    return TableResult(plan.schema, plan.table, written, "loaded", [], checks)
 
 
 def replicate_database(

@@ -230,7 +230,8 @@ def target_table_schemas(spark: SparkSession, root: str) -> DataFrame:
     return T.target_table_schemas(_tables(e), e.columns)
 
 
-def _required(e: ExportedEstate, schema: str, table: str) -> list[str]:
+def required_columns(e: ExportedEstate, schema: str, table: str) -> list[str]:
+    """Catalog names of the NOT NULL columns of one table, in ordinal order."""
     rows = (
         e.columns.where((F.col("table_schema") == schema) & (F.col("table_name") == table) & (F.col("is_nullable") == "NO"))
         .select("column_name", "ordinal_position")
@@ -239,10 +240,21 @@ def _required(e: ExportedEstate, schema: str, table: str) -> list[str]:
     return [r.column_name for r in sorted(rows, key=lambda r: r.ordinal_position)]
 
 
-def enforce_not_null(spark: SparkSession, root: str) -> DataFrame:
-    """NULLs per NOT NULL column of the movements table; any above 0 refuses its load."""
+def enforce_not_null(spark: SparkSession, root: str, load: bool = True) -> DataFrame:
+    """NULLs per NOT NULL column of the movements table, and the load decision they imply.
+
+    Any NULL refuses the load: nothing is written and earlier target rows stay. Without
+    violations (and with ``load``) the table is loaded.
+    """
     e = estate(spark, root)
-    return T.enforce_not_null(e.read(*MOVEMENTS), _required(e, *MOVEMENTS))
+    counts = T.enforce_not_null(e.read(*MOVEMENTS), required_columns(e, *MOVEMENTS))
+    rows = counts.collect()
+    bad = [(r.column_name, r.null_rows) for r in rows if r.null_rows]
+    if bad:
+        LOG.warning("%s.%s refused: NULLs in NOT NULL columns %s", *MOVEMENTS, bad)
+    elif load:
+        replicate_tables(spark, root, [MOVEMENTS])
+    return spark.createDataFrame(rows, counts.schema)
 
 
 def partition_column_check(spark: SparkSession, root: str) -> DataFrame:
@@ -275,10 +287,22 @@ def changed_since_copy(spark: SparkSession, root: str, mount: str = DEFAULT_MOUN
     return D.changed_since_copy(e.listing, _tables(e), mount)
 
 
-def resume_migration(spark: SparkSession, root: str, mount: str = DEFAULT_MOUNT) -> DataFrame:
-    """Tables a restarted migration still has to copy."""
+def resume_migration(spark: SparkSession, root: str, mount: str = DEFAULT_MOUNT, copy_to: str | None = None) -> DataFrame:
+    """Tables a restarted migration still has to copy, per the destination listing.
+
+    The run then copies the listed tables whose rows are available to ``copy_to`` (a fresh
+    folder by default), replacing any interrupted folder there, and audits what it copied.
+    """
+    todo = D.tables_to_resume(*_estate_views(spark, root), mount)
+    for r in resume_copy(spark, root, copy_to or fresh_dir(spark, "mount"), mount).collect():
+        LOG.info("resumed %s.%s: %s source rows, %s copied (%s)", r.schema_name, r.table_name,
+                 r.source_rows, r.dest_rows, r.status)
+    return todo
+
+
+def _estate_views(spark: SparkSession, root: str):
     e = estate(spark, root)
-    return D.tables_to_resume(e.schemas, e.tables, e.partitions, e.listing, mount)
+    return e.schemas, e.tables, e.partitions, e.listing
 
 
 # --- comparisons of the movements table and its published copy -------------------------------
@@ -450,14 +474,14 @@ def replicate_database(spark: SparkSession, root: str) -> DataFrame:
     return W.results_frame(spark, results)
 
 
-def publish_database(spark: SparkSession, root: str, mount: str | None = None) -> DataFrame:
-    """Load the estate's tables, then publish them as folders under ``mount``."""
+def publish_database(spark: SparkSession, root: str, mount: str | None = None, fmt: str = W.DEFAULT_FORMAT) -> DataFrame:
+    """Load the estate's tables, then publish them as ``fmt`` folders under ``mount``."""
     target = mount if mount is not None else fresh_dir(spark, "mount")
     mount_root(target)
     e = estate(spark, root)
     results = _replicate(spark, e, fresh_dir(spark, "warehouse"), relax=RELAXED_FOR_PUBLISH)
     loaded = [(r.schema, r.table) for r in results if r.status == "loaded"]
-    return W.publish_database(spark, loaded, target)
+    return W.publish_database(spark, loaded, target, fmt)
 
 
 def migrate_estate(spark: SparkSession, root: str, mount: str | None = None) -> DataFrame:

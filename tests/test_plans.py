@@ -6,6 +6,7 @@ import inspect
 
 import pytest
 
+from ferry.operators.conform import enforce_not_null
 from ferry.plans import estate, shared
 
 
@@ -37,7 +38,9 @@ def test_jobs_run_without_python_in_the_plan(spark, sf0001, capsys, name):
 
 
 def test_not_null_check_reads_only_the_required_columns(spark, sf0001, capsys):
-    plan = formatted(estate.enforce_not_null(spark, sf0001), capsys)
+    e = estate.estate(spark, sf0001)
+    checked = enforce_not_null(e.read(*estate.MOVEMENTS), estate.required_columns(e, *estate.MOVEMENTS))
+    plan = formatted(checked, capsys)
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert len(schemas) == 1
     for col in ("movimientoid", "cuenta", "fecha_alta", "importe"):
