@@ -22,9 +22,6 @@ from ferry.operators.conform import conform_table, partition_column_check, table
 
 DEFAULT_FORMAT = "parquet"
 COPY_THREADS = 4
-# Tasks each partition value of a partitioned load is spread over, so a hot value is written
-# by several tasks instead of one.
-PARTITION_SPREAD = 8
 
 RESULT_SCHEMA = "schema_name string, table_name string, rows_written bigint, status string"
 
@@ -102,14 +99,15 @@ def overwrite_table(df: DataFrame, name: str) -> None:
     df.select([F.col(quoted(c)) for c in order]).write.insertInto(name, overwrite=True)
 
 
-def spread_by(df: DataFrame, partition_by: Sequence[str], spread: int = PARTITION_SPREAD) -> DataFrame:
-    """Cluster rows by partition value, each value spread over up to ``spread`` tasks.
+def spread_by(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Cluster rows by partition value, so each value is written as few, well-sized files.
 
-    The spread comes from a hash of the whole row, so a retried task sends every row to the
-    same place again.
+    The ``rebalance`` hint hash-partitions on the partition columns and lets adaptive execution
+    split a partition that grew too large (a value holding a third of the rows is written by
+    many tasks) and merge small ones. Placement depends only on the rows, so a retried task
+    writes the same rows again.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(quoted(c)) for c in df.columns]), F.lit(spread))
-    return df.repartition(*[F.col(quoted(c)) for c in partition_by], salt)
+    return df.hint("rebalance", *[quoted(c) for c in partition_by])
 
 
 def check_partition_values(df: DataFrame, partition_by: Sequence[str]) -> None:
