@@ -146,3 +146,23 @@ def test_rebuild_does_nothing_without_confirmation(spark, schema, orders):
 
 def test_missing_copy_reads_as_none(spark):
     assert read_copy(spark, f"{fresh_dir(spark, 'nothing')}/x/y") is None
+
+
+def test_a_hot_partition_value_is_written_by_several_tasks(spark, schema):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "64k")
+    try:
+        rows = spark.range(0, 200000, 1, 8).select(
+            F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 20).cast("string")).alias("code"),
+            F.col("id"),
+            F.sha2(F.col("id").cast("string"), 256).alias("pad"),
+        )
+        name = f"{schema}.skewed"
+        W.load_partitioned(spark, rows, name, "code string, id bigint, pad string", ["code"])
+    finally:
+        spark.conf.set(key, before)
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()[1]
+    hot = glob.glob(f"{location.replace('file:', '')}/code=hot/part-*")
+    assert len(hot) > 1
+    assert spark.table(name).count() == 200000
