@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ferry.functions.names import TABLE_NAME_BAD, folder_path, quoted
 from ferry.operators.conform import conform_table, partition_column_check, table_checks
@@ -270,6 +271,13 @@ def publish_database(
     return spark.createDataFrame(rows, "schema_name string, table_name string, path string, rows bigint")
 
 
+def schema_ddl(struct: StructType) -> str:
+    """Column definitions of a Spark schema, for a table that keeps its names and types."""
+    return ", ".join(
+        f"{quoted(f.name)} {f.dataType.simpleString()}{'' if f.nullable else ' NOT NULL'}" for f in struct.fields
+    )
+
+
 def copy_to_folder(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Write ``df`` to ``path`` (replacing it) and return the copy read back with the same schema."""
     df.write.format(fmt).mode("overwrite").save(path)

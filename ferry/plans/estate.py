@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.functions.names import folder_path, mount_root
+from ferry.functions.types import MAPPED_TYPES
 from ferry.operators import audit as A
 from ferry.operators import catalog as C
 from ferry.operators import compare as X
@@ -257,6 +258,16 @@ def enforce_not_null(spark: SparkSession, root: str, load: bool = True) -> DataF
     return spark.createDataFrame(rows, counts.schema)
 
 
+def extract_table(spark: SparkSession, root: str, schema: str = MOVEMENTS[0], table: str = MOVEMENTS[1]) -> DataFrame:
+    """Every row of one source table, projected to the columns the copy can carry.
+
+    Columns of unmapped types are left out of the scan; the rest keep their catalog names.
+    """
+    e = estate(spark, root)
+    cols = e.columns.where((F.col("table_schema") == schema) & (F.col("table_name") == table))
+    return T.select_columns_by_type(e.read(schema, table), cols, list(MAPPED_TYPES), "in")
+
+
 def partition_column_check(spark: SparkSession, root: str) -> DataFrame:
     """Whether candidate partition columns of the movements table can be partition values."""
     return T.partition_column_check(estate(spark, root).read(*MOVEMENTS), PARTITION_CANDIDATES)

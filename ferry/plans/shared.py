@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from ferry.functions.names import folder_path
 from ferry.operators import audit as A
+from ferry.operators import load as W
+from ferry.operators.conform import select_columns_by_type as project_by_type
 from ferry.operators.load import COPY_THREADS, copy_to_folder
-from ferry.session import fresh_dir
+from ferry.session import fresh_dir, unique_name
 from ferry.sources.files import FileTables, tables_in_folder
+from ferry.sources.published import scan_published as read_published
 
 # The shared tables grouped into the five schemas of the source estate.
 SHARED_LAYOUT = {
@@ -79,3 +82,41 @@ def source_key_sums(spark: SparkSession, folder: str) -> DataFrame:
     """The same figures computed on the source tables, to compare with a copy."""
     source = tables_in_folder(spark, folder, SHARED_LAYOUT)
     return key_sums({p: source.read(*p) for p in source.pairs()})
+
+
+def select_columns_by_type(spark: SparkSession, folder: str, types=("double",)) -> DataFrame:
+    """lineitem without its columns of the given Spark types; the scan reads only the rest."""
+    source = tables_in_folder(spark, folder, SALES)
+    cols = source.columns.where(F.col("table_name") == "lineitem").withColumnRenamed("ordinal", "ordinal_position")
+    return project_by_type(source.read("sales", "lineitem"), cols, list(types), "not in")
+
+
+def scan_published(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish orders as ``sales/orders`` under a fresh folder and read it back by path."""
+    source = tables_in_folder(spark, folder, {"sales": ["orders"]})
+    target = root or fresh_dir(spark, "published")
+    orders = source.read("sales", "orders")
+    copy_to_folder(orders, folder_path(target, "sales", "orders"))
+    return read_published(spark, target, "sales", "orders", struct=orders.schema)
+
+
+def _target_schema(spark: SparkSession) -> str:
+    name = unique_name("sales")
+    W.ensure_schema(spark, name, f"{fresh_dir(spark, 'warehouse')}/{name}.db")
+    return name
+
+
+def load_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Load orders into a new typed table and return its rows as stored."""
+    orders = tables_in_folder(spark, folder, {"sales": ["orders"]}).read("sales", "orders")
+    name = f"{_target_schema(spark)}.orders"
+    W.load_table(spark, orders, name, W.schema_ddl(orders.schema))
+    return spark.table(name)
+
+
+def load_partitioned(spark: SparkSession, folder: str, by=("o_orderstatus",)) -> DataFrame:
+    """Load orders into a table partitioned by ``by``; rows read back in the source's column order."""
+    orders = tables_in_folder(spark, folder, {"sales": ["orders"]}).read("sales", "orders")
+    name = f"{_target_schema(spark)}.orders"
+    W.load_partitioned(spark, orders, name, W.schema_ddl(orders.schema), list(by))
+    return spark.table(name).select(*orders.columns)
