@@ -19,19 +19,21 @@ from pyspark.sql import functions as F
 def list_destination(spark: SparkSession, root: str, depth: int = 3) -> DataFrame:
     """Files under ``root`` and the folders that hold them, up to ``depth`` levels of folders."""
     base = root.rstrip("/") + "/"
+    path = F.col("path")
+    if "://" not in base and not base.startswith("file:"):
+        # A local root comes back as a file: URI; compare it as the plain path it was given.
+        path = F.regexp_replace(path, r"^file:(//)?", "")
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(base)
         .select(
-            F.regexp_replace(F.col("path"), r"^file:(//)?", "").alias("path"),
+            path.alias("path"),
             F.col("length").alias("size"),
             F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
         )
+        .where(F.col("path").startswith(base))
     )
-    files = files.select(
-        F.concat(F.lit("/"), F.regexp_replace(F.col("path"), r"^/+", "")).alias("path"), "size", "modification_time"
-    ).where(F.col("path").startswith(base))
     rel = F.substring(F.col("path"), len(base) + 1, 1 << 30)
     parts = F.split(rel, "/")
     folders = []

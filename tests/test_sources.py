@@ -89,4 +89,3 @@ def test_statistics_decide_emptiness_only_for_heap_and_clustered_rows(spark):
     summary = {r.schema_name: (r.table_count, r.table_names) for r in C.catalog_summary(
         C.discover_schemas(schemas, tables), C.discover_tables(schemas, tables, names="zzz")).collect()}
     assert summary == {"a": (0, []), None: (0, None)}
-    assert F is not None
