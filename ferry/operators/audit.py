@@ -62,13 +62,24 @@ def audit_quota(schemas: DataFrame, tables: DataFrame, pct: int) -> DataFrame:
     )
 
 
-def count_frames(spark: SparkSession, frames: Sequence[tuple[str, str, DataFrame | None]]) -> DataFrame:
-    """Exact row counts of many tables: one union job per batch, batches run concurrently."""
+def count_frames(
+    spark: SparkSession, frames: Sequence[tuple[str, str, DataFrame | None]], counted: bool = False
+) -> DataFrame:
+    """Exact row counts of many tables: one union job per batch, batches run concurrently.
+
+    With ``counted`` each frame already holds its count in one row (column ``row_count``),
+    e.g. a count the source database computed.
+    """
     present = [(s, t, df) for s, t, df in frames if df is not None]
     missing = [(s, t, None) for s, t, df in frames if df is None]
 
+    def total(df: DataFrame) -> DataFrame:
+        if counted:
+            return df.select(F.col("row_count").cast("bigint").alias("row_count"))
+        return df.agg(F.count(F.lit(1)).alias("row_count"))
+
     def run(batch):
-        parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        parts = [total(df).select(
             F.lit(s).alias("schema_name"), F.lit(t).alias("table_name"), "row_count") for s, t, df in batch]
         union = parts[0]
         for p in parts[1:]:
@@ -87,8 +98,15 @@ def count_frames(spark: SparkSession, frames: Sequence[tuple[str, str, DataFrame
 def count_source(
     spark: SparkSession, tables: Iterable[tuple[str, str]], read: Callable[[str, str], DataFrame],
     table_label: Callable[[str], str] = str.lower,
+    count: Callable[[str, str], DataFrame] | None = None,
 ) -> DataFrame:
-    """``schema_name, table_name, row_count`` of each source table, counted in full."""
+    """``schema_name, table_name, row_count`` of each source table, counted in full.
+
+    ``count``, when given, returns a one-row ``row_count`` frame that the source computes
+    itself (a ``select count(*)`` sent to a database), so rows never travel to be counted.
+    """
+    if count is not None:
+        return count_frames(spark, [(s, table_label(t), count(s, t)) for s, t in tables], counted=True)
     return count_frames(spark, [(s, table_label(t), read(s, t)) for s, t in tables])
 
 

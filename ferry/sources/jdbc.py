@@ -62,6 +62,10 @@ class JdbcSource:
     def read(self, schema: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
         return extract_table(self, schema, table, columns, self.splits.get((schema, table)))
 
+    def count(self, schema: str, table: str) -> DataFrame:
+        """One row, ``row_count``: the exact count computed by the database itself."""
+        return self._query(f"select count(*) as row_count from {self.relation(schema, table)}")
+
     def _query(self, sql: str) -> DataFrame:
         return scan_jdbc(self.spark, self.options, sql)
 

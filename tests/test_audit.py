@@ -7,6 +7,7 @@ import json
 import math
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -137,3 +138,13 @@ def test_quota_preview(spark):
     got = sorted(tuple(r) for r in A.audit_quota(schemas, tables, 7).collect())
     assert got == [("a", 100, 7), ("b", 1, 1), ("c", 0, 0)]
     assert math.ceil(100 * 7 / 100) == 7
+
+
+def test_counts_computed_by_the_source_are_taken_as_they_are(spark):
+    tables = [("s", "A"), ("s", "B")]
+    pushed = {"A": 7, "B": 0}
+    got = A.count_source(
+        spark, tables, read=lambda s, t: pytest.fail("rows must not be read"),
+        count=lambda s, t: spark.createDataFrame([(pushed[t],)], "row_count long"),
+    )
+    assert sorted(tuple(r) for r in got.collect()) == [("s", "a", 7), ("s", "b", 0)]
