@@ -169,11 +169,8 @@ def discover_catalog(spark: SparkSession, root: str, schema_names=None, names=No
     # Each catalog view is scanned once; discovery and pruning reuse the cached rows.
     schemas, tables, partitions = e.schemas.cache(), e.tables.cache(), e.partitions
     found = C.discover_tables(schemas, tables, schema_names=schema_names, names=names).cache()
-    LOG.info(
-        "discovered %d schemas and %d tables or views",
-        found.select("schema_id").distinct().count(),
-        found.count(),
-    )
+    found_counts = found.agg(F.count_distinct("schema_id").alias("s"), F.count(F.lit(1)).alias("t")).first()
+    LOG.info("discovered %d schemas and %d tables or views", found_counts.s, found_counts.t)
     kept = C.drop_empty_tables(found, C.find_empty_tables(schemas, tables, partitions))
     kept = C.new_tables(kept, D.table_folders(e.listing, mount))
     cols = T.column_mapping(e.columns)
