@@ -40,6 +40,7 @@ class ExportedEstate:
     rows: Mapping[tuple[str, str], str] = field(default_factory=dict)
     files: Mapping[str, str] = field(default_factory=lambda: dict(CATALOG_FILES))
     fmt: str = "parquet"
+    _names: dict | None = field(default=None, init=False, repr=False)
 
     def _path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.{self.fmt}"
@@ -81,13 +82,25 @@ class ExportedEstate:
             raise KeyError(f"no rows exported for {schema}.{table}") from None
 
     def catalog_names(self, schema: str, table: str) -> list[str]:
-        """Column names of one table in ordinal order (a few rows brought to the driver)."""
-        cols = (
-            self.columns.where((F.col("table_schema") == schema) & (F.col("table_name") == table))
-            .select("column_name", "ordinal_position")
-            .collect()
-        )
-        return [r.column_name for r in sorted(cols, key=lambda r: r.ordinal_position)]
+        """Column names of one exported table in ordinal order.
+
+        The names of every exported table are read in one job on first use: a few rows per
+        table, the only catalog rows brought to the driver.
+        """
+        if self._names is None:
+            keys = self.available().select(
+                F.col("schema_name").alias("table_schema"), F.col("table_name").alias("table_name")
+            )
+            rows = (
+                self.columns.join(keys, ["table_schema", "table_name"], "left_semi")
+                .select("table_schema", "table_name", "column_name", "ordinal_position")
+                .collect()
+            )
+            names: dict[tuple[str, str], list[str]] = {}
+            for r in sorted(rows, key=lambda r: (r.table_schema, r.table_name, r.ordinal_position)):
+                names.setdefault((r.table_schema, r.table_name), []).append(r.column_name)
+            self._names = names
+        return list(self._names.get((schema, table), []))
 
     def read_export(self, schema: str, table: str) -> DataFrame:
         """Rows of one table under the export's own column names (enough for counting)."""
