@@ -328,6 +328,13 @@ def diff_published_ids(spark: SparkSession, root: str) -> DataFrame:
     return X.diff_key_counts(src, pub, "movimientoid")
 
 
+def diff_published_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive movement ids that the published copy lacks or holds too often."""
+    src = _export(spark, root, ESTATE_ROWS[MOVEMENTS])
+    pub = _export(spark, root, ESTATE_PUBLISHED[("contabilidad", "movimientos")])
+    return X.diff_ranges(src, pub, "movimientoid")
+
+
 def approx_distinct_keys(spark: SparkSession, root: str) -> DataFrame:
     """Rows and estimated distinct movement ids on both sides of the copy."""
     src = _export(spark, root, ESTATE_ROWS[MOVEMENTS])
@@ -463,6 +470,9 @@ def _work_list(e: ExportedEstate, schema: str = ESTATE_SCHEMA) -> list[tuple[str
 
 def _replicate(spark: SparkSession, e: ExportedEstate, warehouse: str, relax=None, pairs=None):
     plans = W.plan_tables(T.column_mapping(e.columns), _work_list(e) if pairs is None else pairs)
+    for p in plans.values():
+        if p.unmapped:
+            LOG.info("%s.%s: columns of unmapped types left out: %s", p.schema, p.table, p.unmapped)
     results = W.replicate_database(spark, e.read, plans, relax_not_null=relax, warehouse=warehouse)
     for r in results:
         for column, check, bad in r.problems:
