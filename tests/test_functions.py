@@ -141,7 +141,7 @@ def test_table_columns_are_renamed_and_collisions_refused(spark):
         normalize_table(spark.createDataFrame([(1, 2)], "`Año` int, `ano` int"))
 
 
-def test_columns_of_unwanted_types_are_left_out_of_the_scan(spark, sf001):
+def test_columns_of_unwanted_types_are_left_out_of_the_scan(spark, sf001, capsys):
     from ferry.operators.conform import select_columns_by_type
 
     lineitem = spark.read.parquet(f"{sf001}/lineitem.parquet")
@@ -150,5 +150,7 @@ def test_columns_of_unwanted_types_are_left_out_of_the_scan(spark, sf001):
     )
     kept = select_columns_by_type(lineitem, cols, "double")
     assert kept.columns == [c for c, t in lineitem.dtypes if t != "double"]
-    plan = kept._jdf.queryExecution().executedPlan().toString()
-    assert "l_quantity" not in plan.split("ReadSchema:")[1]
+    capsys.readouterr()
+    kept.explain(mode="formatted")
+    read_schema = [line for line in capsys.readouterr().out.splitlines() if "ReadSchema" in line]
+    assert read_schema and "l_quantity" not in read_schema[0] and "l_orderkey" in read_schema[0]
