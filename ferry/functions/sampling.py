@@ -65,6 +65,8 @@ def exact_rank(
     bucket = "_bucket"
     keyed = df.withColumn(bucket, F.substring(F.col(key), 1, digits))
     counts = keyed.groupBy(*within, bucket).agg(F.count(F.lit(1)).alias("_n"))
+    # Offsets are summed over bucket counts, never over candidates: without groups that window
+    # sees at most 16 ** digits rows (4,096 by default), whatever the size of the input.
     by_group = Window.partitionBy(*within) if within else Window.partitionBy()
     offsets = (
         counts.withColumn(

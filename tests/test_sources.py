@@ -89,3 +89,18 @@ def test_statistics_decide_emptiness_only_for_heap_and_clustered_rows(spark):
     summary = {r.schema_name: (r.table_count, r.table_names) for r in C.catalog_summary(
         C.discover_schemas(schemas, tables), C.discover_tables(schemas, tables, names="zzz")).collect()}
     assert summary == {"a": (0, []), None: (0, None)}
+
+
+def test_empty_target_tables_count_as_stored(spark, sf0001):
+    from ferry.operators import load as W
+    from ferry.session import unique_name
+
+    schema = unique_name("Stored")
+    W.ensure_schema(spark, schema, f"{fresh_dir(spark, 'wh')}/{schema}.db")
+    region = spark.read.parquet(f"{sf0001}/region.parquet").limit(0)
+    W.load_table(spark, region, f"{schema}.Empty_Region", W.schema_ddl(region.schema))
+    got = {tuple(r) for r in D.stored_in_catalog(spark, [schema]).collect()}
+    assert got == {(schema.lower(), "empty_region")}
+    tables = spark.createDataFrame([(1, schema.upper(), "EMPTY_REGION"), (2, schema, "other")],
+                                   "object_id bigint, schema_name string, table_name string")
+    assert [r.object_id for r in C.new_tables(tables, D.stored_in_catalog(spark, [schema])).collect()] == [2]
