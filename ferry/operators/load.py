@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ferry.functions.names import TABLE_NAME_BAD, folder_path, quoted
-from ferry.operators.conform import conform_table, partition_column_check, table_checks
+from ferry.operators.conform import conform_table, table_checks
 
 DEFAULT_FORMAT = "parquet"
 COPY_THREADS = 4
@@ -113,9 +113,11 @@ def spread_by(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 def check_partition_values(df: DataFrame, partition_by: Sequence[str]) -> None:
     """Refuse partition columns holding empty strings, which would read back as NULL."""
-    if not partition_by:
+    strings = [c for c in partition_by if dict(df.dtypes).get(c) == "string"]
+    if not strings:
         return
-    bad = [r.column_name for r in partition_column_check(df, partition_by).collect() if not r.usable]
+    counts = df.agg(*[F.count_if(F.col(quoted(c)) == F.lit("")).alias(f"_{i}") for i, c in enumerate(strings)]).first()
+    bad = [c for i, c in enumerate(strings) if counts[f"_{i}"]]
     if bad:
         raise LoadRefused(f"partition columns with empty strings: {', '.join(bad)}")
 
