@@ -9,6 +9,7 @@ they are copied as concurrent Spark jobs.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 from ferry.functions.names import TABLE_NAME_BAD, folder_path, quoted
 from ferry.operators.conform import conform_table, table_checks
 
+LOG = logging.getLogger("ferry")
+
 DEFAULT_FORMAT = "parquet"
 COPY_THREADS = 4
 
@@ -211,9 +214,14 @@ def replicate_database(
     relax_not_null = relax_not_null or {}
 
     def one(key):
-        return replicate_table(
-            spark, read, plans[key], fmt, partitions.get(key, ()), relax_not_null.get(key, ()), warehouse
-        )
+        try:
+            return replicate_table(
+                spark, read, plans[key], fmt, partitions.get(key, ()), relax_not_null.get(key, ()), warehouse
+            )
+        except Exception as err:
+            # One table that cannot be read or written must not stop the others.
+            LOG.exception("copy of %s.%s failed", *key)
+            return TableResult(key[0], key[1], None, "failed", [("", type(err).__name__, 0)])
 
     keys = sorted(plans)
     if not keys:

@@ -83,6 +83,20 @@ def test_values_that_do_not_fit_are_refused(spark, schema):
     assert result.status == "refused" and result.problems == [("v", "fits_type", 1)]
 
 
+def test_a_table_that_cannot_be_read_fails_alone(spark, schema, orders):
+    good = W.TablePlan(schema, "good", [(c, c, t, True) for c, t in orders.dtypes])
+    broken = W.TablePlan(schema, "broken", [("x", "x", "int", True)])
+
+    def read(s, t):
+        if t == "broken":
+            raise ValueError("export has other columns")
+        return orders
+
+    results = {r.table: r.status for r in W.replicate_database(spark, read, {(schema, "good"): good, (schema, "broken"): broken})}
+    assert results == {"good": "loaded", "broken": "failed"}
+    assert spark.table(f"{schema}.good").count() == orders.count()
+
+
 def test_colliding_names_are_refused_before_reading(spark, schema):
     plan = W.TablePlan(schema, "collide", [("Año", "ano", "int", True), ("ano", "ano", "int", True)])
     result = W.replicate_table(spark, lambda s, t: pytest.fail("must not read"), plan)
