@@ -49,6 +49,12 @@ def test_not_null_check_reads_only_the_required_columns(spark, sf0001, capsys):
         assert col not in schemas[0]
 
 
+def test_the_destination_root_filter_reaches_the_listing_scan(spark, sf0001, capsys):
+    plan = formatted(estate.stored_objects(spark, sf0001), capsys)
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert pushed and all("StringStartsWith(path,/mnt/replica/)" in line for line in pushed)
+
+
 def test_per_id_diff_has_one_shuffle_and_no_join(spark, sf0001, capsys):
     plan = formatted(estate.diff_published_ids(spark, sf0001), capsys)
     tree = plan.split("\n\n")[0]
