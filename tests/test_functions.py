@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -51,6 +53,20 @@ def test_upper_and_lower_case_give_the_same_name(spark, text):
     assert names_of(spark, [text])[0] == names_of(spark, [text.upper()])[0] == names_of(spark, [text.lower()])[0]
 
 
+def python_target_name(name: str) -> str:
+    """The naming rule in plain Python, as a brute-force statement to compare with."""
+    low = name.lower()
+    if re.fullmatch(r"[ \t\n\r\f\v]*[+-]?[0-9]+(_[0-9]+)*[ \t\n\r\f\v]*", low):
+        return "C_" + low
+    return low.translate(str.maketrans("áéíóúäëïöüñ", "aeiouaeioun"))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet="aAñÑüÜçÇé É 0129_+-.\t`", min_size=0, max_size=10), min_size=1, max_size=20))
+def test_target_names_match_the_rule_stated_in_python(spark, names):
+    assert names_of(spark, names) == [python_target_name(n) for n in names]
+
+
 def test_quoting_doubles_backticks():
     assert quoted("a`b") == "`a``b`"
     assert quoted("fecha alta") == "`fecha alta`"
