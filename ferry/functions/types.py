@@ -92,6 +92,44 @@ def with_column_overrides(
     return expr.otherwise(current)
 
 
+# Integral types by width, and the decimal digits each can hold.
+INTEGRAL_ORDER = ("tinyint", "smallint", "int", "bigint")
+INTEGRAL_DIGITS = {"tinyint": 3, "smallint": 5, "int": 10, "bigint": 20}
+
+
+def _decimal(type_name: str) -> tuple[int, int] | None:
+    if type_name.startswith("decimal(") and type_name.endswith(")"):
+        p, s = type_name[len("decimal("):-1].split(",")
+        return int(p), int(s)
+    return None
+
+
+def cast_can_fail(source: str, target: str) -> bool:
+    """Whether casting a ``source``-typed value to ``target`` can fail or change it.
+
+    Only these casts keep every value: the same type, to string, a wider integral type, float to
+    double, between timestamps with and without time zone, date to timestamp, and to a decimal
+    with at least as many integer and fraction digits.
+    """
+    if source == target or target == "string":
+        return False
+    if source in INTEGRAL_ORDER and target in INTEGRAL_ORDER:
+        return INTEGRAL_ORDER.index(target) < INTEGRAL_ORDER.index(source)
+    if (source, target) in {("float", "double"), ("timestamp_ntz", "timestamp"), ("timestamp", "timestamp_ntz"),
+                            ("date", "timestamp"), ("date", "timestamp_ntz")}:
+        return False
+    to_dec = _decimal(target)
+    if to_dec is not None:
+        p2, s2 = to_dec
+        from_dec = _decimal(source)
+        if from_dec is not None:
+            p, s = from_dec
+            return not (s2 >= s and p2 - s2 >= p - s)
+        if source in INTEGRAL_DIGITS:
+            return p2 - s2 < INTEGRAL_DIGITS[source]
+    return True
+
+
 def comparable_type(type_name: Column) -> Column:
     """A Spark type name with equivalent names merged, for definition checks."""
     return _case(type_name, EQUIVALENT_TYPES, type_name)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType
 
 from ferry.functions.names import Replacements, quoted, quoted_col, target_name
 from ferry.functions.predicates import name_filter
-from ferry.functions.types import MAPPED_TYPES, base_target_type, target_type, with_column_overrides
+from ferry.functions.types import MAPPED_TYPES, base_target_type, cast_can_fail, target_type, with_column_overrides
 
 
 def normalize_columns(columns: DataFrame, replacements: Replacements | None = None) -> DataFrame:
@@ -153,10 +153,12 @@ def enforce_not_null(df: DataFrame, required: Sequence[str]) -> DataFrame:
 def table_checks(df: DataFrame, required: Sequence[str], targets: Mapping[str, str]) -> DataFrame:
     """NOT NULL violations and cast failures of one table, computed in a single scan.
 
+    Only casts that can fail are checked, so the scan reads the required columns and the
+    columns whose conversion can lose values, nothing else.
     Returns ``column_name, check ('not_null' or 'fits_type'), bad_rows``.
     """
     current = dict(df.dtypes)
-    casts = {c: t for c, t in targets.items() if current.get(c) != t}
+    casts = {c: t for c, t in targets.items() if cast_can_fail(current.get(c, ""), t)}
     aggs, entries = [], []
     for i, c in enumerate(required):
         aggs.append(F.count_if(F.col(quoted(c)).isNull()).alias(f"_n{i}"))

@@ -105,6 +105,22 @@ def test_target_types(spark):
     assert [r[0] for r in df.select(target_type()).collect()] == [c[3] for c in TYPE_CASES]
 
 
+@pytest.mark.parametrize(
+    "source, target, can_fail",
+    [
+        ("int", "int", False), ("smallint", "bigint", False), ("bigint", "int", True), ("float", "double", False),
+        ("double", "float", True), ("timestamp_ntz", "timestamp", False), ("string", "int", True),
+        ("int", "string", False), ("decimal(18,2)", "decimal(20,2)", False), ("decimal(18,2)", "decimal(18,3)", True),
+        ("decimal(18,2)", "decimal(18,1)", True), ("int", "decimal(10,0)", False), ("bigint", "decimal(18,0)", True),
+        ("double", "decimal(38,10)", True), ("binary", "boolean", True),
+    ],
+)
+def test_which_casts_can_fail(source, target, can_fail):
+    from ferry.functions.types import cast_can_fail
+
+    assert cast_can_fail(source, target) is can_fail
+
+
 def test_type_overrides(spark):
     df = spark.createDataFrame([("money", 19, 4), ("tinyint", 3, 0)], "data_type string, numeric_precision int, numeric_scale int")
     got = [r[0] for r in df.select(target_type(by_type={"money": "decimal(19,4)", "tinyint": "tinyint"})).collect()]

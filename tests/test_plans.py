@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
@@ -49,6 +50,21 @@ def test_not_null_check_reads_only_the_required_columns(spark, sf0001, capsys):
         assert col not in schemas[0]
 
 
+def test_the_pre_load_check_reads_only_columns_that_can_fail(spark, sf0001, capsys):
+    from ferry.operators.conform import column_mapping, table_checks
+    from ferry.operators.load import plan_tables
+
+    e = estate.estate(spark, sf0001)
+    plan = plan_tables(column_mapping(e.columns), [estate.MOVEMENTS])[estate.MOVEMENTS]
+    required = [src for src, _, _, nullable in plan.columns if not nullable]
+    targets = {src: typ for src, _, typ, _ in plan.columns}
+    checks = formatted(table_checks(e.read(*estate.MOVEMENTS), required, targets), capsys)
+    read_schema = [line for line in checks.splitlines() if "ReadSchema" in line][0]
+    assert sorted(re.findall(r"(\w+):", read_schema.split("struct<")[1])) == [
+        "cuenta", "fecha_alta", "importe", "movimientoid"
+    ]
+
+
 def test_the_destination_root_filter_reaches_the_listing_scan(spark, sf0001, capsys):
     plan = formatted(estate.stored_objects(spark, sf0001), capsys)
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
