@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -127,19 +127,15 @@ def check_partition_values(df: DataFrame, partition_by: Sequence[str]) -> None:
 
 def load_table(spark: SparkSession, df: DataFrame, name: str, ddl: str, fmt: str = DEFAULT_FORMAT,
                partition_by: Sequence[str] = ()) -> int:
-    """Create ``name`` if absent and replace its rows with ``df``; return the rows written."""
+    """Create ``name`` if absent and replace its rows with ``df``; return the rows written.
+
+    The rows written are counted on the stored table, which for columnar formats reads only
+    file footers.
+    """
     check_partition_values(df, partition_by)
     create_table(spark, name, ddl, fmt, partition_by)
-    observed = Observation()
-    rows = df.observe(observed, F.count(F.lit(1)).alias("rows"))
-    if partition_by:
-        rows = spread_by(rows, partition_by)
-    overwrite_table(rows, name)
-    try:
-        return int(observed.get["rows"])
-    except Exception:
-        # An input that Spark proves empty is planned without the observing step.
-        return spark.table(name).count()
+    overwrite_table(spread_by(df, partition_by) if partition_by else df, name)
+    return spark.table(name).count()
 
 
 def load_partitioned(spark: SparkSession, df: DataFrame, name: str, ddl: str, partition_by: Sequence[str],
