@@ -204,8 +204,13 @@ def replicate_database(
     relax_not_null: Mapping[tuple[str, str], Iterable[str]] | None = None,
     threads: int = COPY_THREADS,
     warehouse: str | None = None,
+    sizes: Mapping[tuple[str, str], int] | None = None,
 ) -> list[TableResult]:
-    """Copy every planned table as concurrent Spark jobs; one result per table."""
+    """Copy every planned table as concurrent Spark jobs; one result per table.
+
+    With ``sizes`` (e.g. row estimates from statistics) the largest tables start first, so a
+    large table does not begin last and stretch the run; results keep the work-list order.
+    """
     partitions = partitions or {}
     relax_not_null = relax_not_null or {}
 
@@ -222,8 +227,11 @@ def replicate_database(
     keys = sorted(plans)
     if not keys:
         return []
+    known = sizes or {}
+    start_order = sorted(keys, key=lambda k: -(known.get(k) or 0))
     with ThreadPoolExecutor(max_workers=max(1, min(threads, len(keys)))) as pool:
-        return list(pool.map(one, keys))
+        futures = {k: pool.submit(one, k) for k in start_order}
+        return [futures[k].result() for k in keys]
 
 
 def results_frame(spark: SparkSession, results: Sequence[TableResult]) -> DataFrame:

@@ -473,7 +473,12 @@ def _replicate(spark: SparkSession, e: ExportedEstate, warehouse: str, relax=Non
     for p in plans.values():
         if p.unmapped:
             LOG.info("%s.%s: columns of unmapped types left out: %s", p.schema, p.table, p.unmapped)
-    results = W.replicate_database(spark, e.read, plans, relax_not_null=relax, warehouse=warehouse)
+    sizes = None
+    if len(plans) > 1:
+        keys = spark.createDataFrame(sorted(plans), "schema_name string, table_name string")
+        estimates = C.table_row_estimates(e.schemas, e.tables, e.partitions).join(keys, ["schema_name", "table_name"])
+        sizes = {(r.schema_name, r.table_name): r.estimated_rows for r in estimates.collect()}
+    results = W.replicate_database(spark, e.read, plans, relax_not_null=relax, warehouse=warehouse, sizes=sizes)
     for r in results:
         for column, check, bad in r.problems:
             LOG.warning("%s.%s refused: %s fails %s in %d rows", r.schema, r.table, column, check, bad)

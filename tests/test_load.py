@@ -97,6 +97,20 @@ def test_a_table_that_cannot_be_read_fails_alone(spark, schema, orders):
     assert spark.table(f"{schema}.good").count() == orders.count()
 
 
+def test_the_largest_tables_start_first(spark, schema):
+    df = spark.createDataFrame([(1,)], "id bigint")
+    plans = {(schema, t): W.TablePlan(schema, t, [("id", "id", "bigint", True)]) for t in ("a", "b", "c")}
+    started = []
+
+    def read(s, t):
+        started.append(t)
+        return df
+
+    results = W.replicate_database(spark, read, plans, threads=1, sizes={(schema, "b"): 900, (schema, "c"): 50})
+    assert started == ["b", "c", "a"]
+    assert [r.table for r in results] == ["a", "b", "c"]
+
+
 def test_colliding_names_are_refused_before_reading(spark, schema):
     plan = W.TablePlan(schema, "collide", [("Año", "ano", "int", True), ("ano", "ano", "int", True)])
     result = W.replicate_table(spark, lambda s, t: pytest.fail("must not read"), plan)
