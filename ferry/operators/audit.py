@@ -159,11 +159,6 @@ def _verdict(joined: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows per key value; partial aggregation keeps a hot key cheap."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
-
-
 def reconcile_keys(source: DataFrame, copy: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``reconcile_counts`` of two raw tables, counted per key of the source (NULL is a key too).
 

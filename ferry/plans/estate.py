@@ -38,7 +38,6 @@ ESTATE_OBJECTS = {("Contabilidad", "Movimientos"): 11, ("Contabilidad", "Titular
 
 ESTATE_SCHEMA = "Contabilidad"
 MOVEMENTS = ("Contabilidad", "Movimientos")
-HOLDERS = ("Contabilidad", "Titulares")
 DEFAULT_MOUNT = "/mnt/replica/"
 AUDIT_PCT = 100
 SAMPLE_PCT = 25
