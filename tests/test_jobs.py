@@ -35,6 +35,15 @@ def test_audit_report_is_written_as_text(spark, sf001):
     assert set(report["destination_data"]["Contabilidad"]) == {"movimientos"}
 
 
+def test_a_table_filter_applies_to_every_schema_and_keeps_empty_schemas(spark, sf001):
+    rows = {r.schema_name: (r.table_count, r.table_names) for r in
+            estate.catalog_summary(spark, sf001, names="movimientos").collect()}
+    assert rows["Contabilidad"] == (1, ["Movimientos"])
+    schemas = estate.discover_schemas(spark, sf001).count()
+    assert rows[None][0] == sum(n for s, (n, _) in rows.items() if s is not None)
+    assert len(rows) == schemas + 1
+
+
 def test_publish_refuses_an_empty_mount_before_writing(spark, sf001):
     with pytest.raises(ValueError):
         estate.publish_database(spark, sf001, "")
