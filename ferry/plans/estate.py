@@ -379,7 +379,9 @@ def statistics_drift(spark: SparkSession, root: str) -> DataFrame:
     actual = counts.join(ids, ["schema_name", "table_name"]).select(
         "object_id", "table_name", F.col("row_count").alias("actual_rows")
     )
-    return X.statistics_drift(C.table_row_estimates(e.schemas, e.tables, e.partitions), actual)
+    # The tables with row exports are known base tables, so their heap and clustered statistics
+    # are their estimates; only the partition statistics need to be read.
+    return X.statistics_drift(C.row_statistics(e.partitions), actual)
 
 
 # --- the audit -------------------------------------------------------------------------------

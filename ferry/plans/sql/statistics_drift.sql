@@ -1,7 +1,6 @@
 with est as (
-  select t.object_id, e.estimated_rows from src_tables t join src_schemas s on s.schema_id = t.schema_id
-  join (select object_id, sum(rows)::bigint as estimated_rows, count(*)::bigint as partitions
-from src_partitions where index_id in (0, 1) group by object_id) e on e.object_id = t.object_id where t.type_desc = 'USER_TABLE'),
+  select object_id, sum(rows)::bigint as estimated_rows from src_partitions
+  where index_id in (0, 1) group by object_id),
 act as (select 11::bigint as object_id, count(*)::bigint as actual_rows from acct_movements
         union all select 12::bigint, count(*)::bigint from acct_holders)
 select a.object_id, t.table_name, e.estimated_rows, a.actual_rows, (a.actual_rows - e.estimated_rows)::bigint as difference
