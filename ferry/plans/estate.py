@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -469,17 +470,30 @@ def _work_list(e: ExportedEstate, schema: str = ESTATE_SCHEMA) -> list[tuple[str
     return sorted({(r.schema_name, r.table_name) for r in rows})
 
 
+def _sizes(spark: SparkSession, e: ExportedEstate, plans) -> dict | None:
+    """Statistics row estimates of the planned tables, to start the largest first.
+
+    Ordering only speeds a run up, so an estate exported without partition statistics is
+    copied in work-list order.
+    """
+    if len(plans) < 2:
+        return None
+    keys = spark.createDataFrame(sorted(plans), "schema_name string, table_name string")
+    try:
+        estimates = C.table_row_estimates(e.schemas, e.tables, e.partitions).join(keys, ["schema_name", "table_name"])
+        return {(r.schema_name, r.table_name): r.estimated_rows for r in estimates.collect()}
+    except AnalysisException:
+        return None
+
+
 def _replicate(spark: SparkSession, e: ExportedEstate, warehouse: str, relax=None, pairs=None):
     plans = W.plan_tables(T.column_mapping(e.columns), _work_list(e) if pairs is None else pairs)
     for p in plans.values():
         if p.unmapped:
             LOG.info("%s.%s: columns of unmapped types left out: %s", p.schema, p.table, p.unmapped)
-    sizes = None
-    if len(plans) > 1:
-        keys = spark.createDataFrame(sorted(plans), "schema_name string, table_name string")
-        estimates = C.table_row_estimates(e.schemas, e.tables, e.partitions).join(keys, ["schema_name", "table_name"])
-        sizes = {(r.schema_name, r.table_name): r.estimated_rows for r in estimates.collect()}
-    results = W.replicate_database(spark, e.read, plans, relax_not_null=relax, warehouse=warehouse, sizes=sizes)
+    results = W.replicate_database(
+        spark, e.read, plans, relax_not_null=relax, warehouse=warehouse, sizes=_sizes(spark, e, plans)
+    )
     for r in results:
         for column, check, bad in r.problems:
             LOG.warning("%s.%s refused: %s fails %s in %d rows", r.schema, r.table, column, check, bad)
