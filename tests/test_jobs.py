@@ -44,6 +44,14 @@ def test_a_table_filter_applies_to_every_schema_and_keeps_empty_schemas(spark, s
     assert len(rows) == schemas + 1
 
 
+def test_publish_paths_follow_the_mount_given(spark, sf001):
+    a = {r.object_id: (r.path, r.shared) for r in estate.publish_paths(spark, sf001, "/data/copies/").collect()}
+    b = {r.object_id: (r.path, r.shared) for r in estate.publish_paths(spark, sf001, "/data/copies").collect()}
+    assert a == b and all(p.startswith("/data/copies/") and p == p.lower() for p, _ in a.values())
+    with pytest.raises(ValueError):
+        estate.publish_paths(spark, sf001, "")
+
+
 def test_publish_refuses_an_empty_mount_before_writing(spark, sf001):
     with pytest.raises(ValueError):
         estate.publish_database(spark, sf001, "")
