@@ -45,7 +45,8 @@ def find_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         apart = source.join(F.broadcast(unequal), digest(F.col("t")) == F.col("digest"), "left")
         keyed = apart.select("doc_id", "n", digest(F.col("t")).alias("digest"), F.unhex(F.sha2("t", 256)).alias("sha"), F.when(F.col("digest").isNotNull(), F.col("t")).otherwise("").alias("t"))
     best = keyed.groupBy(*key).agg(F.count("*").alias("group_size"), F.min(F.struct((-F.col("n")).alias("n"), "doc_id")).alias("best"))
-    return keyed.join(best, key).select(
+    # A table of its own: only between two plain exchanges can Spark split a text that is everywhere.
+    return keyed.join(written(best, "text-groups"), key).select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
         F.col("doc_id").eqNullSafe(F.col("best.doc_id")).alias("kept"), F.lower(F.hex("sha")).alias("text_sha256"))
 

@@ -45,7 +45,8 @@ def shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     digests = written(digests.repartitionByRange(*order).sortWithinPartitions(*order), "line-digests")
     holders = digests.select("h1", "h2", "doc_id").distinct()
     common = holders.groupBy("h1", "h2").agg(F.count("*").alias("documents"), F.max("doc_id").alias("last_id")).where(F.col("documents") >= least_documents)
-    drops = digests.join(common, ["h1", "h2"]).where(~F.col("doc_id").eqNullSafe(F.col("last_id"))).select("doc_id", "text_key", "pos").distinct()
+    # A table of its own: only between two plain exchanges can Spark split a line that is everywhere.
+    drops = digests.join(written(common, "common-lines"), ["h1", "h2"]).where(~F.col("doc_id").eqNullSafe(F.col("last_id"))).select("doc_id", "text_key", "pos").distinct()
     words = drops.groupBy("doc_id", "text_key", F.floor(F.col("pos") / 64).cast("int").alias("word")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("pos") % 64)).alias("bits"), F.count("*").alias("n"))
     return words.groupBy("doc_id", "text_key").agg(

@@ -177,7 +177,9 @@ def _regions(rows: DataFrame, least: int, gram: int) -> DataFrame:
 def _settle(regions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Regions that occur twice or more as a whole, and one of each kind where an anchor has several."""
     grams = regions.groupBy("gram").agg(F.count("*").alias("n"), F.min("body").alias("lo"), F.max("body").alias("hi")).where("n > 1")
-    shared = written(regions.join(grams.select("gram", (F.col("lo") != F.col("hi")).alias("mixed")), "gram"), "shared-regions")
+    # A table of its own: only between two plain exchanges can Spark split an anchor that is everywhere.
+    grams = written(grams.select("gram", (F.col("lo") != F.col("hi")).alias("mixed")), "shared-anchors")
+    shared = written(regions.join(grams, "gram"), "shared-regions")
     mixed = shared.where("mixed")
     place = F.struct("row", "row2", "start", "stop")
     bodies = written(mixed.groupBy("gram", "body").agg(F.count("*").alias("n"), F.min(place).alias("place")), "region-bodies")

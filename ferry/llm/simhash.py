@@ -90,6 +90,8 @@ def link_fingerprints(prints: DataFrame, radius: int = MOST_BITS) -> DataFrame:
     tables = F.explode(F.array(*[F.struct(F.lit(i).alias("t"), F.col("print").bitwiseAND(F.lit(m)).alias("key")) for i, m in enumerate(covering_masks(radius))]))
     rows = prints.select("print", "node", tables.alias("x")).select("x.t", "x.key", "print", "node")
     shared = rows.groupBy("t", "key").agg(F.count("*").alias("n")).where("n > 1")
+    # A table of its own: only between two plain exchanges can Spark split a bucket that many share.
+    shared = written(shared, "shared-buckets")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
     met = rows.join(shared, ["t", "key"]).withColumn("blocks", blocks).withColumn("own", own)
