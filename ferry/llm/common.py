@@ -28,10 +28,19 @@ def written(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = fresh_dir(spark, label)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table.work_folder = path
+    return table
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], column: str, most: int = 4_000_000) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def discard(table: DataFrame) -> None:
+    """Delete the folder that :func:`written` made for this table, once nothing reads it any more."""
+    jvm, session = table.sparkSession._jvm, table.sparkSession._jsparkSession
+    path = jvm.org.apache.hadoop.fs.Path(table.work_folder)
+    path.getFileSystem(session.sessionState().newHadoopConf()).delete(path, True)
+
+
+def text_batches(batches: Iterator[pa.RecordBatch], column: str, most: int = 1_000_000) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Split Arrow batches so that each holds about ``most`` bytes of text, or one longer text.
 
     Yields each part with its texts in UTF-8; a null text is empty.
@@ -92,6 +101,7 @@ def smallest_reachable(links: DataFrame, label: str) -> DataFrame:
         down = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(down, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
         turned = written(small.where("a <> b").distinct(), label)
+        discard(links)
         if _settled(turned):
             return turned.select(F.col("a").alias("node"), F.col("b").alias("root"))
         links = turned

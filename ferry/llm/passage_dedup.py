@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm.common import read_documents, text_batches, whole_groups, written
+from ferry.llm.common import discard, read_documents, text_batches, whole_groups, written
 
 SHINGLE_WORDS = 5
 #: Runs of five words in a passage of 50 words.
@@ -96,8 +96,7 @@ def alike(a: np.ndarray, b: np.ndarray, least: int = LEAST_SHINGLES, similarity:
         gain = np.concatenate(([0], np.cumsum(np.where(np.isin(own, other), 1, -4))))
         rise = gain - np.minimum.accumulate(gain)
         stop = int(rise.argmax())
-        start = stop - int(gain[: stop + 1][::-1].argmin())
-        spans += [stop - start, stop]
+        spans += [stop - int(gain[: stop + 1][::-1].argmin()), stop]
     if min(spans[1] - spans[0], spans[3] - spans[2]) < least:
         return None
     one, two = a[spans[0] : spans[1]], b[spans[2] : spans[3]]
@@ -167,6 +166,8 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     met = windows.groupBy("signature").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("first_id"), F.min("body").alias("b"), F.max("body").alias("c")).where("lo < first_id")
     met = written(met.select("signature", F.col("lo").alias("first_id"), (F.col("b") != F.col("c")).alias("mixed")), "signatures")
     shared = written(windows.join(met, "signature"), "shared-windows")
+    discard(windows)
+    discard(met)
     mixed = shared.where("mixed").drop("first_id", "mixed")
     bodies = mixed.groupBy("signature", "body").agg(F.min(F.struct("doc_id", "start", "stop")).alias("at"), F.max("doc_id").alias("last_id"))
     bodies = written(bodies.select("signature", "body", "at.*", "last_id"), "window-bodies")

@@ -29,7 +29,7 @@ _open: dict[str, PieceEncoder] = {}
 class PieceEncoder:
     """Encodes space-separated parts once each and keeps at most ``most`` of them."""
 
-    def __init__(self, path: str, most: int = 600_000):
+    def __init__(self, path: str, most: int = 200_000):
         self.model = SentencePieceProcessor(model_file=path)
         size = self.model.get_piece_size()
         pieces = [self.model.id_to_piece(i) for i in range(size)]

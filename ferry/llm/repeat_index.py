@@ -19,15 +19,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm.common import read_documents, text_batches, whole_groups, written
+from ferry.llm.common import discard, read_documents, text_batches, whole_groups, written
 
 LEAST_BYTES = 200
 GRAM_BYTES = 48
 #: Regions that one index holds, if no anchor alone has more.
-INDEXED_TOGETHER = 8_000
+INDEXED_TOGETHER = 4_000
 #: An anchor with more different regions than this is split into single strings, which are counted.
 MOST_REGIONS = 20_000
-_PIECE = 1 << 22
+_PIECE = 1 << 21
 _PLACE = np.uint64((1 << 24) - 1)
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
@@ -175,11 +175,16 @@ def _regions(rows: DataFrame, least: int, gram: int) -> DataFrame:
 
 
 def _settle(regions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Regions that occur twice or more as a whole, and one of each kind where an anchor has several."""
+    """Regions that occur twice or more as a whole, and one of each kind where an anchor has several.
+
+    Deletes the written table ``regions`` when it has been read.
+    """
     grams = regions.groupBy("gram").agg(F.count("*").alias("n"), F.min("body").alias("lo"), F.max("body").alias("hi")).where("n > 1")
     # A table of its own: only between two plain exchanges can Spark split an anchor that is everywhere.
     grams = written(grams.select("gram", (F.col("lo") != F.col("hi")).alias("mixed")), "shared-anchors")
     shared = written(regions.join(grams, "gram"), "shared-regions")
+    discard(regions)
+    discard(grams)
     mixed = shared.where("mixed")
     place = F.struct("row", "row2", "start", "stop")
     bodies = written(mixed.groupBy("gram", "body").agg(F.count("*").alias("n"), F.min(place).alias("place")), "region-bodies")

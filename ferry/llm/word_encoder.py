@@ -36,7 +36,7 @@ def _byte_letters() -> dict[str, int]:
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids; keeps at most ``most`` parts."""
 
-    def __init__(self, path: str, most: int = 600_000):
+    def __init__(self, path: str, most: int = 200_000):
         self.full = Tokenizer.from_file(path)
         self.special = [t.content for t in self.full.get_added_tokens_decoder().values()]
         letters = _byte_letters()
