@@ -104,6 +104,32 @@ def alike(a: np.ndarray, b: np.ndarray, least: int = LEAST_SHINGLES, similarity:
     return (*spans,) if both >= similarity * len(np.union1d(one, two)) else None
 
 
+def _match_group(runs: list[np.ndarray], ids: list) -> list[tuple[int, int, int, int]]:
+    """Match the windows of one signature: window, first window like it, and the matching stretch.
+
+    Most windows share a frequent phrase and nothing else. They go first, by one count of all runs, so
+    only windows with a partner are compared.
+    """
+    least = int(SIMILARITY * LEAST_SHINGLES)
+    sizes = np.array([len(r) for r in runs])
+    starts = np.concatenate(([0], np.cumsum(sizes)))
+    kinds, which = np.unique(np.concatenate(runs), return_inverse=True)
+    holders = np.bincount(np.unique(np.repeat(np.arange(len(runs)), sizes) * len(kinds) + which) % len(kinds))
+    left = np.flatnonzero(np.add.reduceat(holders[which] > 1, starts[:-1], dtype=np.int64) >= least)
+    rows = []
+    while len(left) > 1:
+        first, left = int(left[0]), left[1:]
+        own = np.zeros(len(holders), dtype=bool)
+        own[which[starts[first] : starts[first + 1]]] = True
+        common = np.array([np.count_nonzero(own[which[starts[i] : starts[i + 1]]]) for i in left.tolist()])
+        like = {int(i): span for i in left[common >= least] if ids[i] != ids[first] and (span := alike(runs[first], runs[i]))}
+        if like:
+            rows.append((first, first, min(s[0] for s in like.values()), max(s[1] for s in like.values())))
+            rows += [(i, first, *span[2:]) for i, span in like.items()]
+            left = left[~np.isin(left, list(like))]
+    return rows
+
+
 def _compare(bodies: DataFrame, kind: str) -> DataFrame:
     """Compare unlike windows of one signature with the first unlike ones before them."""
 
@@ -115,18 +141,7 @@ def _compare(bodies: DataFrame, kind: str) -> DataFrame:
             rows: list[tuple[int, int, int, int]] = []
             edges = np.concatenate(([0], np.flatnonzero(np.diff(signature)) + 1, [len(ids)])).tolist()
             for low, high in zip(edges[:-1], edges[1:], strict=True):
-                left = list(range(low, high))
-                while len(left) > 1:
-                    first, rest, left = left[0], left[1:], []
-                    own = []
-                    for i in rest:
-                        if ids[i] != ids[first] and (found := alike(runs[first], runs[i])):
-                            own.append(found[:2])
-                            rows.append((i, first, *found[2:]))
-                        else:
-                            left.append(i)
-                    if own:
-                        rows.append((first, first, min(o[0] for o in own), max(o[1] for o in own)))
+                rows += [(low + i, low + first, *span) for i, first, *span in _match_group(runs[low:high], ids[low:high])]
             at, first, start, stop = np.array(rows, dtype=np.int64).reshape(-1, 4).T
             take = lambda name, by: table.column(name).combine_chunks().take(pa.array(by))
             yield pa.RecordBatch.from_arrays(
