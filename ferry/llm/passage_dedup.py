@@ -111,17 +111,16 @@ def _match_group(runs: list[np.ndarray], ids: list) -> list[tuple[int, int, int,
     only windows with a partner are compared.
     """
     least = int(SIMILARITY * LEAST_SHINGLES)
-    sizes = np.array([len(r) for r in runs])
-    starts = np.concatenate(([0], np.cumsum(sizes)))
-    kinds, which = np.unique(np.concatenate(runs), return_inverse=True)
-    holders = np.bincount(np.unique(np.repeat(np.arange(len(runs)), sizes) * len(kinds) + which) % len(kinds))
+    kinds = [np.unique(r) for r in runs]
+    _, which, holders = np.unique(np.concatenate(kinds), return_inverse=True, return_counts=True)
+    starts = np.concatenate(([0], np.cumsum([len(k) for k in kinds])))
     left = np.flatnonzero(np.add.reduceat(holders[which] > 1, starts[:-1], dtype=np.int64) >= least)
     rows = []
     while len(left) > 1:
         first, left = int(left[0]), left[1:]
         own = np.zeros(len(holders), dtype=bool)
         own[which[starts[first] : starts[first + 1]]] = True
-        common = np.array([np.count_nonzero(own[which[starts[i] : starts[i + 1]]]) for i in left.tolist()])
+        common = np.add.reduceat(own[which], starts[:-1], dtype=np.int64)[left]
         like = {int(i): span for i in left[common >= least] if ids[i] != ids[first] and (span := alike(runs[first], runs[i]))}
         if like:
             rows.append((first, first, min(s[0] for s in like.values()), max(s[1] for s in like.values())))
@@ -173,7 +172,8 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``doc_id``, ``first_id`` and ``passages``, spans of words (``start``, ``stop``) in order. The first
     document has a row that names itself. Words are split at ASCII white space and A-Z is lower-cased.
     A document without such a passage, with a null text or with fewer than 50 words has no row; neither
-    has one whose passages repeat only within itself. Ids should be unique and not null.
+    has one whose passages repeat only within itself. Unlike windows are near-duplicates when they share
+    at least SIMILARITY * LEAST_SHINGLES different runs, so a phrase said over and over is no passage. Ids should be unique and not null.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null and text is not null")
