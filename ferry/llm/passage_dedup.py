@@ -115,6 +115,9 @@ def _match_group(runs: list[np.ndarray], ids: list) -> list[tuple[int, int, int,
     _, which, holders = np.unique(np.concatenate(kinds), return_inverse=True, return_counts=True)
     starts = np.concatenate(([0], np.cumsum([len(k) for k in kinds])))
     left = np.flatnonzero(np.add.reduceat(holders[which] > 1, starts[:-1], dtype=np.int64) >= least)
+    if len(left) < len(runs):
+        found = _match_group([runs[i] for i in left], [ids[i] for i in left]) if len(left) > 1 else []
+        return [(int(left[i]), int(left[first]), *span) for i, first, *span in found]
     rows = []
     while len(left) > 1:
         first, left = int(left[0]), left[1:]
