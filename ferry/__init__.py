@@ -6,11 +6,10 @@ The library is a set of functions over DataFrames, grouped by stage:
 * ``ferry.functions`` - column expressions: name and type conversion, filters, sampling keys
 * ``ferry.operators`` - discovery, conforming, loading, publishing and auditing
 * ``ferry.plans``     - whole jobs that chain the operators over a source estate
-* ``ferry.streaming`` - notes on why the copy is a batch job
 
 Every operator keeps its work inside Spark: catalogs, listings and tables are DataFrames,
 pruning is a join, reporting is an aggregation. Only per-table work lists (a few rows per
 table) are brought to the driver, to launch one Spark job per table.
 """
 
-__all__ = ["functions", "operators", "plans", "sources", "streaming"]
+__all__ = ["functions", "operators", "plans", "sources"]

@@ -5,7 +5,7 @@
     python -m ferry audit_migration /data/export --show 50
 
 The job is any public function of ``ferry.plans.estate`` or ``ferry.plans.shared`` taking
-``(spark, folder, ...)``; ``--arg name=value`` passes further keyword arguments as text. The
+``(spark, folder, ...)``; ``--arg name=value`` passes further keyword arguments. The
 result is shown, or written as Parquet to ``--out``.
 """
 
@@ -33,6 +33,15 @@ def jobs() -> dict:
     return found
 
 
+def typed(job, name: str, value: str) -> object:
+    """An argument's text as the type that the job's parameter is annotated with."""
+    parameter = inspect.signature(job).parameters.get(name)
+    kinds = str(getattr(parameter.annotation, "__name__", parameter.annotation)).split(" | ") if parameter else []
+    if "bool" in kinds:
+        return value.lower() in ("true", "yes", "1")
+    return int(value) if "int" in kinds else float(value) if "float" in kinds else value
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     available = jobs()
     parser = argparse.ArgumentParser(prog="ferry", description="Run one ferry job over a source folder.")
@@ -47,7 +56,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         name, sep, value = item.partition("=")
         if not sep:
             parser.error(f"--arg needs NAME=VALUE, got {item!r}")
-        extra[name] = value
+        extra[name] = typed(available[args.job], name, value)
     session = spark or SparkSession.builder.appName(f"ferry-{args.job}").getOrCreate()
     result = available[args.job](session, args.folder, **extra)
     if args.out:

@@ -23,7 +23,7 @@ def name_filter(column: Column | str, names: str | Iterable[str] | Column | None
         return None
     if isinstance(names, Column):
         return names
-    values = [names] if isinstance(names, str) else list(names)
+    values = [n for n in ([names] if isinstance(names, str) else names) if n]
     if not values:
         return None
     operator = " ".join(op.lower().split())

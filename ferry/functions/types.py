@@ -108,14 +108,14 @@ def cast_can_fail(source: str, target: str) -> bool:
     """Whether casting a ``source``-typed value to ``target`` can fail or change it.
 
     Only these casts keep every value: the same type, to string, a wider integral type, float to
-    double, between timestamps with and without time zone, date to timestamp, and to a decimal
-    with at least as many integer and fraction digits.
+    double, date to timestamp, and to a decimal with at least as many integer and fraction digits.
+    A timestamp without time zone may name an hour that the session's zone skips.
     """
     if source == target or target == "string":
         return False
     if source in INTEGRAL_ORDER and target in INTEGRAL_ORDER:
         return INTEGRAL_ORDER.index(target) < INTEGRAL_ORDER.index(source)
-    if (source, target) in {("float", "double"), ("timestamp_ntz", "timestamp"), ("timestamp", "timestamp_ntz"),
+    if (source, target) in {("float", "double"),
                             ("date", "timestamp"), ("date", "timestamp_ntz")}:
         return False
     to_dec = _decimal(target)

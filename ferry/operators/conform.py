@@ -164,7 +164,10 @@ def table_checks(df: DataFrame, required: Sequence[str], targets: Mapping[str, s
         aggs.append(F.count_if(F.col(quoted(c)).isNull()).alias(f"_n{i}"))
         entries.append(f"{_sql_str(c)}, 'not_null', `_n{i}`")
     for i, (c, t) in enumerate(casts.items()):
-        aggs.append(F.count_if(F.col(quoted(c)).isNotNull() & F.col(quoted(c)).try_cast(t).isNull()).alias(f"_c{i}"))
+        value, cast = F.col(quoted(c)), F.col(quoted(c)).try_cast(t)
+        # A text has many spellings of one value; anything else must come back unchanged.
+        lost = cast.isNull() if current[c] == "string" else ~cast.try_cast(current[c]).eqNullSafe(value)
+        aggs.append(F.count_if(value.isNotNull() & lost).alias(f"_c{i}"))
         entries.append(f"{_sql_str(c)}, 'fits_type', `_c{i}`")
     if not aggs:
         return df.sparkSession.createDataFrame([], "column_name string, check string, bad_rows bigint")

@@ -50,7 +50,7 @@ class TablePlan:
     def collisions(self) -> list[str]:
         seen: dict[str, int] = {}
         for _, name, _, _ in self.columns:
-            seen[name] = seen.get(name, 0) + 1
+            seen[name.lower()] = seen.get(name.lower(), 0) + 1
         return sorted(n for n, k in seen.items() if k > 1)
 
     def ddl(self) -> str:
@@ -98,8 +98,14 @@ def create_table(spark: SparkSession, name: str, ddl: str, fmt: str = DEFAULT_FO
 
 
 def overwrite_table(df: DataFrame, name: str) -> None:
-    """Replace all rows of an existing table, matching columns by name, not position."""
+    """Replace all rows of an existing table, matching columns by name, not position.
+
+    Refused, with the old rows untouched, when the table and ``df`` don't have the same columns.
+    """
     order = df.sparkSession.table(name).columns
+    apart = sorted({c.lower() for c in order} ^ {c.lower() for c in df.columns})
+    if apart:
+        raise LoadRefused(f"columns that only the rows or only {name} has: {', '.join(apart)}")
     df.select([F.col(quoted(c)) for c in order]).write.insertInto(name, overwrite=True)
 
 
@@ -210,15 +216,20 @@ def replicate_database(
 
     With ``sizes`` (e.g. row estimates from statistics) the largest tables start first, so a
     large table does not begin last and stretch the run; results keep the work-list order.
+    Tables whose names differ only in case would overwrite each other, so all of them are refused.
     """
     partitions = partitions or {}
     relax_not_null = relax_not_null or {}
 
     def one(key):
+        if key in twins:
+            return TableResult(*key, None, "refused", [(key[1], "shared_target", 0)])
         try:
             return replicate_table(
                 spark, read, plans[key], fmt, partitions.get(key, ()), relax_not_null.get(key, ()), warehouse
             )
+        except LoadRefused as err:
+            return TableResult(*key, None, "refused", [(str(err), "refused_load", 0)])
         except Exception as err:
             # One table that cannot be read or written must not stop the others.
             LOG.exception("copy of %s.%s failed", *key)
@@ -227,6 +238,10 @@ def replicate_database(
     keys = sorted(plans)
     if not keys:
         return []
+    targets: dict[str, list[tuple[str, str]]] = {}
+    for key in keys:
+        targets.setdefault(plans[key].target, []).append(key)
+    twins = {key for shared in targets.values() if len(shared) > 1 for key in shared}
     known = sizes or {}
     start_order = sorted(keys, key=lambda k: -(known.get(k) or 0))
     with ThreadPoolExecutor(max_workers=max(1, min(threads, len(keys)))) as pool:

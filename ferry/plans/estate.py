@@ -533,7 +533,7 @@ def migrate_estate(spark: SparkSession, root: str, mount: str | None = None) ->
     tables = sorted((r.schema, r.table) for r in results)
     src = A.count_source(spark, tables, e.read_export)
     schemas = {(s, t): spark.table(W.TablePlan(s, t).target).schema for s, t in loaded}
-    dst = A.count_destination(spark, tables, target, schemas=schemas)
+    dst = A.count_destination(spark, loaded, target, schemas=schemas)
     audit = A.reconcile_counts(src, dst, ["schema_name", "table_name"]).cache()
     A.write_report(A.audit_report(audit), fresh_dir(spark, "audit-report"))
     return audit
@@ -554,5 +554,5 @@ def resume_copy(spark: SparkSession, root: str, mount: str, listing_root: str =
     loaded = [(r.schema, r.table) for r in results if r.status == "loaded"]
     W.publish_database(spark, loaded, mount).collect()
     src = A.count_source(spark, pairs, e.read_export)
-    dst = A.count_destination(spark, pairs, mount)
+    dst = A.count_destination(spark, loaded, mount)
     return A.reconcile_counts(src, dst, ["schema_name", "table_name"])

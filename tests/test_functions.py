@@ -109,7 +109,7 @@ def test_target_types(spark):
     "source, target, can_fail",
     [
         ("int", "int", False), ("smallint", "bigint", False), ("bigint", "int", True), ("float", "double", False),
-        ("double", "float", True), ("timestamp_ntz", "timestamp", False), ("string", "int", True),
+        ("double", "float", True), ("timestamp_ntz", "timestamp", True), ("string", "int", True),
         ("int", "string", False), ("decimal(18,2)", "decimal(20,2)", False), ("decimal(18,2)", "decimal(18,3)", True),
         ("decimal(18,2)", "decimal(18,1)", True), ("int", "decimal(10,0)", False), ("bigint", "decimal(18,0)", True),
         ("double", "decimal(38,10)", True), ("binary", "boolean", True),
