@@ -104,31 +104,57 @@ def alike(a: np.ndarray, b: np.ndarray, least: int = LEAST_SHINGLES, similarity:
     return (*spans,) if both >= similarity * len(np.union1d(one, two)) else None
 
 
+def _long_enough(hits: np.ndarray) -> np.ndarray:
+    """Tell for each row of hits whether the stretch that :func:`alike` would take is long and full enough."""
+    gain = np.zeros((len(hits), hits.shape[1] + 1), dtype=np.int32)
+    np.cumsum(np.where(hits, 1, -4), axis=1, out=gain[:, 1:])
+    least = np.minimum.accumulate(gain, axis=1)
+    rows, stop = np.arange(len(hits)), (gain - least).argmax(axis=1)
+    before = (gain == least[rows, stop][:, None]) & (np.arange(gain.shape[1]) <= stop[:, None])
+    return stop - (hits.shape[1] - before[:, ::-1].argmax(axis=1)) >= LEAST_SHINGLES
+
+
 def _match_group(runs: list[np.ndarray], ids: list) -> list[tuple[int, int, int, int]]:
     """Match the windows of one signature: window, first window like it, and the matching stretch.
 
-    Most windows share a frequent phrase and nothing else. They go first, by one count of all runs, so
-    only windows with a partner are compared.
+    Most windows share a few frequent phrases and nothing else. Two windows with ``least`` common runs
+    also share one of their rarest, once each leaves out its ``least - 1`` most frequent. So a window is
+    only compared with those that it meets under a rare run, and in full only if the other one's matching
+    stretch is long enough.
     """
     least = int(SIMILARITY * LEAST_SHINGLES)
     kinds = [np.unique(r) for r in runs]
-    _, which, holders = np.unique(np.concatenate(kinds), return_inverse=True, return_counts=True)
-    starts = np.concatenate(([0], np.cumsum([len(k) for k in kinds])))
-    left = np.flatnonzero(np.add.reduceat(holders[which] > 1, starts[:-1], dtype=np.int64) >= least)
-    if len(left) < len(runs):
-        found = _match_group([runs[i] for i in left], [ids[i] for i in left]) if len(left) > 1 else []
-        return [(int(left[i]), int(left[first]), *span) for i, first, *span in found]
+    values, which, holders = np.unique(np.concatenate(kinds), return_inverse=True, return_counts=True)
+    by_rarity = np.empty(len(holders), dtype=np.int64)
+    by_rarity[np.argsort(holders, kind="stable")] = np.arange(len(holders))
+    edges = np.cumsum([len(k) for k in kinds])
+    codes = [np.sort(c) for c in np.split(by_rarity[which], edges[:-1])]
+    lonely = np.count_nonzero(holders == 1)
+    rare = [c[np.searchsorted(c, lonely) : max(0, len(c) - least + 1)] for c in codes]
+    keys, windows = np.concatenate(rare), np.repeat(np.arange(len(runs)), [len(r) for r in rare])
+    order = np.argsort(keys, kind="stable")
+    keys, windows = keys[order], windows[order]
+    left = np.ones(len(runs), dtype=bool)
+    own = np.zeros(len(holders) + 1, dtype=bool)
+    lengths = np.array([len(r) for r in runs])
+    placed = np.full((len(runs), lengths.max()), len(holders))
+    placed[np.arange(lengths.max()) < lengths[:, None]] = by_rarity[np.searchsorted(values, np.concatenate(runs))]
     rows = []
-    while len(left) > 1:
-        first, left = int(left[0]), left[1:]
-        own = np.zeros(len(holders), dtype=bool)
-        own[which[starts[first] : starts[first + 1]]] = True
-        common = np.add.reduceat(own[which], starts[:-1], dtype=np.int64)[left]
-        like = {int(i): span for i in left[common >= least] if ids[i] != ids[first] and (span := alike(runs[first], runs[i]))}
+    for first in np.unique(windows).tolist():
+        if not left[first]:
+            continue
+        left[first] = False
+        lows, highs = np.searchsorted(keys, rare[first]), np.searchsorted(keys, rare[first], side="right")
+        met = np.unique(np.concatenate([windows[a:b] for a, b in zip(lows, highs, strict=True)]))
+        met = met[left[met]]
+        own[codes[first]] = True
+        like = {i: span for i in met[_long_enough(own[placed[met]])].tolist()
+                if ids[i] != ids[first] and np.count_nonzero(own[codes[i]]) >= least and (span := alike(runs[first], runs[i]))}
+        own[codes[first]] = False
         if like:
             rows.append((first, first, min(s[0] for s in like.values()), max(s[1] for s in like.values())))
             rows += [(i, first, *span[2:]) for i, span in like.items()]
-            left = left[~np.isin(left, list(like))]
+            left[list(like)] = False
     return rows
 
 
