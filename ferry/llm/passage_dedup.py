@@ -158,6 +158,22 @@ def _match_group(runs: list[np.ndarray], ids: list) -> list[tuple[int, int, int,
     return rows
 
 
+def _runs_of(texts: list[bytes]) -> list[np.ndarray]:
+    """:func:`shingle_hashes` of many texts with single spaces, each of SHINGLE_WORDS words or more."""
+    hashes = shingle_hashes(b" ".join(texts).split(b" "))
+    stops = np.cumsum([t.count(b" ") + 1 for t in texts]).tolist()
+    return [hashes[a : b - SHINGLE_WORDS + 1] for a, b in zip([0, *stops[:-1]], stops, strict=True)]
+
+
+def _with_partners(signature: np.ndarray, runs: list[np.ndarray]) -> np.ndarray:
+    """Rows with enough runs that occur again under their signature; no other row can match one."""
+    lengths = np.array([len(r) for r in runs])
+    keys = np.concatenate(runs) ^ np.repeat(signature.view(np.uint64) * _PRIME, lengths)
+    _, which, times = np.unique(keys, return_inverse=True, return_counts=True)
+    again = np.add.reduceat(times[which] > 1, np.cumsum(lengths) - lengths, dtype=np.int64)
+    return np.flatnonzero(again >= int(SIMILARITY * LEAST_SHINGLES))
+
+
 def _compare(bodies: DataFrame, kind: str) -> DataFrame:
     """Compare unlike windows of one signature with the first unlike ones before them."""
 
@@ -165,11 +181,13 @@ def _compare(bodies: DataFrame, kind: str) -> DataFrame:
         for table in whole_groups(batches, ["signature"], 5_000):
             signature = table.column("signature").to_numpy()
             ids = table.column("doc_id").to_pylist()
-            runs = [shingle_hashes(t.split(b" ")) for t in table.column("words").to_pylist()]
+            runs = _runs_of(table.column("words").to_pylist())
+            kept = _with_partners(signature, runs)
             rows: list[tuple[int, int, int, int]] = []
-            edges = np.concatenate(([0], np.flatnonzero(np.diff(signature)) + 1, [len(ids)])).tolist()
-            for low, high in zip(edges[:-1], edges[1:], strict=True):
-                rows += [(low + i, low + first, *span) for i, first, *span in _match_group(runs[low:high], ids[low:high])]
+            for group in np.split(kept, np.flatnonzero(np.diff(signature[kept])) + 1):
+                if len(group) > 1:
+                    found = _match_group([runs[i] for i in group], [ids[i] for i in group])
+                    rows += [(group[i], group[first], *span) for i, first, *span in found]
             at, first, start, stop = np.array(rows, dtype=np.int64).reshape(-1, 4).T
             take = lambda name, by: table.column(name).combine_chunks().take(pa.array(by))
             yield pa.RecordBatch.from_arrays(
