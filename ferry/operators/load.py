@@ -14,6 +14,7 @@ import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,6 +163,26 @@ class TableResult:
     checks: list[tuple[str, str, int]] = field(default_factory=list)  # every check run, passing ones too
 
 
+def check_table(
+    read: Callable[[str, str], DataFrame], plan: TablePlan, relax_not_null: Iterable[str] = ()
+) -> TableResult:
+    """Check one table's names and rows, writing nothing; its status is ``refused`` or ``sound``."""
+    problems = [(name, "name_collision", 0) for name in plan.collisions()]
+    if not plan.table or re.search(TABLE_NAME_BAD, plan.table):
+        problems.append((plan.table, "table_name", 0))
+    if not plan.columns:
+        problems.append(("", "no_columns", 0))
+    if problems:
+        return TableResult(plan.schema, plan.table, None, "refused", problems)
+    relaxed = set(relax_not_null)
+    required = [src for src, _, _, nullable in plan.columns if not nullable and src not in relaxed]
+    targets = {src: typ for src, _, typ, _ in plan.columns}
+    found = table_checks(read(plan.schema, plan.table), required, targets).collect()
+    checks = [(r.column_name, r.check, int(r.bad_rows)) for r in found]
+    problems = [c for c in checks if c[2]]
+    return TableResult(plan.schema, plan.table, None, "refused" if problems else "sound", problems, checks)
+
+
 def replicate_table(
     spark: SparkSession,
     read: Callable[[str, str], DataFrame],
@@ -175,30 +196,18 @@ def replicate_table(
 
     A new target schema is placed under ``warehouse`` when given.
     """
-    problems: list[tuple[str, str, int]] = []
-    for name in plan.collisions():
-        problems.append((name, "name_collision", 0))
-    if not plan.table or re.search(TABLE_NAME_BAD, plan.table):
-        problems.append((plan.table, "table_name", 0))
-    if not plan.columns:
-        problems.append(("", "no_columns", 0))
-    if problems:
-        return TableResult(plan.schema, plan.table, None, "refused", problems)
+    read = cache(read)
+    checked = check_table(read, plan, relax_not_null)
+    if checked.status == "refused":
+        return checked
     df = read(plan.schema, plan.table)
-    relaxed = set(relax_not_null)
-    required = [src for src, _, _, nullable in plan.columns if not nullable and src not in relaxed]
-    targets = {src: typ for src, _, typ, _ in plan.columns}
-    checks = [(r.column_name, r.check, int(r.bad_rows)) for r in table_checks(df, required, targets).collect()]
-    problems = [c for c in checks if c[2]]
-    if problems:
-        return TableResult(plan.schema, plan.table, None, "refused", problems, checks)
     target_schema = plan.schema.lower()
     ensure_schema(spark, target_schema, f"{warehouse.rstrip('/')}/{target_schema}.db" if warehouse else None)
     conformed = conform_table(df, [(src, name, typ) for src, name, typ, _ in plan.columns])
     targets_by_name = {src: name for src, name, _, _ in plan.columns}
     parts = [targets_by_name.get(c, c) for c in partition_by]
     written = load_table(spark, conformed, plan.target, plan.ddl(), fmt, parts)
-    return TableResult(plan.schema, plan.table, written, "loaded", [], checks)
+    return TableResult(plan.schema, plan.table, written, "loaded", [], checked.checks)
 
 
 def replicate_database(
@@ -314,21 +323,30 @@ def copy_to_folder(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> DataF
 
 
 def rebuild_database(
-    spark: SparkSession, schemas: Iterable[str], reload: Callable[[], object], confirm: bool = False
+    spark: SparkSession, schemas: Iterable[str], reload: Callable[[], Iterable[TableResult] | None],
+    confirm: bool = False, check: Callable[[], Iterable[TableResult]] | None = None,
 ) -> bool:
     """Drop the selected target schemas with their tables and reload them, only when confirmed.
 
-    A schema that does not exist is no error; other schemas are not touched. Returns whether
-    anything was done.
+    ``check`` tests the tables to reload first: if one would be refused, LoadRefused names it and
+    nothing is dropped. LoadRefused also names tables that ``reload`` reports as not loaded. A schema
+    that does not exist is no error; other schemas are not touched. Returns whether anything was done.
     """
     if not confirm:
         return False
+    _refuse_if_any("nothing was dropped, as a reload would refuse", check() if check else (), "sound")
     for schema in schemas:
         spark.sql(f"DROP SCHEMA IF EXISTS {quoted(schema.lower())} CASCADE")
-    reload()
+    _refuse_if_any("dropped, but not loaded again", reload() or (), "loaded")
     return True
 
 
+def _refuse_if_any(what: str, results: Iterable[TableResult], good: str) -> None:
+    bad = [f"{r.schema}.{r.table} {r.problems}" for r in results if r.status != good]
+    if bad:
+        raise LoadRefused(f"{what}: {', '.join(bad)}")
+
+
 def target_tables(spark: SparkSession, schemas: Iterable[str]) -> DataFrame:
     """``schema_name, table_name, columns, rows`` of every table in the given target schemas."""
     rows = []

@@ -505,6 +505,13 @@ def replicate_tables(spark: SparkSession, root: str, pairs, warehouse: str | Non
     return _replicate(spark, estate(spark, root), warehouse or fresh_dir(spark, "warehouse"), relax, sorted(pairs))
 
 
+def check_tables(spark: SparkSession, root: str, pairs) -> list[W.TableResult]:
+    """Check the given source tables as a load would, writing nothing; one result per table."""
+    e = estate(spark, root)
+    plans = W.plan_tables(T.column_mapping(e.columns), pairs)
+    return [W.check_table(e.read, plans[key]) for key in sorted(plans)]
+
+
 def replicate_database(spark: SparkSession, root: str) -> DataFrame:
     """Copy every table of the estate's schema into typed target tables, refusing unsafe ones."""
     e = estate(spark, root)

@@ -81,3 +81,20 @@ def test_an_older_copy_does_not_count_as_published(spark, sf0001):
     spark.range(5).write.parquet(f"{mount}/contabilidad/movimientos")
     audit = {r.table_name: r.status for r in estate.migrate_estate(spark, sf0001, mount).collect()}
     assert audit["movimientos"] == "absent"
+
+
+def test_a_rebuild_that_would_be_refused_drops_nothing(spark):
+    schema, where = unique_name("rebuilt"), fresh_dir(spark, "wh")
+    old = {(schema, "t"): plan(schema, "t", ("id", "bigint"))}
+    load.replicate_database(spark, lambda s, t: spark.range(3), old, warehouse=where)
+    read = lambda s, t: spark.createDataFrame([("no number",)], "id string")
+    with pytest.raises(load.LoadRefused, match="nothing was dropped.*\\.t "):
+        load.rebuild_database(spark, [schema], lambda: pytest.fail("must not reload"), confirm=True,
+                              check=lambda: [load.check_table(read, p) for p in old.values()])
+    assert spark.table(f"{schema}.t").count() == 3
+
+
+def test_a_rebuild_tells_which_tables_did_not_load(spark):
+    lost = [load.TableResult("sales", "orders", None, "failed", [("", "OSError", 0)])]
+    with pytest.raises(load.LoadRefused, match="sales.orders"):
+        load.rebuild_database(spark, [unique_name("gone")], lambda: lost, confirm=True)
