@@ -13,17 +13,18 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ferry.plans import estate, shared
+from ferry.plans import estate, migration, shared
 
 
 def jobs() -> dict:
     """Every job by name: public functions of the job modules taking (spark, folder) and returning a DataFrame."""
     found = {}
-    for module in (shared, estate):
+    for module in (shared, estate, migration):
         for name, fn in vars(module).items():
             if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_"):
                 sig = inspect.signature(fn)
@@ -57,6 +58,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         if not sep:
             parser.error(f"--arg needs NAME=VALUE, got {item!r}")
         extra[name] = typed(available[args.job], name, value)
+    # Jobs report totals and refused tables as messages.
+    logging.basicConfig()
+    logging.getLogger("ferry").setLevel(logging.INFO)
     session = spark or SparkSession.builder.appName(f"ferry-{args.job}").getOrCreate()
     result = available[args.job](session, args.folder, **extra)
     if args.out:

@@ -63,7 +63,8 @@ def exact_rank(
     """
     within = list(within)
     bucket = "_bucket"
-    keyed = df.withColumn(bucket, F.substring(F.col(key), 1, digits))
+    # Read by the counts and by the ranking, so the candidates are computed once.
+    keyed = df.withColumn(bucket, F.substring(F.col(key), 1, digits)).persist()
     counts = keyed.groupBy(*within, bucket).agg(F.count(F.lit(1)).alias("_n"))
     # Offsets are summed over bucket counts, never over candidates: without groups that window
     # sees at most 16 ** digits rows (4,096 by default), whatever the size of the input.

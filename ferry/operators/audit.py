@@ -133,12 +133,13 @@ def count_destination(
 def reconcile_counts(source: DataFrame, copy: DataFrame, keys: Sequence[str], count_col: str = "row_count") -> DataFrame:
     """Per key of ``source``: both counts, their absolute difference and a status.
 
-    ``source`` and ``copy`` hold one count per key in ``count_col``. ``status`` is ``ok``,
+    ``source`` and ``copy`` hold counts in ``count_col``. Source tables whose names differ only in case
+    share a key and one copy: their rows are added up and the copy counts once. ``status`` is ``ok``,
     ``short`` (fewer at the copy), ``excess`` (more) or ``absent`` (no copy, NULL count).
     """
     keys = list(keys)
-    src = source.select(*keys, F.col(count_col).alias("source_rows"))
-    dst = copy.select(*keys, F.col(count_col).alias("dest_rows"))
+    src = source.groupBy(*keys).agg(F.sum(count_col).alias("source_rows"))
+    dst = copy.groupBy(*keys).agg(F.max(count_col).alias("dest_rows"))
     return _verdict(src.join(dst, keys, "left"), keys)
 
 

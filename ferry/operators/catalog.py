@@ -206,6 +206,34 @@ def table_name_problems(tables: DataFrame) -> DataFrame:
     return flagged.where(F.col("unusable") | F.col("collides"))
 
 
+def preflight(tables: DataFrame, columns: DataFrame) -> DataFrame:
+    """Judge each table or view before a migration: ``object_id, schema_name, table_name, ready, reasons``.
+
+    ``columns`` are catalog columns with ``target_name`` and ``target_type``. Reasons, sorted:
+    ``column_collision`` (two columns get one target name), ``no_columns``, ``shared_target`` (another
+    object has the same lower-cased names), ``unmapped_type`` and ``unusable_name``.
+    """
+    names = columns.groupBy("table_schema", "table_name", F.lower("target_name").alias("_target")).agg(
+        F.count(F.lit(1)).alias("_columns"), F.bool_or(F.col("target_type").isNull()).alias("_unmapped")
+    )
+    found = names.groupBy(F.col("table_schema").alias("schema_name"), "table_name").agg(
+        (F.max("_columns") > 1).alias("_collide"), F.bool_or("_unmapped").alias("_unmapped")
+    )
+    pair = [F.lower("schema_name").alias("_schema"), F.lower("table_name").alias("_table")]
+    shared = tables.groupBy(*pair).agg(F.count(F.lit(1)).alias("_objects"))
+    judged = tables.select("object_id", "schema_name", "table_name", *pair).join(shared, ["_schema", "_table"]).join(
+        found, ["schema_name", "table_name"], "left"
+    )
+    reasons = F.array_compact(F.array(
+        F.when(F.col("_collide"), "column_collision"),
+        F.when(F.col("_collide").isNull(), "no_columns"),
+        F.when(F.col("_objects") > 1, "shared_target"),
+        F.when(F.col("_unmapped"), "unmapped_type"),
+        F.when(F.col("schema_name").rlike(TABLE_NAME_BAD) | F.col("table_name").rlike(TABLE_NAME_BAD), "unusable_name"),
+    ))
+    return judged.select("object_id", "schema_name", "table_name", (F.size(reasons) == 0).alias("ready"), reasons.alias("reasons"))
+
+
 def publish_paths(tables: DataFrame, mount: str) -> DataFrame:
     """Destination folder of each table, and whether another table gets the same folder."""
     with_path = tables.withColumn("path", folder_path_col(mount, "schema_name", "table_name"))

@@ -43,10 +43,15 @@ class TablePlan:
     table: str
     columns: list[tuple[str, str, str, bool]] = field(default_factory=list)  # source, target, type, nullable
     unmapped: list[tuple[str, str]] = field(default_factory=list)  # source, data_type
+    prefix: str = ""  # of the target schema's name, to keep one run's tables apart from another's
+
+    @property
+    def target_schema(self) -> str:
+        return f"{self.prefix}{self.schema.lower()}"
 
     @property
     def target(self) -> str:
-        return f"{quoted(self.schema.lower())}.{quoted(self.table.lower())}"
+        return f"{quoted(self.target_schema)}.{quoted(self.table.lower())}"
 
     def collisions(self) -> list[str]:
         seen: dict[str, int] = {}
@@ -60,13 +65,13 @@ class TablePlan:
         )
 
 
-def plan_tables(mapping: DataFrame, pairs: Iterable[tuple[str, str]]) -> dict[tuple[str, str], TablePlan]:
+def plan_tables(mapping: DataFrame, pairs: Iterable[tuple[str, str]], prefix: str = "") -> dict[tuple[str, str], TablePlan]:
     """Column plans of the work list, from a catalog mapping (``column_mapping`` output).
 
     Only the mapping rows of the listed tables are collected: a few rows per table.
     """
     wanted = sorted(set(pairs))
-    plans = {p: TablePlan(*p) for p in wanted}
+    plans = {p: TablePlan(*p, prefix=prefix) for p in wanted}
     if not wanted:
         return plans
     keys = mapping.sparkSession.createDataFrame(wanted, "table_schema string, table_name string")
@@ -92,10 +97,14 @@ def ensure_schema(spark: SparkSession, schema: str, location: str | None = None)
 
 
 def create_table(spark: SparkSession, name: str, ddl: str, fmt: str = DEFAULT_FORMAT,
-                 partition_by: Sequence[str] = ()) -> None:
-    """Create a typed table if it does not exist; an existing table keeps its definition."""
+                 partition_by: Sequence[str] = (), location: str | None = None) -> None:
+    """Create a typed table if it does not exist; an existing table keeps its definition.
+
+    With ``location`` the table's files live there, so loading it publishes it.
+    """
     parts = f" PARTITIONED BY ({', '.join(quoted(c) for c in partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {fmt}{parts}")
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {fmt}{parts}{where}")
 
 
 def overwrite_table(df: DataFrame, name: str) -> None:
@@ -133,14 +142,14 @@ def check_partition_values(df: DataFrame, partition_by: Sequence[str]) -> None:
 
 
 def load_table(spark: SparkSession, df: DataFrame, name: str, ddl: str, fmt: str = DEFAULT_FORMAT,
-               partition_by: Sequence[str] = ()) -> int:
+               partition_by: Sequence[str] = (), location: str | None = None) -> int:
     """Create ``name`` if absent and replace its rows with ``df``; return the rows written.
 
     The rows written are counted on the stored table, which for columnar formats reads only
     file footers.
     """
     check_partition_values(df, partition_by)
-    create_table(spark, name, ddl, fmt, partition_by)
+    create_table(spark, name, ddl, fmt, partition_by, location)
     overwrite_table(spread_by(df, partition_by) if partition_by else df, name)
     return spark.table(name).count()
 
@@ -191,22 +200,24 @@ def replicate_table(
     partition_by: Sequence[str] = (),
     relax_not_null: Iterable[str] = (),
     warehouse: str | None = None,
+    mount: str | None = None,
 ) -> TableResult:
     """Check and load one table; refuse it, writing nothing, when a check fails.
 
-    A new target schema is placed under ``warehouse`` when given.
+    A new target schema is placed under ``warehouse`` when given. With ``mount`` a new table's files
+    go straight to its published folder, so every row is written once.
     """
     read = cache(read)
     checked = check_table(read, plan, relax_not_null)
     if checked.status == "refused":
         return checked
     df = read(plan.schema, plan.table)
-    target_schema = plan.schema.lower()
+    target_schema = plan.target_schema
     ensure_schema(spark, target_schema, f"{warehouse.rstrip('/')}/{target_schema}.db" if warehouse else None)
     conformed = conform_table(df, [(src, name, typ) for src, name, typ, _ in plan.columns])
     targets_by_name = {src: name for src, name, _, _ in plan.columns}
     parts = [targets_by_name.get(c, c) for c in partition_by]
-    written = load_table(spark, conformed, plan.target, plan.ddl(), fmt, parts)
+    written = load_table(spark, conformed, plan.target, plan.ddl(), fmt, parts, folder_path(mount, plan.schema, plan.table) if mount else None)
     return TableResult(plan.schema, plan.table, written, "loaded", [], checked.checks)
 
 
@@ -220,6 +231,7 @@ def replicate_database(
     threads: int = COPY_THREADS,
     warehouse: str | None = None,
     sizes: Mapping[tuple[str, str], int] | None = None,
+    mount: str | None = None,
 ) -> list[TableResult]:
     """Copy every planned table as concurrent Spark jobs; one result per table.
 
@@ -235,7 +247,7 @@ def replicate_database(
             return TableResult(*key, None, "refused", [(key[1], "shared_target", 0)])
         try:
             return replicate_table(
-                spark, read, plans[key], fmt, partitions.get(key, ()), relax_not_null.get(key, ()), warehouse
+                spark, read, plans[key], fmt, partitions.get(key, ()), relax_not_null.get(key, ()), warehouse, mount
             )
         except LoadRefused as err:
             return TableResult(*key, None, "refused", [(str(err), "refused_load", 0)])

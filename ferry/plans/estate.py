@@ -22,7 +22,7 @@ from ferry.operators import compare as X
 from ferry.operators import conform as T
 from ferry.operators import destination as D
 from ferry.operators import load as W
-from ferry.session import fresh_dir
+from ferry.session import fresh_dir, unique_name
 from ferry.sources.export import ExportedEstate
 
 LOG = logging.getLogger("ferry")
@@ -34,8 +34,6 @@ ESTATE_ROWS = {
 }
 # Copies published by an earlier run, by lower-cased (schema, table) folder, and their export file.
 ESTATE_PUBLISHED = {("contabilidad", "movimientos"): "pub_movements"}
-# Object ids of the tables with row exports, as the catalog numbers them.
-ESTATE_OBJECTS = {("Contabilidad", "Movimientos"): 11, ("Contabilidad", "Titulares"): 12}
 
 ESTATE_SCHEMA = "Contabilidad"
 MOVEMENTS = ("Contabilidad", "Movimientos")
@@ -374,9 +372,7 @@ def statistics_drift(spark: SparkSession, root: str) -> DataFrame:
     """Statistics estimates against exact counts for the tables with row exports."""
     e = estate(spark, root)
     counts = A.count_source(spark, sorted(ESTATE_ROWS), e.read_export, table_label=str)
-    ids = spark.createDataFrame(
-        [(s, t, o) for (s, t), o in ESTATE_OBJECTS.items()], "schema_name string, table_name string, object_id bigint"
-    )
+    ids = C.known_tables(e.schemas, e.tables).select("schema_name", "table_name", "object_id")
     actual = counts.join(ids, ["schema_name", "table_name"]).select(
         "object_id", "table_name", F.col("row_count").alias("actual_rows")
     )
@@ -486,13 +482,18 @@ def _sizes(spark: SparkSession, e: ExportedEstate, plans) -> dict | None:
         return None
 
 
-def _replicate(spark: SparkSession, e: ExportedEstate, warehouse: str, relax=None, pairs=None):
-    plans = W.plan_tables(T.column_mapping(e.columns), _work_list(e) if pairs is None else pairs)
+def _replicate(spark: SparkSession, e: ExportedEstate, warehouse: str, relax=None, pairs=None, mount: str | None = None):
+    """Check and load tables; with ``mount`` their files go straight to the published folders.
+
+    Such tables get a target schema of their own run, as an existing table would keep its old place.
+    """
+    prefix = f"{unique_name('run')}_" if mount else ""
+    plans = W.plan_tables(T.column_mapping(e.columns), _work_list(e) if pairs is None else pairs, prefix)
     for p in plans.values():
         if p.unmapped:
             LOG.info("%s.%s: columns of unmapped types left out: %s", p.schema, p.table, p.unmapped)
     results = W.replicate_database(
-        spark, e.read, plans, relax_not_null=relax, warehouse=warehouse, sizes=_sizes(spark, e, plans)
+        spark, e.read, plans, relax_not_null=relax, warehouse=warehouse, sizes=_sizes(spark, e, plans), mount=mount
     )
     for r in results:
         for column, check, bad in r.problems:
@@ -534,13 +535,11 @@ def migrate_estate(spark: SparkSession, root: str, mount: str | None = None) ->
     target = mount if mount is not None else fresh_dir(spark, "mount")
     mount_root(target)
     e = estate(spark, root)
-    results = _replicate(spark, e, fresh_dir(spark, "warehouse"))
+    results = _replicate(spark, e, fresh_dir(spark, "warehouse"), mount=target)
     loaded = [(r.schema, r.table) for r in results if r.status == "loaded"]
-    W.publish_database(spark, loaded, target).collect()
     tables = sorted((r.schema, r.table) for r in results)
     src = A.count_source(spark, tables, e.read_export)
-    schemas = {(s, t): spark.table(W.TablePlan(s, t).target).schema for s, t in loaded}
-    dst = A.count_destination(spark, loaded, target, schemas=schemas)
+    dst = A.count_destination(spark, loaded, target)
     audit = A.reconcile_counts(src, dst, ["schema_name", "table_name"]).cache()
     A.write_report(A.audit_report(audit), fresh_dir(spark, "audit-report"))
     return audit
@@ -557,9 +556,8 @@ def resume_copy(spark: SparkSession, root: str, mount: str, listing_root: str =
     todo = D.tables_to_resume(e.schemas, e.tables, e.partitions, e.listing, listing_root)
     rows = todo.join(e.available(), ["schema_name", "table_name"]).select("schema_name", "table_name").collect()
     pairs = sorted({(r.schema_name, r.table_name) for r in rows})
-    results = _replicate(spark, e, fresh_dir(spark, "warehouse"), pairs=pairs)
+    results = _replicate(spark, e, fresh_dir(spark, "warehouse"), pairs=pairs, mount=mount)
     loaded = [(r.schema, r.table) for r in results if r.status == "loaded"]
-    W.publish_database(spark, loaded, mount).collect()
     src = A.count_source(spark, pairs, e.read_export)
     dst = A.count_destination(spark, loaded, mount)
     return A.reconcile_counts(src, dst, ["schema_name", "table_name"])

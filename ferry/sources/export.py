@@ -24,9 +24,6 @@ CATALOG_FILES = {
     "listing": "dest_listing",
 }
 
-# Key of one catalog column; repeated rows are copies.
-COLUMN_KEY = ("table_schema", "table_name", "column_name")
-
 
 @dataclass
 class ExportedEstate:
@@ -58,8 +55,8 @@ class ExportedEstate:
 
     @property
     def columns(self) -> DataFrame:
-        """Information-schema columns; a repeated (schema, table, column) row is read once."""
-        return self._view("columns").dropDuplicates(list(COLUMN_KEY))
+        """Information-schema columns, one row per column."""
+        return self._view("columns")
 
     @property
     def partitions(self) -> DataFrame:

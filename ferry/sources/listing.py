@@ -52,3 +52,23 @@ def list_destination(spark: SparkSession, root: str, depth: int = 3) -> DataFram
     entries = entries.groupBy("path").agg(F.max("size").alias("size"), F.max("modification_time").alias("modification_time"))
     name = F.regexp_extract(F.col("path"), r"([^/]+/?)$", 1)
     return entries.select("path", name.alias("name"), "size", "modification_time")
+
+
+def folder_state(spark: SparkSession, path: str) -> str:
+    """What a table's folder holds: ``absent``, ``interrupted`` (no data file) or ``stored``.
+
+    Asks the storage itself, so it also sees folders that hold nothing. Files that a stopped write
+    left in hidden folders such as ``_temporary`` are no data files.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    storage = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not storage.exists(folder):
+        return "absent"
+    base = len(storage.getFileStatus(folder).getPath().toUri().getPath())
+    files = storage.listFiles(folder, True)
+    while files.hasNext():
+        *parents, name = files.next().getPath().toUri().getPath()[base:].strip("/").split("/")
+        hidden = any(p.startswith(".") or (p.startswith("_") and "=" not in p) for p in parents)
+        if name.startswith("part-") and not hidden:
+            return "stored"
+    return "interrupted"

@@ -148,3 +148,11 @@ def test_counts_computed_by_the_source_are_taken_as_they_are(spark):
         count=lambda s, t: spark.createDataFrame([(pushed[t],)], "row_count long"),
     )
     assert sorted(tuple(r) for r in got.collect()) == [("s", "a", 7), ("s", "b", 0)]
+
+
+def test_tables_that_differ_in_case_are_audited_as_one(spark):
+    source = spark.createDataFrame([("S", "t", 10), ("S", "t", 3)], "schema_name string, table_name string, row_count long")
+    copy = spark.createDataFrame([("S", "t", 3), ("S", "t", 3)], source.schema)
+    audit = A.reconcile_counts(source, copy, ["schema_name", "table_name"])
+    assert [tuple(r) for r in audit.collect()] == [("S", "t", 13, 3, 10, "short")]
+    assert A.audit_report(audit).first().report == '{"destination_data":{"S":{"t":3}},"source_data":{"S":{"t":13}}}'

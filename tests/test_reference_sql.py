@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from ferry.plans import estate, reference_sql, shared
+from ferry.plans import estate, migration, reference_sql, shared
 from tests.compare import assert_same, duck
 
 SQL = reference_sql()
 
 
 def job(name):
-    return getattr(estate, name, None) or getattr(shared, name)
+    return next(getattr(jobs, name) for jobs in (estate, shared, migration) if hasattr(jobs, name))
 
 
 @pytest.fixture(scope="module")
