@@ -159,6 +159,9 @@ def table_checks(df: DataFrame, required: Sequence[str], targets: Mapping[str, s
     """
     current = dict(df.dtypes)
     casts = {c: t for c, t in targets.items() if cast_can_fail(current.get(c, ""), t)}
+    if df.sparkSession.conf.get("spark.sql.session.timeZone") == "UTC":
+        # Without summer time every local time exists, so these casts keep their values.
+        casts = {c: t for c, t in casts.items() if (current[c], t) != ("timestamp_ntz", "timestamp")}
     aggs, entries = [], []
     for i, c in enumerate(required):
         aggs.append(F.count_if(F.col(quoted(c)).isNull()).alias(f"_n{i}"))

@@ -8,8 +8,7 @@ import re
 import pytest
 
 from ferry.operators.conform import enforce_not_null
-from ferry.plans import estate, shared
-
+from ferry.plans import estate, migration, shared
 
 
 def _is_job(fn, module) -> bool:
@@ -21,8 +20,9 @@ def _is_job(fn, module) -> bool:
     )
 
 
-JOBS = {name: fn for module in (estate, shared) for name, fn in vars(module).items() if _is_job(fn, module)}
-SKIP = {"estate", "replicate_tables", "source_key_sums", "resume_copy"}
+JOBS = {name: fn for module in (estate, shared, migration) for name, fn in vars(module).items() if _is_job(fn, module)}
+# Helpers, and jobs that need more than a folder.
+SKIP = {"estate", "replicate_tables", "check_tables", "source_key_sums", "resume_copy", "finish_interrupted_copy"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 
