@@ -89,29 +89,51 @@ def _windows(docs: DataFrame, kind: str) -> DataFrame:
     return docs.mapInArrow(find, _KINDS.format(kind=kind))
 
 
+def _kinds_in_stretches(runs: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many different runs, and how many different shared ones, stand from each place (row) to each other (column)."""
+    place, before = np.arange(len(runs)), np.full(len(runs), -1)
+    order = np.argsort(runs, kind="stable")
+    again = runs[order[1:]] == runs[order[:-1]]
+    before[order[1:][again]] = order[:-1][again]
+    new = (before < place[:, None]) & (place >= place[:, None])
+    return new.cumsum(axis=1), (new & shared).cumsum(axis=1)
+
+
 def alike(a: np.ndarray, b: np.ndarray, least: int = LEAST_SHINGLES, similarity: float = SIMILARITY) -> tuple[int, int, int, int] | None:
-    """The stretch of ``a`` and of ``b`` that match best, if long enough and similar: two starts and stops."""
-    spans = []
-    for own, other in ((a, b), (b, a)):
-        gain = np.concatenate(([0], np.cumsum(np.where(np.isin(own, other), 1, -4))))
-        rise = gain - np.minimum.accumulate(gain)
-        stop = int(rise.argmax())
-        spans += [stop - int(gain[: stop + 1][::-1].argmin()), stop]
-    if min(spans[1] - spans[0], spans[3] - spans[2]) < least:
+    """The stretches of ``a`` and ``b`` that share most, of all that are long and similar enough: two starts and stops.
+
+    Similarity is the Jaccard index of the different runs. None when no two stretches reach it.
+    """
+    both = np.intersect1d(a, b)
+    if not len(both):
         return None
-    one, two = a[spans[0] : spans[1]], b[spans[2] : spans[3]]
-    both = len(np.intersect1d(one, two))
-    return (*spans,) if both >= similarity * len(np.union1d(one, two)) else None
+    hits = [np.isin(a, both), np.isin(b, both)]
+    ends = [(int(h.argmax()), len(h) - int(h[::-1].argmax())) for h in hits]
+    (i, j), (k, m) = ends
+    if min(j - i, m - k) >= least and len(both) >= similarity * len(np.union1d(a[i:j], b[k:m])):
+        return i, j, k, m
+    sides = []
+    for runs, shared in zip((a, b), hits, strict=True):
+        kinds, common = _kinds_in_stretches(runs, shared)
+        start, last = np.nonzero(np.triu(common >= similarity * kinds, least - 1))
+        if not len(start):
+            return None
+        times = np.zeros((len(runs) + 1, len(both)), dtype=np.int32)
+        np.cumsum(runs[:, None] == both, axis=0, out=times[1:])
+        sides.append((start, last + 1, kinds[start, last], (times[last + 1] > times[start]).astype(np.float32)))
+    (i, j, own, held), (k, m, other, met) = sides
+    common = (held @ met.T).astype(np.int64)
+    union = own[:, None] + other - common
+    worth = np.where(common >= similarity * union, common * (len(a) + len(b) + 1) - union, -1)
+    x, y = np.unravel_index(worth.argmax(), worth.shape)
+    return (int(i[x]), int(j[x]), int(k[y]), int(m[y])) if worth[x, y] >= 0 else None
 
 
 def _long_enough(hits: np.ndarray) -> np.ndarray:
-    """Tell for each row of hits whether the stretch that :func:`alike` would take is long and full enough."""
+    """Tell for each row of hits whether any stretch is long and full enough for :func:`alike`, if no run repeats."""
     gain = np.zeros((len(hits), hits.shape[1] + 1), dtype=np.int32)
     np.cumsum(np.where(hits, 1, -4), axis=1, out=gain[:, 1:])
-    least = np.minimum.accumulate(gain, axis=1)
-    rows, stop = np.arange(len(hits)), (gain - least).argmax(axis=1)
-    before = (gain == least[rows, stop][:, None]) & (np.arange(gain.shape[1]) <= stop[:, None])
-    return stop - (hits.shape[1] - before[:, ::-1].argmax(axis=1)) >= LEAST_SHINGLES
+    return (gain[:, LEAST_SHINGLES:] >= np.minimum.accumulate(gain, axis=1)[:, :-LEAST_SHINGLES]).any(axis=1)
 
 
 def _match_group(runs: list[np.ndarray], ids: list) -> list[tuple[int, int, int, int]]:
@@ -119,8 +141,8 @@ def _match_group(runs: list[np.ndarray], ids: list) -> list[tuple[int, int, int,
 
     Most windows share a few frequent phrases and nothing else. Two windows with ``least`` common runs
     also share one of their rarest, once each leaves out its ``least - 1`` most frequent. So a window is
-    only compared with those that it meets under a rare run, and in full only if the other one's matching
-    stretch is long enough.
+    only compared with those that it meets under a rare run, and in full only if the other one has a
+    stretch that is long and full enough.
     """
     least = int(SIMILARITY * LEAST_SHINGLES)
     kinds = [np.unique(r) for r in runs]
@@ -137,6 +159,7 @@ def _match_group(runs: list[np.ndarray], ids: list) -> list[tuple[int, int, int,
     left = np.ones(len(runs), dtype=bool)
     own = np.zeros(len(holders) + 1, dtype=bool)
     lengths = np.array([len(r) for r in runs])
+    repeats = lengths > [len(k) for k in kinds]
     placed = np.full((len(runs), lengths.max()), len(holders))
     placed[np.arange(lengths.max()) < lengths[:, None]] = by_rarity[np.searchsorted(values, np.concatenate(runs))]
     rows = []
@@ -148,7 +171,7 @@ def _match_group(runs: list[np.ndarray], ids: list) -> list[tuple[int, int, int,
         met = np.unique(np.concatenate([windows[a:b] for a, b in zip(lows, highs, strict=True)]))
         met = met[left[met]]
         own[codes[first]] = True
-        like = {i: span for i in met[_long_enough(own[placed[met]])].tolist()
+        like = {i: span for i in met[repeats[met] | _long_enough(own[placed[met]])].tolist()
                 if ids[i] != ids[first] and np.count_nonzero(own[codes[i]]) >= least and (span := alike(runs[first], runs[i]))}
         own[codes[first]] = False
         if like:

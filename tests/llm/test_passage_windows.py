@@ -37,6 +37,40 @@ def plainly_matched(runs: list[np.ndarray], ids: list[int]) -> list[tuple[int, i
     return rows
 
 
+def most_similar(a: np.ndarray, b: np.ndarray) -> float:
+    """The highest Jaccard index of any two stretches that are long enough."""
+    cuts = [[set(r[i:j].tolist()) for i in range(len(r)) for j in range(i + P.LEAST_SHINGLES, len(r) + 1)] for r in (a, b)]
+    return max((len(x & y) / len(x | y) for x in cuts[0] for y in cuts[1]), default=0.0)
+
+
+@pytest.mark.parametrize("n", [50, 60, 70, 80])
+def test_a_passage_with_one_changed_word_is_found_wherever_it_stands(n):
+    words = [b"w%d" % i for i in range(n)]
+    whole = P.shingle_hashes(words)
+    for at in range(n):
+        edited = P.shingle_hashes([*words[:at], b"edited", *words[at + 1 :]])
+        assert len(np.intersect1d(whole, edited)) / len(np.union1d(whole, edited)) > 0.8
+        assert P.alike(whole, edited)
+        assert [i for i, *_ in P._match_group([whole, edited], [1, 2])] == [0, 1]
+
+
+def test_alike_equals_a_comparison_of_all_stretches():
+    rng = np.random.default_rng(4)
+    answers = []
+    for i in range(60):
+        a = rng.integers(0, 30 if i % 3 == 0 else 10**6, 54)
+        b = np.concatenate((rng.integers(0, 10**6, i % 5), a, rng.integers(0, 10**6, 3)))[:56]
+        b[rng.integers(0, len(b), i % 14)] = rng.integers(0, 10**6, i % 14)
+        span = P.alike(a, b)
+        answers.append(span is not None)
+        assert answers[-1] == (most_similar(a, b) >= P.SIMILARITY)
+        if span:
+            one, two = a[span[0] : span[1]], b[span[2] : span[3]]
+            assert min(len(one), len(two)) >= P.LEAST_SHINGLES
+            assert len(np.intersect1d(one, two)) >= P.SIMILARITY * len(np.union1d(one, two))
+    assert 10 < sum(answers) < 50
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_crowded_windows_match_as_in_a_comparison_of_all(seed):
     texts, ids = made_up_windows(seed)
