@@ -1,8 +1,9 @@
 """Quality rules whose cutoffs come with a proven limit on wrongly rejected documents.
 
-Each rule is a ratio that grows as a text gets worse. Its cutoff in a stratum (here a language) is the
-lowest one for which the documents labelled good prove, by an exact binomial test, that it rejects at
-most the allowed share of good documents. The error chance is divided by the number of all tests.
+Each rule is a ratio that grows as a text gets worse; their sum is the text's badness. Cutoffs on it are
+tested in each stratum (here a language) from loose to strict, until the documents labelled good no
+longer prove, by an exact binomial test, that at most the allowed share of good documents is rejected.
+As the order is fixed and the first failure ends it, only the number of strata divides the error chance.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from pyspark.sql import functions as F
 from ferry.llm.common import read_documents, text_batches, written
 
 WINDOW_WORDS = 5
-#: Share of good documents that all rules together may reject in a stratum.
+#: Share of good documents that a cutoff may reject in a stratum.
 REJECTED_SHARE = 0.01
-#: Chance that the labelled documents mislead for any stratum, rule or cutoff.
+#: Chance that the labelled documents mislead for any stratum.
 ERROR_CHANCE = 0.05
-#: Each rule with the largest ratio it tests; the cutoffs tested are equal steps up to it.
-RULES = {"symbols_per_char": 0.5, "duplicate_lines_per_word": 0.2, "repeated_words_share": 0.2, "chars_per_word": 40.0, "long_words": 1.0}
-CUTOFFS = 40
+#: Each rule with the ratio that adds 1 to the badness, which is also the most it can add.
+RULES = {"symbols_per_char": 1.0, "duplicate_lines_per_word": 1.0, "repeated_words_share": 1.0, "chars_per_word": 40.0, "long_words": 1.0}
+#: Cutoffs tested for each 1 of badness.
+STEPS = 100
 _SYMBOLS = b"#*$%&|<>"
 FEATURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -81,6 +83,12 @@ def rule_values() -> dict[str, Column]:
     }
 
 
+def badness() -> Column:
+    """The steps of badness that a text reaches, from the FEATURES."""
+    parts = [F.least(v / RULES[r], F.lit(1.0)) for r, v in rule_values().items()]
+    return F.ceil(sum(parts[1:], parts[0]) * STEPS).cast("int")
+
+
 def chance_of_at_most(hits: int, trials: int, share: float) -> float:
     """Exact binomial chance of ``hits`` or fewer among ``trials``."""
     log = lambda k: math.lgamma(trials + 1) - math.lgamma(k + 1) - math.lgamma(trials - k + 1) + k * math.log(share) + (trials - k) * math.log1p(-share)
@@ -88,31 +96,33 @@ def chance_of_at_most(hits: int, trials: int, share: float) -> float:
 
 
 def choose_cutoffs(features: DataFrame, labels: DataFrame, stratum: str = "lang", share: float = REJECTED_SHARE, error: float = ERROR_CHANCE) -> DataFrame:
-    """The lowest proven cutoff of every rule in every stratum: ``stratum``, ``rule``, ``cutoff``.
+    """The strictest proven cutoff of every stratum: ``stratum``, ``good`` (labelled documents) and ``cutoff``.
 
     ``features`` has ``doc_id``, the stratum and the FEATURES; ``labels`` has the ids of good documents.
-    A stratum with too few of them to prove any cutoff gets none, so its documents all pass. What
-    reaches the driver is a count per stratum, rule and step.
+    A stratum with too few of them to prove any cutoff has a null one, so its documents all pass. What
+    reaches the driver is a count per stratum and step.
     """
-    spark = features.sparkSession
     good = features.join(labels.select("doc_id").distinct(), "doc_id")
-    steps = F.array(*[F.struct(F.lit(r).alias("rule"), F.least(F.ceil(v / RULES[r] * CUTOFFS), F.lit(CUTOFFS + 1)).cast("int").alias("step")) for r, v in rule_values().items()])
-    counts = good.select(F.col(stratum).alias("stratum"), F.explode(steps).alias("x")).groupBy("stratum", "x.rule", "x.step").agg(F.count("*").alias("n")).collect()
-    by: dict[tuple, np.ndarray] = {}
+    counts = good.groupBy(F.col(stratum).alias("stratum"), badness().alias("step")).agg(F.count("*").alias("n")).collect()
+    by: dict[str, np.ndarray] = {}
     for r in counts:
-        by.setdefault((r["stratum"], r["rule"]), np.zeros(CUTOFFS + 2, dtype=np.int64))[r["step"]] += r["n"]
-    level = error / max(1, len(by) * CUTOFFS)
+        by.setdefault(r["stratum"], np.zeros(len(RULES) * STEPS + 1, dtype=np.int64))[r["step"]] += r["n"]
     rows = []
-    for (name, rule), n in by.items():
-        above = n.sum() - np.cumsum(n)
-        proven = [s for s in range(1, CUTOFFS + 1) if above[s] <= share * n.sum() and chance_of_at_most(int(above[s]), int(n.sum()), share / len(RULES)) <= level]
-        if proven:
-            rows.append((name, rule, RULES[rule] * proven[0] / CUTOFFS))
-    return spark.createDataFrame(rows, "stratum string, rule string, cutoff double")
+    for name, n in by.items():
+        total, cutoff = int(n.sum()), None
+        for step, above in reversed(list(enumerate((total - np.cumsum(n)).tolist()))):
+            if above > share * total or chance_of_at_most(above, total, share) > error / len(by):
+                break
+            cutoff = step
+        rows.append((name, total, cutoff))
+    return features.sparkSession.createDataFrame(rows, "stratum string, good long, cutoff int")
 
 
 def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang") -> DataFrame:
-    """Judge every document: its FEATURES, ``base_failed``, ``broken`` (the rules it breaks) and ``kept``.
+    """Judge every document: its FEATURES, ``base_failed``, ``broken`` and ``kept``.
+
+    ``broken`` names the rules that add to the badness of a document over its stratum's cutoff, the
+    one that adds most first; it is empty for all others.
 
     ``labels`` has ``doc_id`` and ``quality`` (1: good); other values and null count as not good. Fewer
     than 10 words, or more than a fifth of the words repeated, fail whatever the rules say. A null
@@ -122,9 +132,10 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     features = written(measured(rows), "text-features")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     cutoffs = choose_cutoffs(features.where(~failed), labels.where("quality = 1"), "stratum")
-    limits = cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limits"))
-    broken = F.filter(F.array(*[F.when(v > F.col("limits")[r], F.lit(r)) for r, v in rule_values().items()]), lambda r: r.isNotNull())
-    judged = features.join(F.broadcast(limits), "stratum", "left").withColumns({"base_failed": failed, "broken": broken})
+    parts = F.array(*[F.struct((-v / RULES[r]).alias("less"), F.lit(r).alias("rule")) for r, v in rule_values().items()])
+    adding = F.transform(F.filter(F.array_sort(parts), lambda x: x["less"] < 0), lambda x: x["rule"])
+    over = F.coalesce(badness() > F.col("cutoff"), F.lit(False))
+    judged = features.join(F.broadcast(cutoffs), "stratum", "left").withColumns({"base_failed": failed, "broken": F.when(over, adding).otherwise(F.array().cast("array<string>"))})
     return judged.select("doc_id", *FEATURES, "base_failed", "broken", (~F.col("base_failed") & (F.size("broken") == 0)).alias("kept"))
 
 

@@ -179,6 +179,19 @@ def test_quality_measures_equal_brute_force_and_good_documents_stay(docs, texts)
         assert (found[i]["n_words"], found[i]["n_repeat_words"], found[i]["kept"]) == (len(words), len(again), not failed)
 
 
+def test_bad_documents_are_rejected_where_labels_suffice(spark):
+    """Made-up texts: 500 good ones prove a cutoff for one language, 300 are too few for the other."""
+    rng = random.Random(3)
+    say = lambda mark: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 7))) + mark for _ in range(40))
+    rows = [(i, say(""), "one" if i < 500 else "two", 1) for i in range(800)]
+    rows += [(800 + i, say("###"), "one" if i < 20 else "two", 0) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    found = by_id(quality_rules.judge(docs.drop("quality"), docs.select("doc_id", "quality")))
+    assert {i for i, r in found.items() if not r["kept"]} == set(range(800, 820))
+    assert "symbols_per_char" in found[800]["broken"]
+    assert not found[820]["broken"]
+
+
 def test_binomial_chance_is_exact():
     assert quality_rules.chance_of_at_most(1, 3, 0.5) == pytest.approx(0.5)
     assert quality_rules.chance_of_at_most(0, 100, 0.01) == pytest.approx(0.99**100)
