@@ -136,8 +136,11 @@ def _long_enough(hits: np.ndarray) -> np.ndarray:
     return (gain[:, LEAST_SHINGLES:] >= np.minimum.accumulate(gain, axis=1)[:, :-LEAST_SHINGLES]).any(axis=1)
 
 
-def _match_group(runs: list[np.ndarray], ids: list) -> list[tuple[int, int, int, int]]:
-    """Match the windows of one signature: window, first window like it, and the matching stretch.
+def _match_group(runs: list[np.ndarray], ids: list, several: list[bool]) -> list[tuple[int, int, int, int]]:
+    """Group the windows of one signature: window, first window of its group, and the matching stretch.
+
+    Windows are in a group if they are alike, directly or through others. ``several`` tells which windows
+    stand in more documents than the one in ``ids``; a group within a single document is left out.
 
     Most windows share a few frequent phrases and nothing else. Two windows with ``least`` common runs
     also share one of their rarest, once each leaves out its ``least - 1`` most frequent. So a window is
@@ -162,22 +165,32 @@ def _match_group(runs: list[np.ndarray], ids: list) -> list[tuple[int, int, int,
     repeats = lengths > [len(k) for k in kinds]
     placed = np.full((len(runs), lengths.max()), len(holders))
     placed[np.arange(lengths.max()) < lengths[:, None]] = by_rarity[np.searchsorted(values, np.concatenate(runs))]
-    rows = []
+    rows, listed = [], len(runs)
     for first in np.unique(windows).tolist():
         if not left[first]:
             continue
         left[first] = False
-        lows, highs = np.searchsorted(keys, rare[first]), np.searchsorted(keys, rare[first], side="right")
-        met = np.unique(np.concatenate([windows[a:b] for a, b in zip(lows, highs, strict=True)]))
-        met = met[left[met]]
-        own[codes[first]] = True
-        like = {i: span for i in met[repeats[met] | _long_enough(own[placed[met]])].tolist()
-                if ids[i] != ids[first] and np.count_nonzero(own[codes[i]]) >= least and (span := alike(runs[first], runs[i]))}
-        own[codes[first]] = False
-        if like:
-            rows.append((first, first, min(s[0] for s in like.values()), max(s[1] for s in like.values())))
-            rows += [(i, first, *span[2:]) for i, span in like.items()]
-            left[list(like)] = False
+        front, spans = [first], {first: (lengths[first], 0)}
+        while front:
+            at = front.pop()
+            lows, highs = np.searchsorted(keys, rare[at]), np.searchsorted(keys, rare[at], side="right")
+            met = np.unique(np.concatenate([windows[a:b] for a, b in zip(lows, highs, strict=True)]))
+            met = met[left[met]]
+            own[codes[at]] = True
+            like = {i: span for i in met[repeats[met] | _long_enough(own[placed[met]])].tolist()
+                    if np.count_nonzero(own[codes[i]]) >= least and (span := alike(runs[at], runs[i]))}
+            own[codes[at]] = False
+            if like:
+                spans[at] = min(spans[at][0], *(s[0] for s in like.values())), max(spans[at][1], *(s[1] for s in like.values()))
+                spans |= {i: span[2:] for i, span in like.items()}
+                front += like
+                left[list(like)] = False
+                # Forget what is in a group already, or a crowded one would be read again for each of its windows.
+                if 2 * np.count_nonzero(left) < listed:
+                    listed = np.count_nonzero(left)
+                    keys, windows = keys[left[windows]], windows[left[windows]]
+        if len(spans) > 1 and any(several[i] or ids[i] != ids[first] for i in spans):
+            rows += [(i, first, int(start), int(stop)) for i, (start, stop) in spans.items()]
     return rows
 
 
@@ -198,18 +211,18 @@ def _with_partners(signature: np.ndarray, runs: list[np.ndarray]) -> np.ndarray:
 
 
 def _compare(bodies: DataFrame, kind: str) -> DataFrame:
-    """Compare unlike windows of one signature with the first unlike ones before them."""
+    """Group unlike windows of one signature and name each group by its first document."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["signature"], 5_000):
             signature = table.column("signature").to_numpy()
-            ids = table.column("doc_id").to_pylist()
+            ids, several = table.column("doc_id").to_pylist(), table.column("several").to_pylist()
             runs = _runs_of(table.column("words").to_pylist())
             kept = _with_partners(signature, runs)
             rows: list[tuple[int, int, int, int]] = []
             for group in np.split(kept, np.flatnonzero(np.diff(signature[kept])) + 1):
                 if len(group) > 1:
-                    found = _match_group([runs[i] for i in group], [ids[i] for i in group])
+                    found = _match_group([runs[i] for i in group], [ids[i] for i in group], [several[i] for i in group])
                     rows += [(group[i], group[first], *span) for i, first, *span in found]
             at, first, start, stop = np.array(rows, dtype=np.int64).reshape(-1, 4).T
             take = lambda name, by: table.column(name).combine_chunks().take(pa.array(by))
@@ -221,7 +234,7 @@ def _compare(bodies: DataFrame, kind: str) -> DataFrame:
 
 
 def _words_of(docs: DataFrame, kinds: DataFrame, kind: str) -> DataFrame:
-    lists = kinds.groupBy("doc_id").agg(F.collect_list(F.struct("signature", "body", "start", "stop")).alias("windows"))
+    lists = kinds.groupBy("doc_id").agg(F.collect_list(F.struct("signature", "body", "start", "stop", (F.col("doc_id") < F.col("last_id")).alias("several"))).alias("windows"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches, "text"):
@@ -230,15 +243,16 @@ def _words_of(docs: DataFrame, kinds: DataFrame, kind: str) -> DataFrame:
             words = [t.lower().split() for t in texts]
             spans = zip(own.to_pylist(), flat.field(2).to_pylist(), flat.field(3).to_pylist(), strict=True)
             cut = pa.array([b" ".join(words[i][a : b + SHINGLE_WORDS - 1]) for i, a, b in spans], pa.binary())
-            yield pa.RecordBatch.from_arrays([flat.field(0), flat.field(1), batch.column("doc_id").take(own), cut], ["signature", "body", "doc_id", "words"])
+            yield pa.RecordBatch.from_arrays([flat.field(0), flat.field(1), batch.column("doc_id").take(own), flat.field(4), cut], ["signature", "body", "doc_id", "several", "words"])
 
-    return docs.join(lists, "doc_id").select("doc_id", "text", "windows").mapInArrow(fetch, f"signature long, body long, doc_id {kind}, words binary")
+    return docs.join(lists, "doc_id").select("doc_id", "text", "windows").mapInArrow(fetch, f"signature long, body long, doc_id {kind}, several boolean, words binary")
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find near-duplicate passages across documents.
 
-    Returns a row for each document and the first document (by id) that it shares passages with:
+    Returns a row for each document and the first document (by id) that it shares passages with,
+    directly or through documents with edited versions between the two:
     ``doc_id``, ``first_id`` and ``passages``, spans of words (``start``, ``stop``) in order. The first
     document has a row that names itself. Words are split at ASCII white space and A-Z is lower-cased.
     A document without such a passage, with a null text or with fewer than 50 words has no row; neither

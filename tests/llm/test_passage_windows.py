@@ -20,21 +20,16 @@ def made_up_windows(seed: int) -> tuple[list[bytes], list[int]]:
     return texts, rng.integers(0, 50, len(texts)).tolist()
 
 
-def plainly_matched(runs: list[np.ndarray], ids: list[int]) -> list[tuple[int, int, int, int]]:
-    """Match each window that is left with all after it."""
-    rows, left = [], list(range(len(runs)))
-    while left:
-        first = left.pop(0)
-        like = {}
-        for i in left:
-            span = P.alike(runs[first], runs[i])
-            if span and ids[i] != ids[first] and len(np.intersect1d(runs[first], runs[i])) >= int(P.SIMILARITY * P.LEAST_SHINGLES):
-                like[i] = span
-        if like:
-            rows.append((first, first, min(s[0] for s in like.values()), max(s[1] for s in like.values())))
-            rows += [(i, first, *span[2:]) for i, span in like.items()]
-            left = [i for i in left if i not in like]
-    return rows
+def plainly_grouped(runs: list[np.ndarray], ids: list[int]) -> dict[int, int]:
+    """The first window of each window's group, by comparing all pairs."""
+    first = list(range(len(runs)))
+    for i in range(len(runs)):
+        for j in range(i):
+            if first[i] != first[j] and len(np.intersect1d(runs[i], runs[j])) >= int(P.SIMILARITY * P.LEAST_SHINGLES) and P.alike(runs[j], runs[i]):
+                low, high = sorted((first[i], first[j]))
+                first = [low if f == high else f for f in first]
+    documents = {f: {ids[i] for i, g in enumerate(first) if g == f} for f in first}
+    return {i: f for i, f in enumerate(first) if len(documents[f]) > 1}
 
 
 def most_similar(a: np.ndarray, b: np.ndarray) -> float:
@@ -51,7 +46,7 @@ def test_a_passage_with_one_changed_word_is_found_wherever_it_stands(n):
         edited = P.shingle_hashes([*words[:at], b"edited", *words[at + 1 :]])
         assert len(np.intersect1d(whole, edited)) / len(np.union1d(whole, edited)) > 0.8
         assert P.alike(whole, edited)
-        assert [i for i, *_ in P._match_group([whole, edited], [1, 2])] == [0, 1]
+        assert [i for i, *_ in P._match_group([whole, edited], [1, 2], [False, False])] == [0, 1]
 
 
 def test_alike_equals_a_comparison_of_all_stretches():
@@ -75,11 +70,27 @@ def test_alike_equals_a_comparison_of_all_stretches():
 def test_crowded_windows_match_as_in_a_comparison_of_all(seed):
     texts, ids = made_up_windows(seed)
     runs = P._runs_of(texts)
-    expected = plainly_matched(runs, ids)
+    expected = plainly_grouped(runs, ids)
     assert expected
-    assert sorted(P._match_group(runs, ids)) == sorted(expected)
+    found = P._match_group(runs, ids, [False] * len(ids))
+    assert {i: first for i, first, *_ in found} == expected and len(found) == len(expected)
+    assert all(stop - start >= P.LEAST_SHINGLES for *_, start, stop in found)
     kept = P._with_partners(np.zeros(len(texts), dtype=np.int64), runs)
-    assert {i for i, *_ in expected} <= set(kept.tolist())
+    assert set(expected) <= set(kept.tolist())
+
+
+def test_a_chain_of_edits_is_one_group():
+    words = [b"w%d" % i for i in range(60)]
+    steps = [P.shingle_hashes([b"edited%d" % i if i in changed else w for i, w in enumerate(words)]) for changed in ((), (20,), (20, 40))]
+    assert P.alike(steps[0], steps[1]) and P.alike(steps[1], steps[2]) and not P.alike(steps[0], steps[2])
+    assert {(i, first) for i, first, *_ in P._match_group(steps, [1, 2, 3], [False] * 3)} == {(0, 0), (1, 0), (2, 0)}
+
+
+def test_a_group_needs_two_documents():
+    words = [b"w%d" % i for i in range(60)]
+    runs = [P.shingle_hashes(words), P.shingle_hashes([*words[:-1], b"edited"])]
+    assert not P._match_group(runs, [1, 1], [False, False])
+    assert len(P._match_group(runs, [1, 1], [True, False])) == 2
 
 
 def test_runs_of_many_texts_equal_those_of_each():
