@@ -9,6 +9,7 @@ HASHES functions. Equal windows are settled by counting; unlike ones are compare
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -129,6 +130,14 @@ def alike(a: np.ndarray, b: np.ndarray, least: int = LEAST_SHINGLES, similarity:
     return (int(i[x]), int(j[x]), int(k[y]), int(m[y])) if worth[x, y] >= 0 else None
 
 
+def _least_shared(runs: np.ndarray) -> int:
+    """How many different runs a window shares at least with any that :func:`alike` accepts; few if it repeats itself."""
+    kinds = LEAST_SHINGLES
+    if len(np.unique(runs)) < len(runs):
+        kinds = int(np.diagonal(_kinds_in_stretches(runs, np.False_)[0], LEAST_SHINGLES - 1).min())
+    return math.ceil(SIMILARITY * kinds)
+
+
 def _long_enough(hits: np.ndarray) -> np.ndarray:
     """Tell for each row of hits whether any stretch is long and full enough for :func:`alike`, if no run repeats."""
     gain = np.zeros((len(hits), hits.shape[1] + 1), dtype=np.int32)
@@ -142,12 +151,12 @@ def _match_group(runs: list[np.ndarray], ids: list, several: list[bool]) -> list
     Windows are in a group if they are alike, directly or through others. ``several`` tells which windows
     stand in more documents than the one in ``ids``; a group within a single document is left out.
 
-    Most windows share a few frequent phrases and nothing else. Two windows with ``least`` common runs
-    also share one of their rarest, once each leaves out its ``least - 1`` most frequent. So a window is
+    Most windows share a few frequent phrases and nothing else. Two windows with the ``least`` common runs
+    that each needs also share one of their rarest, once each leaves out its ``least - 1`` most frequent. So a window is
     only compared with those that it meets under a rare run, and in full only if the other one has a
     stretch that is long and full enough.
     """
-    least = int(SIMILARITY * LEAST_SHINGLES)
+    least = [_least_shared(r) for r in runs]
     kinds = [np.unique(r) for r in runs]
     values, which, holders = np.unique(np.concatenate(kinds), return_inverse=True, return_counts=True)
     by_rarity = np.empty(len(holders), dtype=np.int64)
@@ -155,7 +164,7 @@ def _match_group(runs: list[np.ndarray], ids: list, several: list[bool]) -> list
     edges = np.cumsum([len(k) for k in kinds])
     codes = [np.sort(c) for c in np.split(by_rarity[which], edges[:-1])]
     lonely = np.count_nonzero(holders == 1)
-    rare = [c[np.searchsorted(c, lonely) : max(0, len(c) - least + 1)] for c in codes]
+    rare = [c[np.searchsorted(c, lonely) : len(c) - n + 1] for c, n in zip(codes, least, strict=True)]
     keys, windows = np.concatenate(rare), np.repeat(np.arange(len(runs)), [len(r) for r in rare])
     order = np.argsort(keys, kind="stable")
     keys, windows = keys[order], windows[order]
@@ -178,7 +187,7 @@ def _match_group(runs: list[np.ndarray], ids: list, several: list[bool]) -> list
             met = met[left[met]]
             own[codes[at]] = True
             like = {i: span for i in met[repeats[met] | _long_enough(own[placed[met]])].tolist()
-                    if np.count_nonzero(own[codes[i]]) >= least and (span := alike(runs[at], runs[i]))}
+                    if np.count_nonzero(own[codes[i]]) >= max(least[at], least[i]) and (span := alike(runs[at], runs[i]))}
             own[codes[at]] = False
             if like:
                 spans[at] = min(spans[at][0], *(s[0] for s in like.values())), max(spans[at][1], *(s[1] for s in like.values()))
@@ -207,7 +216,7 @@ def _with_partners(signature: np.ndarray, runs: list[np.ndarray]) -> np.ndarray:
     keys = np.concatenate(runs) ^ np.repeat(signature.view(np.uint64) * _PRIME, lengths)
     _, which, times = np.unique(keys, return_inverse=True, return_counts=True)
     again = np.add.reduceat(times[which] > 1, np.cumsum(lengths) - lengths, dtype=np.int64)
-    return np.flatnonzero(again >= int(SIMILARITY * LEAST_SHINGLES))
+    return np.flatnonzero(again >= [_least_shared(r) for r in runs])
 
 
 def _compare(bodies: DataFrame, kind: str) -> DataFrame:
@@ -256,8 +265,8 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``doc_id``, ``first_id`` and ``passages``, spans of words (``start``, ``stop``) in order. The first
     document has a row that names itself. Words are split at ASCII white space and A-Z is lower-cased.
     A document without such a passage, with a null text or with fewer than 50 words has no row; neither
-    has one whose passages repeat only within itself. Unlike windows are near-duplicates when they share
-    at least SIMILARITY * LEAST_SHINGLES different runs, so a phrase said over and over is no passage. Ids should be unique and not null.
+    has one whose passages repeat only within itself. A phrase said over and over is a passage like any
+    other. Ids should be unique and not null.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null and text is not null")

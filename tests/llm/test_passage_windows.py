@@ -25,7 +25,7 @@ def plainly_grouped(runs: list[np.ndarray], ids: list[int]) -> dict[int, int]:
     first = list(range(len(runs)))
     for i in range(len(runs)):
         for j in range(i):
-            if first[i] != first[j] and len(np.intersect1d(runs[i], runs[j])) >= int(P.SIMILARITY * P.LEAST_SHINGLES) and P.alike(runs[j], runs[i]):
+            if first[i] != first[j] and P.alike(runs[j], runs[i]):
                 low, high = sorted((first[i], first[j]))
                 first = [low if f == high else f for f in first]
     documents = {f: {ids[i] for i, g in enumerate(first) if g == f} for f in first}
@@ -86,6 +86,14 @@ def test_a_chain_of_edits_is_one_group():
     assert {(i, first) for i, first, *_ in P._match_group(steps, [1, 2, 3], [False] * 3)} == {(0, 0), (1, 0), (2, 0)}
 
 
+def test_a_notice_said_twice_is_found_among_other_text():
+    """A made-up notice of 30 words, said twice in a row between unlike words."""
+    notice = [b"w%d" % i for i in range(30)] * 2
+    runs = [P.shingle_hashes([b"%d-%d" % (i, k) for k in range(10)] + notice + [b"%d+%d" % (i, k) for k in range(10)]) for i in range(2)]
+    assert set(P._with_partners(np.zeros(2, dtype=np.int64), runs)) == {0, 1}
+    assert P._match_group(runs, [1, 2], [False, False]) == [(0, 0, 10, 66), (1, 0, 10, 66)]
+
+
 def test_a_group_needs_two_documents():
     words = [b"w%d" % i for i in range(60)]
     runs = [P.shingle_hashes(words), P.shingle_hashes([*words[:-1], b"edited"])]
