@@ -104,19 +104,29 @@ def alike(a: np.ndarray, b: np.ndarray, least: int = LEAST_SHINGLES, similarity:
     """The stretches of ``a`` and ``b`` that share most, of all that are long and similar enough: two starts and stops.
 
     Similarity is the Jaccard index of the different runs. None when no two stretches reach it.
+
+    Not all stretches need a look. An end that hits nothing is better cut off, and one inside a row of equal
+    runs is better moved to the end of that row, so only those ends and the shortest stretches are left.
     """
-    both = np.intersect1d(a, b)
+    equal = a[:, None] == b
+    hits = [equal.any(axis=1), equal.any(axis=0)]
+    both = np.unique(a[hits[0]])
     if not len(both):
         return None
-    hits = [np.isin(a, both), np.isin(b, both)]
     ends = [(int(h.argmax()), len(h) - int(h[::-1].argmax())) for h in hits]
     (i, j), (k, m) = ends
     if min(j - i, m - k) >= least and len(both) >= similarity * len(np.union1d(a[i:j], b[k:m])):
         return i, j, k, m
+    opens, closes = equal.copy(), equal.copy()
+    opens[1:, 1:] &= ~equal[:-1, :-1]
+    closes[:-1, :-1] &= ~equal[1:, 1:]
     sides = []
-    for runs, shared in zip((a, b), hits, strict=True):
+    for axis, (runs, shared) in enumerate(zip((a, b), hits, strict=True)):
         kinds, common = _kinds_in_stretches(runs, shared)
-        start, last = np.nonzero(np.triu(common >= similarity * kinds, least - 1))
+        ends = opens.any(axis=1 - axis)[:, None] & closes.any(axis=1 - axis)
+        shortest = np.arange(max(0, len(runs) - least + 1))
+        ends[shortest, shortest + least - 1] = True
+        start, last = np.nonzero(np.triu(ends & (common >= similarity * kinds), least - 1))
         if not len(start):
             return None
         times = np.zeros((len(runs) + 1, len(both)), dtype=np.int32)
@@ -156,6 +166,9 @@ def _match_group(runs: list[np.ndarray], ids: list, several: list[bool]) -> list
     only compared with those that it meets under a rare run, and in full only if the other one has a
     stretch that is long and full enough.
     """
+    if len(runs) == 2:
+        span = alike(*runs) if any(several) or ids[0] != ids[1] else None
+        return [(0, 0, *span[:2]), (1, 0, *span[2:])] if span else []
     least = [_least_shared(r) for r in runs]
     kinds = [np.unique(r) for r in runs]
     values, which, holders = np.unique(np.concatenate(kinds), return_inverse=True, return_counts=True)
@@ -216,7 +229,10 @@ def _with_partners(signature: np.ndarray, runs: list[np.ndarray]) -> np.ndarray:
     keys = np.concatenate(runs) ^ np.repeat(signature.view(np.uint64) * _PRIME, lengths)
     _, which, times = np.unique(keys, return_inverse=True, return_counts=True)
     again = np.add.reduceat(times[which] > 1, np.cumsum(lengths) - lengths, dtype=np.int64)
-    return np.flatnonzero(again >= [_least_shared(r) for r in runs])
+    kept = again >= math.ceil(SIMILARITY * LEAST_SHINGLES)
+    for i in np.flatnonzero(~kept & (again > 0)).tolist():
+        kept[i] = again[i] >= _least_shared(runs[i])
+    return np.flatnonzero(kept)
 
 
 def _compare(bodies: DataFrame, kind: str) -> DataFrame:
