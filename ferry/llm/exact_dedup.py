@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from ferry.llm.common import read_documents, written
 
+#: Words of 64 bits in the bitmap of shared digests.
+BITMAP_WORDS = 2**18
+
 
 def without_space(text: Column) -> Column:
     """The text without its ASCII white space; a null text is empty."""
@@ -29,20 +32,25 @@ def find_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Documents are grouped by a 128-bit digest. Then the texts of each group are compared byte by
     byte through their smallest and largest, which partial aggregation finds without gathering a
-    group; a digest that stands for different texts is split by the texts themselves.
+    group; a digest that stands for different texts is split by the texts themselves. Only texts whose
+    digest may be shared are sent for this: a bitmap of fixed size tells them where they are read.
     """
     text = without_space(F.col(text_col))
     source = docs.select(F.col(id_col).alias("doc_id"), text.alias("t"), F.length(F.coalesce(text_col, F.lit(""))).alias("n"))
     keyed = written(source.select("doc_id", "n", digest(F.col("t")).alias("digest"), F.unhex(F.sha2("t", 256)).alias("sha")), "text-digests")
-    shared = keyed.groupBy("digest").agg(F.count("*").alias("size")).where("size > 1").select("digest")
-    members = keyed.join(shared, "digest", "left_semi").select("doc_id", "digest").distinct()
-    texts = source.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select(digest(F.col("t")).alias("digest"), "t")
+    shared = keyed.groupBy("digest").agg(F.count("*").alias("size")).where("size > 1")
+    place = F.pmod(F.xxhash64("digest"), F.lit(64 * BITMAP_WORDS))
+    word, bit = (place / 64).cast("long").alias("word"), F.expr("shiftleft(1L, cast(place % 64 as int))")
+    bitmap = shared.select(place.alias("place"), word).groupBy("word").agg(F.bit_or(bit).alias("bits"))
+    texts = source.select(digest(F.col("t")).alias("digest"), "t").select("digest", "t", place.alias("place"), word)
+    # BITMAP_WORDS rows at most, however many documents there are.
+    texts = texts.join(F.broadcast(bitmap), "word").where(F.col("bits").bitwiseAND(bit) != 0)
     unequal = texts.groupBy("digest").agg(F.min("t").alias("lo"), F.max("t").alias("hi")).where("lo <> hi").select("digest")
     unequal = written(unequal, "digest-clashes")
     key = ["digest"]
     if not unequal.isEmpty():
         key = ["digest", "t"]
-        apart = source.join(F.broadcast(unequal), digest(F.col("t")) == F.col("digest"), "left")
+        apart = source.join(unequal, digest(F.col("t")) == F.col("digest"), "left")
         keyed = apart.select("doc_id", "n", digest(F.col("t")).alias("digest"), F.unhex(F.sha2("t", 256)).alias("sha"), F.when(F.col("digest").isNotNull(), F.col("t")).otherwise("").alias("t"))
     best = keyed.groupBy(*key).agg(F.count("*").alias("group_size"), F.min(F.struct((-F.col("n")).alias("n"), "doc_id")).alias("best"))
     # A table of its own: only between two plain exchanges can Spark split a text that is everywhere.
