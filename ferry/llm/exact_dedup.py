@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ferry.llm.common import read_documents, written
 
-#: Words of 64 bits in the bitmap of shared digests.
-BITMAP_WORDS = 2**18
+#: The bitmap of shared digests has 2 ** BITMAP_BITS words of 64 bits.
+BITMAP_BITS = 18
 
 
 def without_space(text: Column) -> Column:
@@ -39,11 +39,11 @@ def find_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     source = docs.select(F.col(id_col).alias("doc_id"), text.alias("t"), F.length(F.coalesce(text_col, F.lit(""))).alias("n"))
     keyed = written(source.select("doc_id", "n", digest(F.col("t")).alias("digest"), F.unhex(F.sha2("t", 256)).alias("sha")), "text-digests")
     shared = keyed.groupBy("digest").agg(F.count("*").alias("size")).where("size > 1")
-    place = F.pmod(F.xxhash64("digest"), F.lit(64 * BITMAP_WORDS))
-    word, bit = (place / 64).cast("long").alias("word"), F.expr("shiftleft(1L, cast(place % 64 as int))")
-    bitmap = shared.select(place.alias("place"), word).groupBy("word").agg(F.bit_or(bit).alias("bits"))
-    texts = source.select(digest(F.col("t")).alias("digest"), "t").select("digest", "t", place.alias("place"), word)
-    # BITMAP_WORDS rows at most, however many documents there are.
+    place = F.xxhash64("digest").alias("place")
+    word, bit = F.shiftrightunsigned("place", 64 - BITMAP_BITS).alias("word"), F.expr("shiftleft(1L, cast(place & 63 as int))")
+    bitmap = shared.select(place).groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    texts = source.select(digest(F.col("t")).alias("digest"), "t").select("digest", "t", place).select("*", word)
+    # 2 ** BITMAP_BITS rows at most, however many documents there are.
     texts = texts.join(F.broadcast(bitmap), "word").where(F.col("bits").bitwiseAND(bit) != 0)
     unequal = texts.groupBy("digest").agg(F.min("t").alias("lo"), F.max("t").alias("hi")).where("lo <> hi").select("digest")
     unequal = written(unequal, "digest-clashes")
