@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ferry.functions.names import TABLE_NAME_BAD, folder_path_col
 from ferry.functions.predicates import name_filter
+from ferry.functions.types import DECIMAL_TYPES
 
 BASE_TABLE = "USER_TABLE"
 # Partition statistics of the heap (0) and the clustered index (1) count a table's rows.
@@ -209,12 +210,14 @@ def table_name_problems(tables: DataFrame) -> DataFrame:
 def preflight(tables: DataFrame, columns: DataFrame) -> DataFrame:
     """Judge each table or view before a migration: ``object_id, schema_name, table_name, ready, reasons``.
 
-    ``columns`` are catalog columns with ``target_name`` and ``target_type``. Reasons, sorted:
+    ``columns`` are catalog columns with ``data_type``, ``target_name`` and ``target_type``. Reasons, sorted:
     ``column_collision`` (two columns get one target name), ``no_columns``, ``shared_target`` (another
     object has the same lower-cased names), ``unmapped_type`` and ``unusable_name``.
     """
+    # A decimal without a precision in the catalog has no target type either, yet its source type has one.
+    unmapped = F.col("target_type").isNull() & ~F.col("data_type").isin(*DECIMAL_TYPES)
     names = columns.groupBy("table_schema", "table_name", F.lower("target_name").alias("_target")).agg(
-        F.count(F.lit(1)).alias("_columns"), F.bool_or(F.col("target_type").isNull()).alias("_unmapped")
+        F.count(F.lit(1)).alias("_columns"), F.bool_or(unmapped).alias("_unmapped")
     )
     found = names.groupBy(F.col("table_schema").alias("schema_name"), "table_name").agg(
         (F.max("_columns") > 1).alias("_collide"), F.bool_or("_unmapped").alias("_unmapped")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -135,7 +135,7 @@ def null_counts(df: DataFrame, required: Sequence[str]) -> DataFrame:
     if not required:
         return df.sparkSession.createDataFrame([], "column_name string, null_rows bigint")
     aggs = [F.count_if(F.col(quoted(c)).isNull()).alias(f"_{i}") for i, c in enumerate(required)]
-    stack = ", ".join(f"{_sql_str(c)}, `_{i}`" for i, c in enumerate(required))
+    stack = ", ".join(f"{sql_text(c)}, `_{i}`" for i, c in enumerate(required))
     return df.agg(*aggs).selectExpr(f"stack({len(required)}, {stack}) as (column_name, null_rows)").select(
         "column_name", F.col("null_rows").cast("bigint")
     )
@@ -150,38 +150,61 @@ def enforce_not_null(df: DataFrame, required: Sequence[str]) -> DataFrame:
     return null_counts(df, required)
 
 
-def table_checks(df: DataFrame, required: Sequence[str], targets: Mapping[str, str]) -> DataFrame:
-    """NOT NULL violations and cast failures of one table, computed in a single scan.
+# A type that holds more of a text than the target does, to see what the target would drop.
+WIDER = {"float": "double", "double": "decimal(38,18)", "date": "timestamp_ntz"}
+
+
+def _altered(value: Column, source: str, target: str) -> Column:
+    """Whether casting a value to ``target`` fails or changes it.
+
+    A text may spell its value in many ways, so it is compared with the result by value, in a wider type.
+    Anything else must come back unchanged.
+    """
+    cast = value.try_cast(target)
+    if source != "string":
+        return cast.isNull() | ~cast.try_cast(source).eqNullSafe(value)
+    wide = WIDER.get(target)
+    if target.startswith("decimal("):
+        precision, scale = (int(n) for n in target[len("decimal("):-1].split(","))
+        wide = f"decimal(38,{38 - precision + scale})"
+    return cast.isNull() | ~value.try_cast(wide).eqNullSafe(cast.cast("string").try_cast(wide)) if wide else cast.isNull()
+
+
+def row_checks(df: DataFrame, required: Sequence[str], targets: Mapping[str, str]) -> list[tuple[str, str, Column]]:
+    """The checks that a table's rows need: column, check (``not_null`` or ``fits_type``) and the count of bad rows.
 
-    Only casts that can fail are checked, so the scan reads the required columns and the
-    columns whose conversion can lose values, nothing else.
-    Returns ``column_name, check ('not_null' or 'fits_type'), bad_rows``.
+    Only casts that can fail are checked, so that a scan for the checks alone reads few columns.
     """
     current = dict(df.dtypes)
     casts = {c: t for c, t in targets.items() if cast_can_fail(current.get(c, ""), t)}
     if df.sparkSession.conf.get("spark.sql.session.timeZone") == "UTC":
         # Without summer time every local time exists, so these casts keep their values.
         casts = {c: t for c, t in casts.items() if (current[c], t) != ("timestamp_ntz", "timestamp")}
-    aggs, entries = [], []
-    for i, c in enumerate(required):
-        aggs.append(F.count_if(F.col(quoted(c)).isNull()).alias(f"_n{i}"))
-        entries.append(f"{_sql_str(c)}, 'not_null', `_n{i}`")
-    for i, (c, t) in enumerate(casts.items()):
-        value, cast = F.col(quoted(c)), F.col(quoted(c)).try_cast(t)
-        # A text has many spellings of one value; anything else must come back unchanged.
-        lost = cast.isNull() if current[c] == "string" else ~cast.try_cast(current[c]).eqNullSafe(value)
-        aggs.append(F.count_if(value.isNotNull() & lost).alias(f"_c{i}"))
-        entries.append(f"{_sql_str(c)}, 'fits_type', `_c{i}`")
-    if not aggs:
+    found = [(c, "not_null", F.count_if(F.col(quoted(c)).isNull())) for c in required]
+    for c, t in casts.items():
+        value = F.col(quoted(c))
+        found.append((c, "fits_type", F.count_if(value.isNotNull() & _altered(value, current[c], t))))
+    return found
+
+
+def table_checks(df: DataFrame, required: Sequence[str], targets: Mapping[str, str]) -> DataFrame:
+    """``column_name, check, bad_rows`` of every check that the table's rows need, computed in a single scan."""
+    found = row_checks(df, required, targets)
+    if not found:
         return df.sparkSession.createDataFrame([], "column_name string, check string, bad_rows bigint")
-    return df.agg(*aggs).selectExpr(
-        f"stack({len(entries)}, {', '.join(entries)}) as (column_name, check, bad_rows)"
+    entries = ", ".join(f"{sql_text(c)}, '{check}', `_{i}`" for i, (c, check, _) in enumerate(found))
+    return df.agg(*[bad.alias(f"_{i}") for i, (_, _, bad) in enumerate(found)]).selectExpr(
+        f"stack({len(found)}, {entries}) as (column_name, check, bad_rows)"
     ).select("column_name", "check", F.col("bad_rows").cast("bigint"))
 
 
-def conform_table(df: DataFrame, mapping: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """Select ``(source column, target name, target type)`` in order, casting each column."""
-    return df.select([F.col(quoted(src)).cast(typ).alias(name) for src, name, typ in mapping])
+def conform_table(df: DataFrame, mapping: Sequence[tuple[str, str, str]], checked: bool = False) -> DataFrame:
+    """Select ``(source column, target name, target type)`` in order, casting each column.
+
+    A value that doesn't fit stops the job; with ``checked``, when the rows are checked as they are written, it
+    becomes NULL instead.
+    """
+    return df.select([(F.col(quoted(src)).try_cast(typ) if checked else F.col(quoted(src)).cast(typ)).alias(name) for src, name, typ in mapping])
 
 
 def partition_column_check(df: DataFrame, candidates: Sequence[str]) -> DataFrame:
@@ -200,7 +223,7 @@ def partition_column_check(df: DataFrame, candidates: Sequence[str]) -> DataFram
             F.count_if(col.isNull()).alias(f"_n{i}"),
             empty.cast("bigint").alias(f"_e{i}"),
         ]
-        entries.append(f"{_sql_str(c)}, `_d{i}`, `_n{i}`, `_e{i}`")
+        entries.append(f"{sql_text(c)}, `_d{i}`, `_n{i}`, `_e{i}`")
     out = df.agg(*aggs).selectExpr(
         f"stack({len(entries)}, {', '.join(entries)}) as (column_name, distinct_values, null_rows, empty_rows)"
     )
@@ -213,5 +236,5 @@ def partition_column_check(df: DataFrame, candidates: Sequence[str]) -> DataFram
     )
 
 
-def _sql_str(value: str) -> str:
+def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,27 +1,31 @@
 """Loading tables into Spark and publishing them as folders.
 
-A table is copied in three steps: plan its columns from the catalog mapping, check its rows in
-one aggregation (NOT NULL violations and values that do not fit their target type), then create
-the target table if absent and replace its rows by name. A table that fails a check is refused
-before anything is written, so the previous target rows survive. Tables are independent, so
-they are copied as concurrent Spark jobs.
+A table is copied in one pass over its source: its columns are planned from the catalog mapping, and
+its rows are checked while they are written to a staging folder (NOT NULL violations and values that do
+not fit their target type). A sound copy then becomes the target table; a table that fails a check is
+refused and its staged rows are deleted, so the previous target rows survive. Tables are independent,
+so they are copied as concurrent Spark jobs.
 """
 
 from __future__ import annotations
 
 import logging
 import re
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ferry.functions.names import TABLE_NAME_BAD, folder_path, quoted
-from ferry.operators.conform import conform_table, table_checks
+from ferry.functions.types import DECIMAL_TYPES
+from ferry.operators.conform import sql_text, conform_table, row_checks, table_checks
+from ferry.sources import storage
+from ferry.sources.published import read_copy
+from ferry.sources.versions import is_versioned, replace_copy
 
 LOG = logging.getLogger("ferry")
 
@@ -43,6 +47,7 @@ class TablePlan:
     table: str
     columns: list[tuple[str, str, str, bool]] = field(default_factory=list)  # source, target, type, nullable
     unmapped: list[tuple[str, str]] = field(default_factory=list)  # source, data_type
+    unsized: list[str] = field(default_factory=list)  # decimals whose precision or scale the catalog lacks
     prefix: str = ""  # of the target schema's name, to keep one run's tables apart from another's
 
     @property
@@ -83,7 +88,9 @@ def plan_tables(mapping: DataFrame, pairs: Iterable[tuple[str, str]], prefix: st
     )
     for r in sorted(rows, key=lambda r: (r.table_schema, r.table_name, r.ordinal_position)):
         plan = plans[(r.table_schema, r.table_name)]
-        if r.target_type is None:
+        if r.target_type is None and r.data_type in DECIMAL_TYPES:
+            plan.unsized.append(r.column_name)
+        elif r.target_type is None:
             plan.unmapped.append((r.column_name, r.data_type))
         else:
             plan.columns.append((r.column_name, r.target_name, r.target_type, bool(r.nullable)))
@@ -107,16 +114,47 @@ def create_table(spark: SparkSession, name: str, ddl: str, fmt: str = DEFAULT_FO
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {fmt}{parts}{where}")
 
 
+def own_folder(spark: SparkSession, name: str) -> str | None:
+    """Where to put new files of a table that may move: an unpartitioned one inside its schema's folder.
+
+    A table that was given another location, such as its published folder, must stay there.
+    """
+    about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name in ('Location', 'Database')").collect()}
+    schema = spark.catalog.getDatabase(quoted(about["Database"])).locationUri.rstrip("/")
+    if partition_columns(spark, name) or not about["Location"].startswith(f"{schema}/"):
+        return None
+    return f"{re.sub('[.]rows-[0-9a-f]{12}$', '', about['Location'].rstrip('/'))}.rows-{uuid.uuid4().hex[:12]}"
+
+
+def point_table(spark: SparkSession, name: str, folder: str) -> None:
+    """Let a table read its rows from ``folder`` from now on: one step in the catalog."""
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(folder)}")
+
+
 def overwrite_table(df: DataFrame, name: str) -> None:
     """Replace all rows of an existing table, matching columns by name, not position.
 
-    Refused, with the old rows untouched, when the table and ``df`` don't have the same columns.
+    Refused, with the old rows untouched, when the table and ``df`` don't have the same columns. Where
+    ``own_folder`` allows it, the rows go to a new folder and the table is pointed at it, so readers find the old
+    rows or the new, also after a failed write; the old files are kept for queries that still read them.
+    Other tables are overwritten in place.
     """
-    order = df.sparkSession.table(name).columns
-    apart = sorted({c.lower() for c in order} ^ {c.lower() for c in df.columns})
+    spark = df.sparkSession
+    table = spark.table(name).schema
+    apart = sorted({c.lower() for c in table.names} ^ {c.lower() for c in df.columns})
     if apart:
         raise LoadRefused(f"columns that only the rows or only {name} has: {', '.join(apart)}")
-    df.select([F.col(quoted(c)) for c in order]).write.insertInto(name, overwrite=True)
+    folder = own_folder(spark, name)
+    if not folder:
+        df.select([F.col(quoted(c)) for c in table.names]).write.insertInto(name, overwrite=True)
+        return
+    fmt = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Provider'").first().data_type
+    try:
+        df.select([F.col(quoted(f.name)).cast(f.dataType).alias(f.name) for f in table]).write.format(fmt).save(folder)
+        point_table(spark, name, folder)
+    except BaseException:
+        storage.remove_own(spark, folder)
+        raise
 
 
 def spread_by(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -172,24 +210,72 @@ class TableResult:
     checks: list[tuple[str, str, int]] = field(default_factory=list)  # every check run, passing ones too
 
 
-def check_table(
-    read: Callable[[str, str], DataFrame], plan: TablePlan, relax_not_null: Iterable[str] = ()
-) -> TableResult:
-    """Check one table's names and rows, writing nothing; its status is ``refused`` or ``sound``."""
+def plan_problems(plan: TablePlan) -> list[tuple[str, str, int]]:
+    """What stands against a table's copy before any row is read."""
     problems = [(name, "name_collision", 0) for name in plan.collisions()]
+    problems += [(name, "no_precision", 0) for name in plan.unsized]
     if not plan.table or re.search(TABLE_NAME_BAD, plan.table):
         problems.append((plan.table, "table_name", 0))
-    if not plan.columns:
+    if not plan.columns and not problems:
         problems.append(("", "no_columns", 0))
-    if problems:
-        return TableResult(plan.schema, plan.table, None, "refused", problems)
+    return problems
+
+
+def _required(plan: TablePlan, relax_not_null: Iterable[str]) -> list[str]:
     relaxed = set(relax_not_null)
-    required = [src for src, _, _, nullable in plan.columns if not nullable and src not in relaxed]
-    targets = {src: typ for src, _, typ, _ in plan.columns}
-    found = table_checks(read(plan.schema, plan.table), required, targets).collect()
-    checks = [(r.column_name, r.check, int(r.bad_rows)) for r in found]
+    return [src for src, _, _, nullable in plan.columns if not nullable and src not in relaxed]
+
+
+def _judged(plan: TablePlan, checks: list[tuple[str, str, int]], good: str, written: int | None = None) -> TableResult:
     problems = [c for c in checks if c[2]]
-    return TableResult(plan.schema, plan.table, None, "refused" if problems else "sound", problems, checks)
+    return TableResult(plan.schema, plan.table, None if problems else written, "refused" if problems else good, problems, checks)
+
+
+def check_table(
+    read: Callable[[str, str], DataFrame], plan: TablePlan, relax_not_null: Iterable[str] = ()
+) -> TableResult:
+    """Check one table's names and rows, writing nothing; its status is ``refused`` or ``sound``."""
+    if problems := plan_problems(plan):
+        return TableResult(plan.schema, plan.table, None, "refused", problems)
+    found = table_checks(read(plan.schema, plan.table), _required(plan, relax_not_null), {src: typ for src, _, typ, _ in plan.columns})
+    return _judged(plan, [(r.column_name, r.check, int(r.bad_rows)) for r in found.collect()], "sound")
+
+
+def stage_table(
+    df: DataFrame, plan: TablePlan, folder: str, fmt: str = DEFAULT_FORMAT, partition_by: Sequence[str] = (),
+    relax_not_null: Iterable[str] = (),
+) -> tuple[StructType, list[tuple[str, str, int]]]:
+    """Write a table's rows under their target names and types to ``folder``, checking them on the way.
+
+    Returns the written schema and every check with its bad rows. The source is read once, and the rows checked
+    are the rows written. A check counts a row again when Spark repeats its task, so counts above 0 may be too
+    high after a lost executor, but 0 stays 0.
+    """
+    source = df.select([F.col(quoted(src)) for src, _, _, _ in plan.columns])
+    checks = row_checks(df, _required(plan, relax_not_null), {src: typ for src, _, typ, _ in plan.columns})
+    names = {name: src for src, name, _, _ in plan.columns}
+    # An empty string in a partition column would read back as NULL.
+    texts = [names[c] for c in partition_by if source.schema[names[c]].dataType.simpleString() == "string"]
+    checks += [(f"partition column with empty strings: {c}", "partition_value", F.count_if(F.col(quoted(c)) == "")) for c in texts]
+    watch = Observation()
+    if checks:
+        source = source.observe(watch, *[bad.alias(f"_{i}") for i, (_, _, bad) in enumerate(checks)])
+    rows = conform_table(source, [(src, name, typ) for src, name, typ, _ in plan.columns], checked=True)
+    (spread_by(rows, partition_by) if partition_by else rows).write.format(fmt).partitionBy(*partition_by).save(folder)
+    counts = watch.get if checks else {}
+    return rows.schema, [(name, check, int(counts[f"_{i}"])) for i, (name, check, _) in enumerate(checks)]
+
+
+def _take_over(spark: SparkSession, name: str, staged: str, struct: StructType, fmt: str) -> None:
+    """Replace an existing table's rows by staged ones, without writing them again where that is possible."""
+    kinds = lambda schema: [(f.name, f.dataType) for f in schema]
+    folder = own_folder(spark, name)
+    if folder and kinds(spark.table(name).schema) == kinds(struct):
+        storage.move(spark, staged, folder)
+        point_table(spark, name, folder)
+    else:
+        rows, parts = spark.read.format(fmt).schema(struct).load(staged), partition_columns(spark, name)
+        overwrite_table(spread_by(rows, parts) if parts else rows, name)
 
 
 def replicate_table(
@@ -202,23 +288,37 @@ def replicate_table(
     warehouse: str | None = None,
     mount: str | None = None,
 ) -> TableResult:
-    """Check and load one table; refuse it, writing nothing, when a check fails.
+    """Copy one table in a single pass; refuse it, keeping nothing, when a check fails.
 
-    A new target schema is placed under ``warehouse`` when given. With ``mount`` a new table's files
-    go straight to its published folder, so every row is written once.
+    Rows are staged beside the table's folder. A new table takes the staged folder over by a rename; an existing
+    one keeps its definition and gets its rows replaced from there. A new target schema is placed under
+    ``warehouse`` when given. With ``mount`` a new table's folder is its published folder.
     """
-    read = cache(read)
-    checked = check_table(read, plan, relax_not_null)
-    if checked.status == "refused":
-        return checked
+    if problems := plan_problems(plan):
+        return TableResult(plan.schema, plan.table, None, "refused", problems)
     df = read(plan.schema, plan.table)
     target_schema = plan.target_schema
     ensure_schema(spark, target_schema, f"{warehouse.rstrip('/')}/{target_schema}.db" if warehouse else None)
-    conformed = conform_table(df, [(src, name, typ) for src, name, typ, _ in plan.columns])
     targets_by_name = {src: name for src, name, _, _ in plan.columns}
     parts = [targets_by_name.get(c, c) for c in partition_by]
-    written = load_table(spark, conformed, plan.target, plan.ddl(), fmt, parts, folder_path(mount, plan.schema, plan.table) if mount else None)
-    return TableResult(plan.schema, plan.table, written, "loaded", [], checked.checks)
+    home = folder_path(mount, plan.schema, plan.table) if mount else f"{spark.catalog.getDatabase(target_schema).locationUri.rstrip('/')}/{plan.table.lower()}"
+    beside, _, name = home.rpartition("/")
+    staged = f"{beside}/.staged-{name}-{uuid.uuid4().hex[:12]}"
+    try:
+        struct, checks = stage_table(df, plan, staged, fmt, parts, relax_not_null)
+        if any(bad for _, _, bad in checks):
+            return _judged(plan, checks, "loaded")
+        if not spark.catalog.tableExists(plan.target) and not storage.exists(spark, home):
+            storage.move(spark, staged, home)
+            create_table(spark, plan.target, plan.ddl(), fmt, parts, home)
+            if parts:
+                spark.catalog.recoverPartitions(plan.target)
+        else:
+            create_table(spark, plan.target, plan.ddl(), fmt, parts, home if mount else None)
+            _take_over(spark, plan.target, staged, struct, fmt)
+    finally:
+        storage.remove_own(spark, staged)
+    return _judged(plan, checks, "loaded", spark.table(plan.target).count())
 
 
 def replicate_database(
@@ -288,31 +388,33 @@ def partition_columns(spark: SparkSession, name: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 
 
-def publish_table(spark: SparkSession, name: str, path: str, fmt: str = DEFAULT_FORMAT) -> int:
-    """Write a catalog table to ``path``, replacing what is there and keeping its partitioning."""
-    parts = partition_columns(spark, name)
-    writer = spark.table(name).write.format(fmt).mode("overwrite")
-    if parts:
-        writer = writer.partitionBy(*parts)
-    writer.save(path)
-    schema = spark.table(name).schema
-    return spark.read.format(fmt).schema(schema).load(path).count()
+def publish_table(spark: SparkSession, name: str, path: str, fmt: str = DEFAULT_FORMAT, versioned: bool = False) -> int:
+    """Write a catalog table to ``path``, replacing what is there and keeping its partitioning.
+
+    With ``versioned``, and always where the copy at ``path`` already is, readers through ``read_copy`` find the
+    old copy until the new one is complete. Otherwise a failed write leaves the folder without a whole copy.
+    """
+    parts, table = partition_columns(spark, name), spark.table(name)
+    if versioned or is_versioned(spark, path):
+        return replace_copy(table, path, fmt, parts).count()
+    table.write.format(fmt).mode("overwrite").partitionBy(*parts).save(path)
+    return read_copy(spark, path, fmt, table.schema).count()
 
 
 def publish_database(
     spark: SparkSession, tables: Iterable[tuple[str, str]], mount: str, fmt: str = DEFAULT_FORMAT,
-    threads: int = COPY_THREADS,
+    threads: int = COPY_THREADS, versioned: bool = False,
 ) -> DataFrame:
     """Publish loaded tables to ``<mount>/<schema>/<table>``; one row per table with rows read back.
 
-    An empty mount is refused before anything is written.
+    An empty mount is refused before anything is written. ``versioned`` as for ``publish_table``.
     """
     pairs = [(s.lower(), t.lower()) for s, t in tables]
     paths = {p: folder_path(mount, *p) for p in pairs}
 
     def one(pair):
         s, t = pair
-        return (s, t, paths[pair], publish_table(spark, f"{quoted(s)}.{quoted(t)}", paths[pair], fmt))
+        return (s, t, paths[pair], publish_table(spark, f"{quoted(s)}.{quoted(t)}", paths[pair], fmt, versioned))
 
     rows = []
     if pairs:

@@ -13,6 +13,7 @@ from ferry.operators.audit import count_frames
 from ferry.operators.compare import diff_partitions
 from ferry.operators.load import COPY_THREADS, DEFAULT_FORMAT, copy_to_folder, spread_by
 from ferry.sources.listing import folder_state
+from ferry.sources.published import read_copy
 
 #: What is done with a table, by the state of its folder.
 ACTIONS = {"stored": "kept", "interrupted": "redone", "absent": "copied"}
@@ -33,7 +34,7 @@ def finish_copies(spark: SparkSession, mount: str, tables: Mapping[tuple[str, st
         path = folder_path(mount, *pair)
         action = ACTIONS[folder_state(spark, path)]
         if action == "kept":
-            return action, spark.read.format(fmt).load(path)
+            return action, read_copy(spark, path, fmt)
         return action, copy_to_folder(tables[pair], path, fmt)
 
     pairs = sorted(tables)
@@ -50,7 +51,8 @@ def finish_copies(spark: SparkSession, mount: str, tables: Mapping[tuple[str, st
 def repair_partitions(source: DataFrame, path: str, by: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Rewrite the partitions of the copy at ``path`` whose rows differ from the source's.
 
-    The copy is partitioned by the column ``by`` and has the source's columns. Partitions that the source
+    ``path`` holds the files themselves (for a versioned copy: ``current_copy``). The copy is partitioned by the
+    column ``by`` and has the source's columns. Partitions that the source
     lacks are emptied; files of sound ones stay. One row per value of ``by``: ``by, source_rows,
     rows_before, rows_after`` and ``rewritten``. One small row per partition reaches the driver.
     """

@@ -22,6 +22,7 @@ from ferry.plans.estate import ESTATE_PUBLISHED, ESTATE_ROWS, ESTATE_SCHEMA, MOV
 from ferry.plans.shared import SALES
 from ferry.session import fresh_dir, unique_name
 from ferry.sources.files import tables_in_folder
+from ferry.sources.listing import mounted_tables
 
 Pair = tuple[str, str]
 
@@ -32,18 +33,24 @@ def migrate(
     by_column: Mapping[tuple[str, str, str], str] | None = None, partitions: Mapping[Pair, Sequence[str]] | None = None,
     relax_not_null: Mapping[Pair, Iterable[str]] | None = None, fmt: str = W.DEFAULT_FORMAT,
     threads: int = W.COPY_THREADS, read: Callable[[str, str], DataFrame] | None = None, prefix: str | None = None,
+    skip_empty: bool = False, skip_stored: bool = False,
 ) -> tuple[dict[Pair, W.TablePlan], list[W.TableResult]]:
     """Discover the selected base tables, create typed tables over their folders under ``mount``, and load them.
 
     Filters ignore case; one that matches nothing selects nothing. ``without_types`` leaves out columns by
     source type; ``by_type`` and ``by_column`` override target types; ``partitions`` names source columns.
-    Target schemas are called ``prefix`` and the source schema's name; without a prefix each run makes its own.
+    ``skip_empty`` leaves out tables whose partition statistics sum to 0 rows (``source.partitions``), ``skip_stored``
+    those that have a folder under ``mount``. Target schemas are called ``prefix`` and the source schema's name; without a prefix each run makes its own.
     Returns the plan of each table and its result; refused tables write nothing.
     """
     mount_root(mount)
     found = C.discover_tables(source.schemas, source.tables, schema_names=schemas, names=tables).where(F.col("type_desc") == C.BASE_TABLE)
     if hasattr(source, "available"):
         found = found.join(source.available(), ["schema_name", "table_name"], "left_semi")
+    if skip_empty:
+        found = C.drop_empty_tables(found, C.find_empty_tables(source.schemas, source.tables, source.partitions))
+    if skip_stored:
+        found = C.new_tables(found, mounted_tables(spark, mount))
     pairs = [(r.schema_name, r.table_name) for r in found.select("schema_name", "table_name").collect()]
     columns = source.columns.where(~F.col("data_type").isin(*without_types)) if without_types else source.columns
     mapping = T.column_mapping(columns, by_type=by_type, by_column=by_column)
@@ -59,6 +66,17 @@ def read_published(spark: SparkSession, mount: str, plan: W.TablePlan, fmt: str
     return spark.read.format(fmt).schema(spark.table(plan.target).schema).load(folder_path(mount, plan.schema, plan.table))
 
 
+def copy_figures(moments: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, different ids and total amount of the movements as read at each ``moment``."""
+    out = None
+    for moment, df in moments.items():
+        figures = df.agg(
+            F.count(F.lit(1)).alias("rows"), F.count_distinct("movimientoid").alias("distinct_ids"), F.sum("importe").cast("decimal(28,2)").alias("importe_total"),
+        ).select(F.lit(moment).alias("moment"), "*")
+        out = figures if out is None else out.unionByName(figures)
+    return out
+
+
 def _loaded(plans: Mapping[Pair, W.TablePlan], results: Iterable[W.TableResult]) -> list[W.TablePlan]:
     """Plans of the loaded tables; LoadRefused names any other."""
     bad = [f"{r.schema}.{r.table} {r.problems}" for r in results if r.status != "loaded"]
@@ -126,7 +144,11 @@ def migrate_with_quarantine(spark: SparkSession, root: str, mount: str | None =
         required.setdefault((r.table_schema, r.table_name), []).append(r.column_name)
 
     def complete(schema: str, table: str) -> DataFrame:
-        return e.read(schema, table).dropna(subset=[quoted(c) for c in required[schema, table]]) if (schema, table) in required else e.read(schema, table)
+        # Not dropna, which would drop NaN as well.
+        rows = e.read(schema, table)
+        for name in required.get((schema, table), []):
+            rows = rows.where(F.col(quoted(name)).isNotNull())
+        return rows
 
     plans, results = migrate(spark, e, mount, ESTATE_SCHEMA, read=complete)
     out = spark.createDataFrame([], "schema_name string, table_name string, source_rows bigint, loaded_rows bigint, quarantined_rows bigint")

@@ -6,8 +6,8 @@ from a real folder with Spark's ``binaryFile`` source without reading file conte
 listing itself is a distributed scan; folders are derived from the files' paths.
 
 Spark's file sources skip entries whose names start with ``_`` or ``.``, so a folder holding
-only such entries (a log folder) or nothing at all does not appear. To find copies left empty by
-a stopped run, feed the operators a listing exported by the storage service instead.
+only such entries (a log folder) or nothing at all does not appear. ``mounted_tables`` asks the storage for
+the table folders themselves, so it also finds copies left empty by a stopped run.
 """
 
 from __future__ import annotations
@@ -15,6 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferry.functions.names import mount_root
+from ferry.sources import storage
+from ferry.sources.versions import is_versioned
+
 
 def list_destination(spark: SparkSession, root: str, depth: int = 3) -> DataFrame:
     """Files under ``root`` and the folders that hold them, up to ``depth`` levels of folders."""
@@ -54,6 +58,17 @@ def list_destination(spark: SparkSession, root: str, depth: int = 3) -> DataFram
     return entries.select("path", name.alias("name"), "size", "modification_time")
 
 
+def mounted_tables(spark: SparkSession, mount: str) -> DataFrame:
+    """Lower-cased ``schema_name, table_name`` of every table folder that the mount holds now, empty ones too.
+
+    The storage lists all folders in one request; only their names reach the driver. Hidden folders, such as
+    staged rows of a running copy, are no tables.
+    """
+    found = [tuple(path.lower().split("/")[-2:]) for path in storage.folders(spark, f"{mount_root(mount)}/*/*")]
+    shown = {(s, t) for s, t in found if s[0] not in "._" and t[0] not in "._"}
+    return spark.createDataFrame(sorted(shown), "schema_name string, table_name string")
+
+
 def folder_state(spark: SparkSession, path: str) -> str:
     """What a table's folder holds: ``absent``, ``interrupted`` (no data file) or ``stored``.
 
@@ -61,11 +76,13 @@ def folder_state(spark: SparkSession, path: str) -> str:
     left in hidden folders such as ``_temporary`` are no data files.
     """
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    storage = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not storage.exists(folder):
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not system.exists(folder):
         return "absent"
-    base = len(storage.getFileStatus(folder).getPath().toUri().getPath())
-    files = storage.listFiles(folder, True)
+    if is_versioned(spark, path):
+        return "stored"
+    base = len(system.getFileStatus(folder).getPath().toUri().getPath())
+    files = system.listFiles(folder, True)
     while files.hasNext():
         *parents, name = files.next().getPath().toUri().getPath()[base:].strip("/").split("/")
         hidden = any(p.startswith(".") or (p.startswith("_") and "=" not in p) for p in parents)

@@ -110,7 +110,7 @@ def test_only_differing_partitions_are_rewritten(spark):
 def test_preflight_names_every_reason(spark):
     tables = spark.createDataFrame([(1, "S", "ok"), (2, "S", "T"), (3, "s", "t"), (4, "S", "a b")], "object_id long, schema_name string, table_name string")
     columns = spark.createDataFrame(
-        [("S", "ok", "a", "int"), ("S", "T", "a", "int"), ("S", "T", "A", None), ("S", "a b", "a", "int")],
-        "table_schema string, table_name string, target_name string, target_type string")
+        [("S", "ok", "a", "int", "int"), ("S", "ok", "b", "decimal", None), ("S", "T", "a", "int", "int"), ("S", "T", "A", "xml", None), ("S", "a b", "a", "int", "int")],
+        "table_schema string, table_name string, target_name string, data_type string, target_type string")
     got = {r.object_id: (r.ready, r.reasons) for r in preflight(tables, columns).collect()}
     assert got == {1: (True, []), 2: (False, ["column_collision", "shared_target", "unmapped_type"]), 3: (False, ["no_columns", "shared_target"]), 4: (False, ["unusable_name"])}
