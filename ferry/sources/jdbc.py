@@ -1,8 +1,8 @@
 """A live source database reached over JDBC.
 
 ``scan_jdbc`` runs a caller's query as an aliased subquery; filters that Spark adds on top are
-pushed into the database. ``extract_table`` reads one table in parallel ranges of a numeric
-column, so a large table is not pulled through a single task. Catalog relations are read with
+pushed into the database. ``extract_table`` reads one table in parallel ranges of a key, given or found
+from a sample of its keys, so a large table is not pulled through a single task. Catalog relations are read with
 one query each, in the dialect of the source: the information schema and ``sys`` views by
 default, the ``SYS`` tables for embedded Derby.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.functions.names import quoted
+from ferry.operators.split import key_predicates
 
 DEFAULT_FETCHSIZE = "10000"
 
@@ -47,7 +48,9 @@ class JdbcSource:
     """A source database: JDBC options plus the dialect of its catalog.
 
     ``splits`` maps an exact (schema, table) pair to ``(column, lower, upper, parts)`` for a
-    parallel range read; the bounds only place the splits, so no row is left out.
+    parallel range read; the bounds only place the splits, so no row is left out. For a table in ``keys`` the
+    ranges are found instead: its key column is sampled by the database with the clause ``sample``, and the table is
+    read in ``parts`` ranges with about as many rows each.
     """
 
     spark: SparkSession
@@ -55,12 +58,22 @@ class JdbcSource:
     dialect: str = "information_schema"
     quote: str = '"'
     splits: Mapping[tuple[str, str], tuple[str, int, int, int]] = field(default_factory=dict)
+    keys: Mapping[tuple[str, str], str] = field(default_factory=dict)
+    parts: int = 64
+    sample: str = "tablesample (1 percent)"
 
     def relation(self, schema: str, table: str) -> str:
         return f"{_sql_name(schema, self.quote)}.{_sql_name(table, self.quote)}"
 
     def read(self, schema: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
-        return extract_table(self, schema, table, columns, self.splits.get((schema, table)))
+        return extract_table(self, schema, table, columns, self.splits.get((schema, table)), self.predicates(schema, table))
+
+    def predicates(self, schema: str, table: str) -> list[str] | None:
+        """Conditions for a parallel read of a table in ``keys``, from a sample of its keys."""
+        if (schema, table) not in self.keys:
+            return None
+        key = _sql_name(self.keys[schema, table], self.quote)
+        return key_predicates(self._query(f"select {key} from {self.relation(schema, table)} {self.sample}"), key, self.parts)
 
     def count(self, schema: str, table: str) -> DataFrame:
         """One row, ``row_count``: the exact count computed by the database itself."""
@@ -127,8 +140,12 @@ def extract_table(
     table: str,
     columns: Sequence[str] | None = None,
     split: tuple[str, int, int, int] | None = None,
+    predicates: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Every row of one table, projected to ``columns``, read in ``split`` ranges when given."""
+    """Every row of one table, projected to ``columns``.
+
+    Read in ``split`` ranges, or by one task for each of ``predicates``, which must share out all rows.
+    """
     projection = ", ".join(_sql_name(c, source.quote) for c in columns) if columns else "*"
     sub = f"(select {projection} from {source.relation(schema, table)}) src"
     reader = _reader(source.spark, source.options).option("dbtable", sub)
@@ -140,7 +157,11 @@ def extract_table(
             upperBound=str(upper),
             numPartitions=str(parts),
         )
-    df = reader.load()
+    if predicates and not split:
+        options = {"fetchsize": DEFAULT_FETCHSIZE, **source.options}
+        df = source.spark.read.jdbc(options.pop("url"), sub, predicates=list(predicates), properties=options)
+    else:
+        df = reader.load()
     if columns:
         df = df.select([quoted(c) for c in columns])
     return df
