@@ -1,8 +1,8 @@
 """Language identification with one character model per language.
 
 Each model is an interpolated Kneser-Ney model of letter sequences. The counts come from all labelled
-documents; what the tasks get is a table of bounded size: per language the MODEL_GRAMS most frequent
-sequences. The probabilities lie in arrays sorted by the sequences' hashes. A text gets the language
+documents, and so do the discounts and the shares of each context. What the tasks get is a table of bounded
+size: the values of about the MODEL_GRAMS most frequent sequences of each language. The probabilities lie in arrays sorted by the sequences' hashes. A text gets the language
 with the lowest cross-entropy per letter, and is rejected when even that is far above what labelled
 documents of the language show.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ferry.llm.common import read_documents, text_batches, written
 
 ORDER = 4
-#: Most sequences of ORDER letters that the model keeps of a language; bounds what is broadcast.
+#: About so many sequences of ORDER letters are kept of a language; bounds what is broadcast, not what is counted.
 MODEL_GRAMS = 100_000
 #: Share of a language's own documents that the rejection limit may turn away.
 REJECTED_SHARE = 0.0001
@@ -168,29 +168,67 @@ def _hash_text(grams: pd.Series, order: int) -> np.ndarray:
     return gram_hashes(codes, order)[order - 1 :: order]
 
 
+def frequent_grams(counts: DataFrame, most: int) -> DataFrame:
+    """About the ``most`` most frequent sequences of each language, as different ``gram`` rows.
+
+    The cutoff comes from a histogram of the counts. Of the sequences at the cutoff a share stays, chosen by hash.
+    """
+    sizes = counts.groupBy("lang", "n").agg(F.count("*").alias("grams"))
+    above = F.coalesce(F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    share = sizes.select("lang", "n", ((most - above) / F.col("grams")).alias("share")).where("share > 0")
+    chosen = F.pmod(F.xxhash64("gram"), F.lit(1_000_003)) < F.col("share") * 1_000_003
+    return counts.join(share, ["lang", "n"]).where(chosen).select("gram").distinct()
+
+
+@dataclass
+class Level:
+    """What the model needs of the sequences of one length: figures of all of them, rows of the kept ones."""
+
+    counts: pd.DataFrame
+    seen: pd.DataFrame
+    kinds: pd.DataFrame
+    discount: pd.Series
+    grams: int
+
+
+def count_levels(docs: DataFrame, label_col: str = "lang", text_col: str = "text", most: int = MODEL_GRAMS) -> list[Level]:
+    """Levels for sequences of 1 to ORDER letters; empty when no text has a label.
+
+    The longest sequences are counted by their occurrences, shorter ones by the different letters before them.
+    Discounts, contexts and counts come from all sequences. Only rows of the kept ones reach the driver.
+    """
+    counts = written(count_grams(docs, label_col, text_col), "letter-counts")
+    kept, levels = written(frequent_grams(counts, most), "kept-letters"), []
+    languages = sorted(r.lang for r in counts.select("lang").distinct().collect())
+    before, after = F.expr("left(gram, length(gram) - 1)").alias("gram"), F.expr("substring(gram, 2)").alias("gram")
+    while languages:
+        wide = lambda rows, value: rows.pivot(index="gram", columns="lang", values=value).reindex(columns=languages).fillna(0.0)
+        own = counts.join(kept, "gram", "left_semi").toPandas()
+        contexts = counts.groupBy("lang", before).agg(F.sum("n").alias("seen"), F.count("*").alias("kinds"))
+        contexts = contexts.join(kept.select(before).distinct(), "gram", "left_semi").toPandas()
+        rare = counts.groupBy("lang").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).toPandas().set_index("lang").reindex(languages)
+        discount = ((rare["once"] + 0.5) / (rare["once"] + 2 * rare["twice"] + 1)).clip(0.1, 0.9)
+        levels.insert(0, Level(wide(own, "n"), wide(contexts, "seen"), wide(contexts, "kinds"), discount, counts.select("gram").distinct().count() if len(levels) == ORDER - 1 else 0))
+        if len(levels) == ORDER:
+            break
+        counts = written(counts.groupBy("lang", after).agg(F.count("*").alias("n")), "letter-counts")
+        kept = kept.select(after).distinct()
+    return levels
+
+
 def fit(docs: DataFrame, label_col: str = "lang", text_col: str = "text", most: int = MODEL_GRAMS) -> Model | None:
     """Fit one model per label over all labelled texts; None when there is none."""
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    top = count_grams(docs, label_col, text_col).withColumn("rank", rank).where(F.col("rank") <= most).drop("rank").toPandas()
-    if top.empty:
+    levels = count_levels(docs, label_col, text_col, most)
+    if not levels:
         return None
-    languages = sorted(top["lang"].unique())
-    table = top.pivot(index="gram", columns="lang", values="n").reindex(columns=languages).fillna(0.0)
-    levels = [table]
-    for _ in range(ORDER - 1):
-        above = levels[0]
-        levels.insert(0, (above > 0).astype(float).groupby(above.index.str[1:]).sum())
-    letters = len(levels[0]) + 1
+    languages, letters = list(levels[0].counts.columns), levels[0].grams + 1
     lower = pd.DataFrame(1.0 / letters, index=[""], columns=languages)
     grams, contexts = [], []
-    for order, counts in enumerate(levels, start=1):
-        once, twice = (counts == 1).sum(), (counts == 2).sum()
-        discount = ((once + 0.5) / (once + 2 * twice + 1)).clip(0.1, 0.9)
+    for order, level in enumerate(levels, start=1):
+        counts, seen = level.counts, level.seen.where(level.seen > 0)
         before = counts.index.str[:-1]
-        seen = counts.groupby(before).sum()
-        kinds = (counts > 0).groupby(before).sum()
-        weight = (discount * kinds / seen.where(seen > 0)).fillna(1.0)
-        own = ((counts - discount).clip(lower=0) / seen.where(seen > 0).reindex(before).to_numpy()).fillna(0.0)
+        weight = (level.discount * level.kinds / seen).fillna(1.0)
+        own = ((counts - level.discount).clip(lower=0) / seen.reindex(before).to_numpy()).fillna(0.0)
         lower = own + weight.reindex(before).to_numpy() * lower.reindex(counts.index.str[1:]).to_numpy()
         grams.append(HashArray.of(_hash_text(counts.index, order), np.log(lower.to_numpy())))
         contexts.append(HashArray.of(_hash_text(weight.index, order - 1), np.log(weight.to_numpy())) if order > 1 else None)
