@@ -16,35 +16,60 @@ from ferry.llm.common import read_documents, written
 from ferry.llm.word_encoder import tokenizer_file
 
 
+def _with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents whose id is among ``chosen``; null is an id like any other."""
+    ids = chosen.select(F.col("doc_id").alias("chosen")).distinct()
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["chosen"]), "left_semi")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those that fit none of the corpus's languages."""
-    accepted = language_id.identify(docs).where("accepted").select("doc_id").distinct()
-    return docs.join(accepted, "doc_id", "left_semi").select(*docs.columns)
+    """Drop documents without letters and those that fit none of the corpus's languages.
+
+    Null and empty texts have no letters. Repeated rows stay together, as do all rows of one id.
+    """
+    return _with_ids(docs, language_id.identify(docs).where("accepted"))
 
 
 def keep_one_of_equal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of those equal but for white space."""
-    kept = exact_dedup.find_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one document of those equal but for white space.
+
+    Null, empty and blank texts are equal. Of repeated rows one stays. Different texts with one id, or without
+    any, all stay.
+    """
+    key = lambda sha: F.sha2(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("none")), sha), 256).alias("key")
+    kept = exact_dedup.find_duplicates(docs).where("kept").select(key(F.col("text_sha256")))
+    keyed = docs.select(F.struct("*").alias("doc"), key(F.sha2(exact_dedup.without_space(F.col("text")), 256)))
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    first = simhash.near_copies(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the first document of each group of near copies.
+
+    Null and empty texts are near copies of each other. Repeated rows stay together, as do all rows of one id. Rows
+    without an id give way to any near copy that has one.
+    """
+    return _with_ids(docs, simhash.near_copies(docs).where("doc_id <=> component_id"))
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut what repeats over 200 bytes or more; a character that a cut splits goes too."""
-    kept = repeat_index.cut_repeats(docs).select("doc_id", F.expr("try_validate_utf8(cast(kept as string))").alias("whole"), "kept")
-    text = F.coalesce("whole", F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
-    texts = kept.select("doc_id", text.alias("text")).where("text <> ''")
-    rest = docs.drop("text").join(texts, "doc_id")
-    return (rest.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else rest).select(*docs.columns)
+    """Cut what repeats over 200 bytes or more; a character that a cut splits goes too.
+
+    Documents of which nothing is left go, and so do null and empty ones. Repeated rows repeat each other's strings.
+    """
+    others = [c for c in docs.columns if c != "text"]
+    cut = repeat_index.cut_repeats(docs.select(F.struct(*others).alias("doc"), "text"), id_col="doc")
+    # Split characters become U+FFFD. Those that the text has itself wait as a code that no text may hold.
+    held = F.replace(F.col("kept").cast("string"), F.lit("\ufffd"), F.lit("\ufdd0"))
+    text = F.translate(F.make_valid_utf8(held), "\ufdd0\ufffd", "\ufffd")
+    rest = cut.select("doc_id.*", text.alias("text")).where("text <> ''")
+    return (rest.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in others else rest).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode what is left and pack it into sequences of 4096 tokens; each piece comes with its ids."""
+    """Encode what is left and pack it into sequences of 4096 tokens; each piece comes with its ids.
+
+    Null and empty texts are a piece of one end mark. Repeated rows are packed as often as they come.
+    """
     return packing.pack(written(packing.encode_pieces(docs, tokenizer_file("word_bpe_49k.json")), "pieces"))
 
 
