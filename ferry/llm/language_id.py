@@ -243,7 +243,7 @@ def _scored(docs: DataFrame, model: Model, text_col: str) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        for batch, texts in text_batches(batches, text_col, 1_000_000):
+        for batch, texts in text_batches(batches, text_col, 250_000):
             letters, sums, squares = own.judge(texts)
             mean = sums / np.maximum(letters, 1)[:, None]
             best, rows = mean.argmax(axis=1), np.arange(len(texts))
