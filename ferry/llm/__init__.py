@@ -1,7 +1,7 @@
 """Operators that prepare text corpora for training language models.
 
-Each module holds one operator over a table of documents, and beside it the job that applies the
-operator to a folder's ``documents`` table and returns one row of figures per document:
+Each module holds one operator over a table of documents or vectors, and beside it the job that applies the
+operator to a folder's ``documents`` or ``embeddings`` table:
 
 * ``language_id``     - Kneser-Ney character models, one per language, with calibrated rejection
 * ``exact_dedup``     - equal texts, found by content hash and confirmed by their bytes
@@ -13,6 +13,9 @@ operator to a folder's ``documents`` table and returns one row of figures per do
 * ``packing``         - documents packed into fixed-length token sequences
 * ``token_counts``    - token counts that follow edits without encoding a document again
 * ``pieces``          - SentencePiece encoding and decoding of documents of any length
+* ``hard_negatives``  - rows of other labels that score nearly as high as an anchor's positives
+* ``whitening``       - embeddings on their principal components, scaled to variance 1
+* ``neighbours``      - approximate nearest neighbours through random projections and a kd-tree
 
 Nothing else in the library imports this package.
 """
