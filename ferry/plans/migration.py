@@ -180,6 +180,13 @@ def compare_copied_values(spark: SparkSession, root: str) -> DataFrame:
     return X.diff_values(source, copy, "movimientoid")
 
 
+def joins_lost_by_collation(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts of movements that find their holder at the source, which ignores case and trailing blanks, but not in the copy."""
+    movements, holders = (spark.read.parquet(f"{root.rstrip('/')}/{ESTATE_ROWS[pair]}.parquet") for pair in (MOVEMENTS, (ESTATE_SCHEMA, "Titulares")))
+    found = X.joins_lost(movements, holders, "cuenta", "titularid")
+    return found.select("cuenta", F.col("rows").alias("movements"), F.col("parents").alias("titularids"))
+
+
 def plan_parallel_extract(spark: SparkSession, root: str, ranges: int = 16) -> DataFrame:
     """Id ranges of the movements table with nearly equal row counts, one for each parallel reader."""
     return id_ranges(estate(spark, root).read_export(*MOVEMENTS), "movimientoid", ranges)
