@@ -16,6 +16,7 @@ from ferry.operators import catalog as C
 from ferry.operators import compare as X
 from ferry.operators import conform as T
 from ferry.operators import load as W
+from ferry.operators.references import find_references
 from ferry.operators.repair import finish_copies
 from ferry.operators.split import id_ranges
 from ferry.plans.estate import ESTATE_PUBLISHED, ESTATE_ROWS, ESTATE_SCHEMA, MOVEMENTS, RELAXED_FOR_PUBLISH, estate
@@ -26,6 +27,9 @@ from ferry.sources.listing import mounted_tables
 
 Pair = tuple[str, str]
 
+#: Tables among which references are looked for.
+REFERRING = ("customer", "supplier", "part", "orders", "lineitem", "nation", "region", "acct_holders", "acct_movements")
+
 
 def migrate(
     spark: SparkSession, source, mount: str, schemas: C.Filter = None, tables: C.Filter = None,
@@ -187,6 +191,11 @@ def joins_lost_by_collation(spark: SparkSession, root: str) -> DataFrame:
     return found.select("cuenta", F.col("rows").alias("movements"), F.col("parents").alias("titularids"))
 
 
+def discover_references(spark: SparkSession, root: str, tables: Iterable[str] = REFERRING) -> DataFrame:
+    """Which columns refer to which key columns across the copied tables, as a migration carries over no foreign keys."""
+    return find_references({name: spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet") for name in tables})
+
+
 def plan_parallel_extract(spark: SparkSession, root: str, ranges: int = 16) -> DataFrame:
     """Id ranges of the movements table with nearly equal row counts, one for each parallel reader."""
     return id_ranges(estate(spark, root).read_export(*MOVEMENTS), "movimientoid", ranges)
