@@ -22,7 +22,8 @@ from pyspark.sql.types import StructType
 
 from ferry.functions.names import TABLE_NAME_BAD, folder_path, quoted
 from ferry.functions.types import DECIMAL_TYPES
-from ferry.operators.conform import sql_text, conform_table, row_checks, table_checks
+from ferry.operators.conform import sql_text, conform_table, row_checks
+from ferry.session import unique_name
 from ferry.sources import storage
 from ferry.sources.published import read_copy
 from ferry.sources.versions import is_versioned, replace_copy
@@ -231,16 +232,6 @@ def _judged(plan: TablePlan, checks: list[tuple[str, str, int]], good: str, writ
     return TableResult(plan.schema, plan.table, None if problems else written, "refused" if problems else good, problems, checks)
 
 
-def check_table(
-    read: Callable[[str, str], DataFrame], plan: TablePlan, relax_not_null: Iterable[str] = ()
-) -> TableResult:
-    """Check one table's names and rows, writing nothing; its status is ``refused`` or ``sound``."""
-    if problems := plan_problems(plan):
-        return TableResult(plan.schema, plan.table, None, "refused", problems)
-    found = table_checks(read(plan.schema, plan.table), _required(plan, relax_not_null), {src: typ for src, _, typ, _ in plan.columns})
-    return _judged(plan, [(r.column_name, r.check, int(r.bad_rows)) for r in found.collect()], "sound")
-
-
 def stage_table(
     df: DataFrame, plan: TablePlan, folder: str, fmt: str = DEFAULT_FORMAT, partition_by: Sequence[str] = (),
     relax_not_null: Iterable[str] = (),
@@ -437,24 +428,75 @@ def copy_to_folder(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> DataF
 
 
 def rebuild_database(
-    spark: SparkSession, schemas: Iterable[str], reload: Callable[[], Iterable[TableResult] | None],
-    confirm: bool = False, check: Callable[[], Iterable[TableResult]] | None = None,
+    spark: SparkSession, schemas: Iterable[str], reload: Callable[[str], Iterable[TableResult] | None], confirm: bool = False,
 ) -> bool:
-    """Drop the selected target schemas with their tables and reload them, only when confirmed.
+    """Replace the selected target schemas' tables by newly loaded ones, only when confirmed.
 
-    ``check`` tests the tables to reload first: if one would be refused, LoadRefused names it and
-    nothing is dropped. LoadRefused also names tables that ``reload`` reports as not loaded. A schema
-    that does not exist is no error; other schemas are not touched. Returns whether anything was done.
+    ``reload`` gets a prefix, loads the current tables into schemas whose names start with it and returns their
+    results. Readers keep the old tables meanwhile. When a table did not load, LoadRefused names it and nothing
+    is replaced. Otherwise the new tables take the old ones' names, and tables that were not loaded again are
+    dropped. A schema that does not exist is no error; others are not touched. Returns whether anything was done.
     """
     if not confirm:
         return False
-    _refuse_if_any("nothing was dropped, as a reload would refuse", check() if check else (), "sound")
-    for schema in schemas:
-        spark.sql(f"DROP SCHEMA IF EXISTS {quoted(schema.lower())} CASCADE")
-    _refuse_if_any("dropped, but not loaded again", reload() or (), "loaded")
+    prefix = f"{unique_name('rebuilt')}_"
+    names = sorted({schema.lower() for schema in schemas})
+    try:
+        _refuse_if_any("nothing was replaced, as these tables did not load", reload(prefix) or (), "loaded")
+        for schema in names:
+            _switch_schema(spark, schema, f"{prefix}{schema}")
+    finally:
+        for schema in names:
+            spark.sql(f"DROP SCHEMA IF EXISTS {quoted(prefix + schema)} CASCADE")
     return True
 
 
+def _stored_tables(spark: SparkSession, schema: str) -> dict[str, str]:
+    """Names and kinds (``TABLE`` or ``VIEW``) of what a schema holds; nothing when it doesn't exist."""
+    if not spark.catalog.databaseExists(quoted(schema)):
+        return {}
+    return {t.name: "VIEW" if t.tableType == "VIEW" else "TABLE" for t in spark.catalog.listTables(quoted(schema)) if not t.isTemporary}
+
+
+def _switch_schema(spark: SparkSession, schema: str, new: str) -> None:
+    """Let the tables of ``new`` take over in ``schema``, whose other tables are dropped."""
+    old, loaded = _stored_tables(spark, schema), _stored_tables(spark, new)
+    if loaded and not spark.catalog.databaseExists(quoted(schema)):
+        beside = spark.catalog.getDatabase(quoted(new)).locationUri.rstrip("/").rpartition("/")[0]
+        ensure_schema(spark, schema, f"{beside}/{schema}.db")
+    for table in loaded:
+        _switch_table(spark, schema, new, table, old.pop(table, None))
+    for table, kind in old.items():
+        spark.sql(f"DROP {kind} {quoted(schema)}.{quoted(table)}")
+    if old and not loaded:
+        spark.sql(f"DROP SCHEMA {quoted(schema)} CASCADE")
+
+
+def _switch_table(spark: SparkSession, schema: str, new: str, table: str, kind: str | None) -> None:
+    """Put a new table in an old one's place by changes of the catalog alone, undone when they fail."""
+    name, source = f"{quoted(schema)}.{quoted(table)}", f"{quoted(new)}.{quoted(table)}"
+    token = uuid.uuid4().hex[:12]
+    aside = f"{quoted(schema)}.{quoted(f'replaced_{token}')}"
+    folder = f"{spark.catalog.getDatabase(quoted(schema)).locationUri.rstrip('/')}/{table}.rows-{token}"
+    staged = spark.sql(f"DESCRIBE TABLE EXTENDED {source}").where("col_name = 'Location'").first().data_type
+    parts = partition_columns(spark, source)
+    storage.move(spark, staged, folder)
+    if kind:
+        spark.sql(f"ALTER {kind} {name} RENAME TO {aside}")
+    try:
+        spark.sql(f"CREATE TABLE {name} LIKE {source} LOCATION {sql_text(folder)}")
+        if parts:
+            spark.catalog.recoverPartitions(name)
+    except BaseException:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if kind:
+            spark.sql(f"ALTER {kind} {aside} RENAME TO {name}")
+        storage.remove_own(spark, folder)
+        raise
+    if kind:
+        spark.sql(f"DROP {kind} {aside}")
+
+
 def _refuse_if_any(what: str, results: Iterable[TableResult], good: str) -> None:
     bad = [f"{r.schema}.{r.table} {r.problems}" for r in results if r.status != good]
     if bad:

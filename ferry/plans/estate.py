@@ -482,12 +482,12 @@ def _sizes(spark: SparkSession, e: ExportedEstate, plans) -> dict | None:
         return None
 
 
-def _replicate(spark: SparkSession, e: ExportedEstate, warehouse: str, relax=None, pairs=None, mount: str | None = None):
+def _replicate(spark: SparkSession, e: ExportedEstate, warehouse: str, relax=None, pairs=None, mount: str | None = None, prefix: str = ""):
     """Check and load tables; with ``mount`` their files go straight to the published folders.
 
     Such tables get a target schema of their own run, as an existing table would keep its old place.
     """
-    prefix = f"{unique_name('run')}_" if mount else ""
+    prefix = f"{unique_name('run')}_" if mount else prefix
     plans = W.plan_tables(T.column_mapping(e.columns), _work_list(e) if pairs is None else pairs, prefix)
     for p in plans.values():
         if p.unmapped:
@@ -501,16 +501,9 @@ def _replicate(spark: SparkSession, e: ExportedEstate, warehouse: str, relax=Non
     return results
 
 
-def replicate_tables(spark: SparkSession, root: str, pairs, warehouse: str | None = None, relax=None):
-    """Check and load the given source tables of the estate; one result per table."""
-    return _replicate(spark, estate(spark, root), warehouse or fresh_dir(spark, "warehouse"), relax, sorted(pairs))
-
-
-def check_tables(spark: SparkSession, root: str, pairs) -> list[W.TableResult]:
-    """Check the given source tables as a load would, writing nothing; one result per table."""
-    e = estate(spark, root)
-    plans = W.plan_tables(T.column_mapping(e.columns), pairs)
-    return [W.check_table(e.read, plans[key]) for key in sorted(plans)]
+def replicate_tables(spark: SparkSession, root: str, pairs, warehouse: str | None = None, relax=None, prefix: str = ""):
+    """Check and load the given source tables of the estate, into schemas named with ``prefix``; one result per table."""
+    return _replicate(spark, estate(spark, root), warehouse or fresh_dir(spark, "warehouse"), relax, sorted(pairs), prefix=prefix)
 
 
 def replicate_database(spark: SparkSession, root: str) -> DataFrame:

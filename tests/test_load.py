@@ -160,13 +160,13 @@ def test_publishing_keeps_partitioning(spark, schema, orders):
 
 def test_rebuild_does_nothing_without_confirmation(spark, schema, orders):
     W.load_table(spark, orders, f"{schema}.keep", ORDERS_DDL)
-    assert not W.rebuild_database(spark, [schema], lambda: pytest.fail("must not reload"))
+    assert not W.rebuild_database(spark, [schema], lambda prefix: pytest.fail("must not reload"))
     assert spark.table(f"{schema}.keep").count() == orders.count()
     other = unique_name("other")
     W.ensure_schema(spark, other, f"{fresh_dir(spark, 'wh')}/{other}.db")
     W.load_table(spark, orders.limit(3), f"{other}.t", ORDERS_DDL)
     reloaded = []
-    assert W.rebuild_database(spark, [schema, "no_such_schema"], lambda: reloaded.append(True), confirm=True)
+    assert W.rebuild_database(spark, [schema, "no_such_schema"], lambda prefix: reloaded.append(True), confirm=True)
     assert reloaded == [True]
     assert not spark.catalog.databaseExists(schema)
     assert spark.table(f"{other}.t").count() == 3

@@ -22,7 +22,7 @@ def _is_job(fn, module) -> bool:
 
 JOBS = {name: fn for module in (estate, shared, migration) for name, fn in vars(module).items() if _is_job(fn, module)}
 # Helpers, and jobs that need more than a folder.
-SKIP = {"estate", "replicate_tables", "check_tables", "source_key_sums", "resume_copy", "finish_interrupted_copy"}
+SKIP = {"estate", "replicate_tables", "source_key_sums", "resume_copy", "finish_interrupted_copy"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 

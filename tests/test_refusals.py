@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,18 +85,47 @@ def test_an_older_copy_does_not_count_as_published(spark, sf0001):
     assert audit["movimientos"] == "absent"
 
 
-def test_a_rebuild_that_would_be_refused_drops_nothing(spark):
+def rebuild(spark, schema, read, plans, where):
+    def reload(prefix):
+        new = {key: dataclasses.replace(p, prefix=prefix) for key, p in plans.items()}
+        return load.replicate_database(spark, read, new, warehouse=where, partitions={(schema, "parts"): ["id"]})
+
+    return load.rebuild_database(spark, [schema], reload, confirm=True)
+
+
+def test_a_rebuild_replaces_all_tables_or_none(spark):
     schema, where = unique_name("rebuilt"), fresh_dir(spark, "wh")
-    old = {(schema, "t"): plan(schema, "t", ("id", "bigint"))}
+    old = {(schema, t): plan(schema, t, ("id", "bigint")) for t in ("t", "gone")}
     load.replicate_database(spark, lambda s, t: spark.range(3), old, warehouse=where)
-    read = lambda s, t: spark.createDataFrame([("no number",)], "id string")
-    with pytest.raises(load.LoadRefused, match="nothing was dropped.*\\.t "):
-        load.rebuild_database(spark, [schema], lambda: pytest.fail("must not reload"), confirm=True,
-                              check=lambda: [load.check_table(read, p) for p in old.values()])
-    assert spark.table(f"{schema}.t").count() == 3
+    spark.sql(f"CREATE VIEW {schema}.seen AS SELECT 1 AS one")
+    new = {(schema, t): plan(schema, t, ("id", "bigint"), ("more", "string")) for t in ("t", "parts", "seen")}
+    good = spark.range(5).selectExpr("id", "'x' as more")
+    bad = good.selectExpr("'no number' as id", "more")
+    known = {d.name for d in spark.catalog.listDatabases()}
+    with pytest.raises(load.LoadRefused, match="nothing was replaced.*\\.t "):
+        rebuild(spark, schema, lambda s, t: bad if t == "t" else good, new, where)
+    assert spark.table(f"{schema}.t").count() == spark.table(f"{schema}.gone").count() == 3
+    for _ in range(2):
+        assert rebuild(spark, schema, lambda s, t: good, new, where)
+        assert {t.name for t in spark.catalog.listTables(schema)} == {"t", "parts", "seen"}
+        assert all(sorted(map(tuple, spark.table(f"{schema}.{t}").select("id", "more").collect())) == [(i, "x") for i in range(5)] for t in ("t", "parts", "seen"))
+    assert load.partition_columns(spark, f"{schema}.parts") == ["id"]
+    assert {d.name for d in spark.catalog.listDatabases()} == known
+
+
+def test_a_rebuild_that_cannot_switch_a_table_puts_the_old_one_back(spark, monkeypatch):
+    schema, where = unique_name("rebuilt"), fresh_dir(spark, "wh")
+    plans = {(schema, "parts"): plan(schema, "parts", ("id", "bigint"), ("more", "string"))}
+    read = lambda rows: lambda s, t: spark.range(rows).selectExpr("id", "'x' as more")
+    load.replicate_database(spark, read(3), plans, warehouse=where)
+    recover = type(spark.catalog).recoverPartitions
+    monkeypatch.setattr(type(spark.catalog), "recoverPartitions", lambda self, name: 1 / 0 if name.startswith(f"`{schema}") else recover(self, name))
+    with pytest.raises(ZeroDivisionError):
+        rebuild(spark, schema, read(9), plans, where)
+    assert spark.table(f"{schema}.parts").count() == 3 and [t.name for t in spark.catalog.listTables(schema)] == ["parts"]
 
 
 def test_a_rebuild_tells_which_tables_did_not_load(spark):
     lost = [load.TableResult("sales", "orders", None, "failed", [("", "OSError", 0)])]
     with pytest.raises(load.LoadRefused, match="sales.orders"):
-        load.rebuild_database(spark, [unique_name("gone")], lambda: lost, confirm=True)
+        load.rebuild_database(spark, [unique_name("gone")], lambda prefix: lost, confirm=True)
