@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ferry.llm.common import ASCII_SPACE, read_documents, written
@@ -11,6 +11,8 @@ from ferry.llm.common import ASCII_SPACE, read_documents, written
 LEAST_CHARS = 40
 #: A line is dropped when this many documents hold it.
 LEAST_DOCUMENTS = 5
+#: Lines are ranged by digest; one that makes up at least a thousandth of all rows is split into this many parts.
+PARTS = 1000
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -25,6 +27,29 @@ def line_key(line: Column) -> Column:
     return F.when(F.length(inner) == F.octet_length(inner), F.lower(inner)).otherwise(F.translate(inner, _UPPER, _UPPER.lower()))
 
 
+def frequent_digests(digests: DataFrame) -> list[int]:
+    """Digests that may make up a thousandth of all rows or more: at most a few thousand, by a sketch of fixed size.
+
+    They only decide how rows are dealt to tasks, never the result.
+    """
+    found = digests.agg(F.count(F.lit(1)).alias("rows"), F.expr(f"approx_top_k(h1, {PARTS}, {10 * PARTS})").alias("top")).first()
+    return [item["item"] for item in found.top or [] if item["count"] * PARTS >= found.rows]
+
+
+def ranged_lines(digests: DataFrame, frequent: list[int]) -> DataFrame:
+    """Every line with the number of documents that have it (``documents``) and the largest of their ids (``last_id``).
+
+    Both hold for its ``part``: -1 for all documents, else those dealt to this part of a frequent line.
+    """
+    part = F.when(F.col("h1").isin(frequent), F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))).otherwise(-1).alias("part")
+    line = ["h1", "h2", "part"]
+    ranges = digests.select("*", part).repartitionByRange(*line).sortWithinPartitions(*line, F.desc("doc_id"))
+    group = Window.partitionBy(*line)
+    walk = group.orderBy(F.desc("doc_id"))
+    met = ranges.select("*", F.dense_rank().over(walk).alias("nth"), F.first("doc_id").over(walk).alias("last_id"))
+    return met.select("*", F.max("nth").over(group).alias("documents"))
+
+
 def shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_chars: int = LEAST_CHARS, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """Find the lines to drop: those shared by many documents, but for the largest id that has them.
 
@@ -33,20 +58,22 @@ def shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     when line ``64 * w + i`` goes. A word that isn't there keeps all its lines, and a document without
     a row keeps everything. An id that is null counts as one document.
 
-    Line digests are range-partitioned by digest, document and position, so a line that a third of
-    all documents hold fills many ranges. Within a range its occurrences follow each other, the first
-    one coming from the largest id, and each range passes on one row per digest and document.
+    Line digests are range-partitioned and sorted by digest, document and position. One pass over each range meets
+    a line's documents one after the other, the largest id first, which keeps the line, and counts them. Lines
+    that are everywhere are dealt to several ranges by document; only their counts are added up across ranges.
     """
     line = F.posexplode(lines_of(F.col(text_col))).alias("pos", "line")
     lines = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), line).withColumn("line", line_key(F.col("line")))
-    digests = lines.where(F.length("line") >= least_chars).select(
-        F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"), "doc_id", "text_key", "pos")
-    order = ["h1", "h2", F.desc("doc_id"), "text_key", "pos"]
-    digests = written(digests.repartitionByRange(*order).sortWithinPartitions(*order), "line-digests")
-    holders = digests.select("h1", "h2", "doc_id").distinct()
-    common = holders.groupBy("h1", "h2").agg(F.count("*").alias("documents"), F.max("doc_id").alias("last_id")).where(F.col("documents") >= least_documents)
-    # A table of its own: only between two plain exchanges can Spark split a line that is everywhere.
-    drops = digests.join(written(common, "common-lines"), ["h1", "h2"]).where(~F.col("doc_id").eqNullSafe(F.col("last_id"))).select("doc_id", "text_key", "pos").distinct()
+    digests = written(lines.where(F.length("line") >= least_chars).select(
+        F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"), "doc_id", "text_key", "pos"), "line-digests")
+    met = ranged_lines(digests, frequent_digests(digests))
+    whole = met.where("part >= 0").groupBy("h1", "h2", "part").agg(F.max("documents").alias("documents"), F.max("last_id").alias("last_id"))
+    # At most a thousand lines.
+    whole = whole.groupBy("h1", "h2").agg(F.sum("documents").alias("all_documents"), F.max("last_id").alias("all_last_id"))
+    split = F.col("part") >= 0
+    documents, last_id = (F.when(split, F.col(f"all_{name}")).otherwise(F.col(name)) for name in ("documents", "last_id"))
+    drops = met.join(F.broadcast(whole), ["h1", "h2"], "left").where((documents >= least_documents) & ~F.col("doc_id").eqNullSafe(last_id))
+    drops = drops.select("doc_id", "text_key", "pos").distinct()
     words = drops.groupBy("doc_id", "text_key", F.floor(F.col("pos") / 64).cast("int").alias("word")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("pos") % 64)).alias("bits"), F.count("*").alias("n"))
     return words.groupBy("doc_id", "text_key").agg(

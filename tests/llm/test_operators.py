@@ -220,3 +220,15 @@ def test_empty_tables_give_empty_results(docs):
         packing.pack(packing.encode_pieces(none, tokenizer_file("word_bpe_49k.json"))), pieces.encode_documents(none, tokenizer_file("piece_bpe_32k.model")),
     ):
         assert result.count() == 0
+
+
+def test_frequent_lines_are_split_and_still_counted_whole(spark):
+    # Made-up digests: line 7 is in six documents, one of them twice and one without an id, line 8 in four.
+    rows = [(7, 0, i, 0, 0) for i in (1, 2, 3, 4, None)] + [(7, 0, 9, 0, 0), (7, 0, 9, 0, 5)] + [(8, 0, i, 0, 1) for i in range(4)]
+    digests = spark.createDataFrame(rows, "h1 long, h2 long, doc_id long, text_key long, pos int")
+    whole = {tuple(r) for r in line_dedup.ranged_lines(digests, []).select("h1", "part", "documents", "last_id").collect()}
+    assert whole == {(7, -1, 6, 9), (8, -1, 4, 3)} and line_dedup.frequent_digests(digests) == [7, 8]
+    parts = {tuple(r) for r in line_dedup.ranged_lines(digests, [7]).where("part >= 0").select("part", "documents", "last_id").collect()}
+    assert sum(n for _, n, _ in parts) == 6 and max(i for _, _, i in parts if i is not None) == 9
+    plan = line_dedup.ranged_lines(digests, [7])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Exchange rangepartitioning") == 1
