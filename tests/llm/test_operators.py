@@ -142,7 +142,23 @@ def test_pieces_equal_the_models_and_decode_back(docs, texts):
     for i, t in texts.items():
         own = [r for r in rows if r["doc_id"] == i]
         assert np.frombuffer(b"".join(bytes(r["ids"]) for r in own), "<u4").tolist() == model.encode(t)
-        assert " ".join(r["text"] for r in own) == t
+        assert "".join(r["text"] for r in own) == t
+
+
+def test_texts_without_spaces_are_cut_and_keep_the_models_ids(spark):
+    path, rng = tokenizer_file("piece_bpe_32k.model"), random.Random(3)
+    model = pieces.PieceEncoder.open(path).model
+    parts = ["ation", "ing", "the", "=", "==", "é", "日本", "\n", "  ", "😀"]
+    texts = ["".join(rng.choices(parts[:n], k=300)) for n in (3, 5, 8, 10)] + ["=" * 700, " " * 700, "a b " + "xyz" * 200 + " c d" * 90]
+    docs = spark.createDataFrame([(i % 9 or None, t) for i, t in enumerate(texts + texts[:2])], "doc_id long, text string")
+    rows = pieces.decode_documents(pieces.encode_documents(docs, path, size=100), path).collect()
+    for i, t in enumerate(texts):
+        own = sorted((r["chunk"], bytes(r["ids"]), r["text"]) for r in rows if r["doc_id"] == (i or None))
+        if i == 0:  # Two more rows: the first text again under id 7, the second under id 8.
+            assert sorted((r["chunk"], bytes(r["ids"]), r["text"]) for r in rows if r["doc_id"] == 7) == own
+        assert len(own) > 4
+        assert np.frombuffer(b"".join(ids for _, ids, _ in own), "<u4").tolist() == model.encode(t)
+        assert "".join(text for _, _, text in own) == t
 
 
 def test_counts_after_edits_equal_a_full_count(docs, texts):
