@@ -5,6 +5,10 @@ and every vector ``v`` but zero a mask that keeps the bits whose vector has an o
 Any ``r`` differing bits leave some ``v`` with an even overlap to all of them, and under its mask the
 two fingerprints are equal. So all pairs within ``r`` bits share a bucket in at least one of the
 ``2 ** (r + 1) - 1`` tables, while each table still compares about half of the bits.
+
+Fingerprints in one bucket can differ only in the bits that its mask leaves out. Where a bucket is
+crowded, those bits are covered by masks in the same way, which leaves about 16 bits to differ in.
+So even the most crowded bucket is bounded, and the work grows with the fingerprints, not their pairs.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ MOST_BITS = 4
 SEED = 42
 #: A bucket with more fingerprints is cut into blocks of this size, and all pairs of blocks are compared.
 BLOCK = 4096
+#: A bucket with more fingerprints is divided by further masks, which then costs less than its pairs of blocks.
+CROWDED = 31 * BLOCK
 
 
 def fingerprint(text: bytes, words: int = SHINGLE_WORDS) -> int:
@@ -56,10 +62,15 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, id_col: str = "doc
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(take, f"doc_id {kind}, print long")
 
 
-def covering_masks(radius: int) -> list[int]:
-    """The masks of all tables, as signed 64-bit numbers."""
+def covering_masks(radius: int, fixed: int = 0) -> list[int]:
+    """The masks of all tables, as signed 64-bit numbers.
+
+    ``fixed`` is a mask whose bits are already known to be equal: every mask keeps them all and covers
+    the others.
+    """
     vectors = 2 ** (radius + 1)
-    masks = [sum(1 << bit for bit in range(64) if ((bit % (vectors - 1) + 1) & v).bit_count() % 2) for v in range(1, vectors)]
+    bits = [bit for bit in range(64) if not fixed >> bit & 1]
+    masks = [(fixed & (1 << 64) - 1) + sum(1 << bit for i, bit in enumerate(bits) if ((i % (vectors - 1) + 1) & v).bit_count() % 2) for v in range(1, vectors)]
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
@@ -81,20 +92,34 @@ def _spanning_links(prints: np.ndarray, radius: int) -> list[tuple[int, int]]:
     return links
 
 
-def link_fingerprints(prints: DataFrame, radius: int = MOST_BITS) -> DataFrame:
+def _shared_buckets(rows: DataFrame) -> DataFrame:
+    """The buckets with two fingerprints or more, and how many each has.
+
+    A table of its own: only between two plain exchanges can Spark split a bucket that many share.
+    """
+    return written(rows.groupBy("t", "key").agg(F.count("*").alias("n")).where("n > 1"), "shared-buckets")
+
+
+def link_fingerprints(prints: DataFrame, radius: int = MOST_BITS, crowded: int = CROWDED) -> DataFrame:
     """Connect distinct fingerprints at ``radius`` bits or fewer; returns their nodes as ``a`` and ``b``.
 
     ``prints`` has ``print`` and ``node``, one row per fingerprint. Not every pair is returned, but the
-    returned ones connect all that the pairs within the radius connect.
+    returned ones connect all that the pairs within the radius connect. ``crowded`` is the number of
+    fingerprints above which a bucket is divided by further masks; it changes no group.
     """
-    tables = F.explode(F.array(*[F.struct(F.lit(i).alias("t"), F.col("print").bitwiseAND(F.lit(m)).alias("key")) for i, m in enumerate(covering_masks(radius))]))
+    masks = covering_masks(radius)
+    tables = F.explode(F.array(*[F.struct(F.lit(i).alias("t"), F.col("print").bitwiseAND(F.lit(m)).alias("key")) for i, m in enumerate(masks)]))
     rows = prints.select("print", "node", tables.alias("x")).select("x.t", "x.key", "print", "node")
-    shared = rows.groupBy("t", "key").agg(F.count("*").alias("n")).where("n > 1")
-    # A table of its own: only between two plain exchanges can Spark split a bucket that many share.
-    shared = written(shared, "shared-buckets")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
-    met = rows.join(shared, ["t", "key"]).withColumn("blocks", blocks).withColumn("own", own)
+    shared = _shared_buckets(rows)
+    met = rows.join(shared.where(F.col("n") <= crowded), ["t", "key"])
+    full = shared.where(F.col("n") > crowded)
+    if not full.isEmpty():
+        further = F.array(*[F.array(*map(F.lit, covering_masks(radius, m))) for m in masks])
+        inner = rows.join(full, ["t", "key"]).select("t", "print", "node", F.posexplode(further[F.col("t")]).alias("i", "mask"))
+        inner = inner.select((F.col("t") * len(masks) + F.col("i") + len(masks)).alias("t"), F.col("print").bitwiseAND(F.col("mask")).alias("key"), "print", "node")
+        met = met.union(inner.join(_shared_buckets(inner), ["t", "key"]))
+    met = met.withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    met = met.withColumn("own", F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int"))
     met = met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = met.select("t", "key", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), "print", "node")
     group = ["t", "key", "p", "q"]

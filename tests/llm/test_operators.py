@@ -118,6 +118,31 @@ def test_masks_cover_every_pair_within_the_radius(radius):
         assert any(m & apart == 0 for m in (m % 2**64 for m in masks))
 
 
+@pytest.mark.parametrize("crowded", [3, 40])
+def test_dividing_crowded_buckets_loses_no_link(spark, crowded):
+    """Fingerprints that mostly share their buckets, as long chains and as groups that lie five bits apart."""
+    rng = random.Random(8)
+    bases = [rng.getrandbits(64) for _ in range(6)]
+    prints = sorted({b ^ sum(1 << bit for bit in rng.sample(range(0, 64, 3), rng.randint(0, 5))) for b in bases for _ in range(60)})
+    values = np.array(prints, dtype=np.uint64)
+    near = [set(np.flatnonzero(np.bitwise_count(values ^ v) <= 4).tolist()) for v in values]
+    links = simhash.link_fingerprints(spark.createDataFrame([(i, int(v)) for i, v in enumerate(values.view(np.int64))], "node long, print long"), crowded=crowded)
+    found = [(r["a"], r["b"]) for r in links.collect()]
+    assert all(b in near[a] for a, b in found)
+
+    def groups(neighbours):
+        root = list(range(len(values)))
+        while (new := [min(root[j] for j in {i, *neighbours[i]}) for i in range(len(root))]) != root:
+            root = new
+        return root
+
+    mine = [set() for _ in values]
+    for a, b in found:
+        mine[a].add(b)
+        mine[b].add(a)
+    assert groups(mine) == groups(near)
+
+
 def test_packing_is_gapless_and_tight(spark):
     rng = random.Random(2)
     lengths = [rng.choice([1, 7, 7, 7, 50, 99, 100, rng.randint(1, 100)]) for _ in range(900)]
