@@ -10,14 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BooleanType, DateType, DecimalType, IntegralType, StringType, TimestampNTZType, TimestampType
 
 from ferry.functions.names import Replacements, quoted, quoted_col, target_name
 from ferry.functions.predicates import name_filter
 from ferry.functions.types import MAPPED_TYPES, base_target_type, cast_can_fail, target_type, with_column_overrides
 
+#: Types whose values can name a partition folder and read back unchanged.
+PARTITION_TYPES = (BooleanType, DateType, DecimalType, IntegralType, StringType, TimestampNTZType, TimestampType)
+
 
 def normalize_columns(columns: DataFrame, replacements: Replacements | None = None) -> DataFrame:
     """Add ``target_name`` to each catalog column."""
@@ -236,5 +239,47 @@ def partition_column_check(df: DataFrame, candidates: Sequence[str]) -> DataFram
     )
 
 
+def rank_partition_columns(df: DataFrame, most: int = 1000) -> DataFrame:
+    """Which columns suit a partitioned copy of a table, best first, from one scan without a shuffle of rows.
+
+    One row per column whose type can name a folder (no binary, floating or nested types): ``partitions``,
+    ``largest_rows`` (rows of the largest one), ``null_rows``, ``empty_rows``, ``usable`` and ``rank``. A usable
+    column gives 2 to ``most`` partitions and holds no empty string. The best one has the smallest largest
+    partition, then the fewest partitions. ``partitions`` and ``largest_rows`` are NULL beyond ``most`` partitions.
+
+    Each task keeps a sketch of frequent values per column, and these are merged. A sketch holds ten times
+    ``most`` values before it drops any, so whatever it says about a usable column is exact.
+    """
+    names = [f.name for f in df.schema.fields if isinstance(f.dataType, PARTITION_TYPES)]
+    if not names:
+        raise ValueError("no column of this table can name a partition")
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    aggs, entries = [F.count(F.lit(1)).alias("_rows")], []
+    for i, c in enumerate(names):
+        col = F.col(quoted(c))
+        aggs += [
+            F.expr(f"approx_top_k({quoted(c)}, {most + 1}, {10 * most})").alias(f"_v{i}"),
+            F.approx_count_distinct(col).alias(f"_d{i}"),
+            F.count_if(col.isNull()).alias(f"_n{i}"),
+            (F.count_if(col == F.lit("")) if c in texts else F.lit(0)).cast("bigint").alias(f"_e{i}"),
+        ]
+        entries.append(f"{sql_text(c)}, transform(`_v{i}`, v -> v.count), `_d{i}`, `_n{i}`, `_e{i}`")
+    found = df.agg(*aggs).selectExpr(
+        "_rows", f"stack({len(entries)}, {', '.join(entries)}) as (column_name, counts, about, null_rows, empty_rows)"
+    )
+    held = F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, n: total + n)
+    # All values are known when their rows add up; the second estimate rules out a chance match.
+    known = (F.size("counts") <= most) & (held == F.col("_rows")) & (F.col("about") <= 2 * most)
+    found = found.select(
+        "column_name",
+        F.when(known, F.size("counts").cast("bigint")).alias("partitions"),
+        F.when(known, F.coalesce(F.array_max("counts"), F.lit(0))).alias("largest_rows"),
+        "null_rows",
+        "empty_rows",
+    ).withColumn("usable", F.coalesce(F.col("partitions") >= 2, F.lit(False)) & (F.col("empty_rows") == 0))
+    best = Window.partitionBy("usable").orderBy("largest_rows", "partitions", "column_name")
+    return found.withColumn("rank", F.when(F.col("usable"), F.row_number().over(best)))
+
+
 def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

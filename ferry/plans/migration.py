@@ -196,6 +196,11 @@ def discover_references(spark: SparkSession, root: str, tables: Iterable[str] =
     return find_references({name: spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet") for name in tables})
 
 
+def rank_partition_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Which columns of the movements table suit a partitioned copy, best first."""
+    return T.rank_partition_columns(estate(spark, root).read_export(*MOVEMENTS))
+
+
 def plan_parallel_extract(spark: SparkSession, root: str, ranges: int = 16) -> DataFrame:
     """Id ranges of the movements table with nearly equal row counts, one for each parallel reader."""
     return id_ranges(estate(spark, root).read_export(*MOVEMENTS), "movimientoid", ranges)

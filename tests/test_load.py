@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ferry.operators import load as W
 from ferry.sources.published import read_copy, scan_published
-from ferry.operators.conform import partition_column_check
+from ferry.operators.conform import partition_column_check, rank_partition_columns
 from ferry.session import fresh_dir, unique_name
 
 ORDERS_DDL = ("o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, "
@@ -136,6 +136,20 @@ def test_partition_values_keep_strings_and_refuse_empty_ones(spark, schema):
         W.load_partitioned(spark, bad, f"{schema}.bad_codes", "id bigint, code string", ["code"])
 
 
+def test_partition_columns_are_ranked_by_their_largest_partition(spark):
+    rows = spark.range(0, 6000, 1, 7).selectExpr(
+        "id", "if(id % 3 = 0, null, id % 4) as `a b`", "cast(id % 5 as string) as code", "id % 2 = 0 as flag", "1 as one", "cast(id as double) as x",
+        "if(id % 50 = 0, '', 'y') as blank", "if(id < 5950, 0, id) as skewed", "cast(null as date) as never")
+    found = {r.column_name: tuple(r)[1:] for r in rank_partition_columns(rows, most=20).collect()}
+    assert found == {
+        "code": (5, 1200, 0, 0, True, 1), "a b": (5, 2000, 2000, 0, True, 2), "flag": (2, 3000, 0, 0, True, 3),
+        "id": (None, None, 0, 0, False, None), "skewed": (None, None, 0, 0, False, None), "one": (1, 6000, 0, 0, False, None),
+        "blank": (2, 5880, 0, 120, False, None), "never": (1, 6000, 6000, 0, False, None)}
+    assert {(r.partitions, r.usable) for r in rank_partition_columns(rows.limit(0)).collect()} == {(0, False)}
+    with pytest.raises(ValueError):
+        rank_partition_columns(rows.select("x"))
+
+
 def test_publish_paths_ignore_a_trailing_slash_and_refuse_an_empty_mount(spark, schema, orders):
     W.load_table(spark, orders, f"{schema}.orders_pub", ORDERS_DDL)
     mount = fresh_dir(spark, "mount")
