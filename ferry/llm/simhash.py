@@ -13,6 +13,7 @@ So even the most crowded bucket is bounded, and the work grows with the fingerpr
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,28 +27,40 @@ from ferry.llm.common import read_documents, smallest_reachable, text_batches, w
 SHINGLE_WORDS = 4
 MOST_BITS = 4
 SEED = 42
+_SPACE = re.compile(rb"[\x20\x09-\x0d]")
 #: A bucket with more fingerprints is cut into blocks of this size, and all pairs of blocks are compared.
 BLOCK = 4096
 #: A bucket with more fingerprints is divided by further masks, which then costs less than its pairs of blocks.
 CROWDED = 31 * BLOCK
 
 
-def fingerprint(text: bytes, words: int = SHINGLE_WORDS) -> int:
-    """The SimHash of a text's word shingles, A-Z in lower case; 0 without a word."""
-    parts = text.lower().split()
-    if not parts:
-        return 0
+def _shingle_hashes(parts: list[bytes], words: int) -> np.ndarray:
     joined = memoryview(b" ".join(parts))
     ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)) + 1) - 1
     starts = np.concatenate(([0], ends[:-1] + 1))
-    size = min(words, len(parts))
     digest = xxhash.xxh64_intdigest
-    spans = zip(starts[: len(parts) - size + 1].tolist(), ends[size - 1 :].tolist(), strict=True)
-    hashes = np.array([digest(joined[a:b], SEED) for a, b in spans], dtype="<u8")
-    ones = np.zeros(64, dtype=np.int64)
-    for i in range(0, len(hashes), 65_536):
-        ones += np.unpackbits(hashes[i : i + 65_536].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
+    spans = zip(starts[: len(parts) - words + 1].tolist(), ends[words - 1 :].tolist(), strict=True)
+    return np.array([digest(joined[a:b], SEED) for a, b in spans], dtype="<u8")
+
+
+def fingerprint(text: bytes, words: int = SHINGLE_WORDS, most: int = 250_000) -> int:
+    """The SimHash of a text's word shingles, A-Z in lower case; 0 without a word.
+
+    The text is worked through in slices of about ``most`` bytes, so a long one needs little memory.
+    """
+    ones, total, start, parts = np.zeros(64, dtype=np.int64), 0, 0, []
+    while start < len(text):
+        space = _SPACE.search(text, start + most)
+        stop = space.start() if space else len(text)
+        # The last words of a slice begin shingles that end in the next one.
+        parts = parts[max(0, len(parts) - words + 1) :] + text[start:stop].lower().split()
+        start = stop
+        last = start == len(text)
+        if len(parts) >= words or (last and parts and not total):
+            hashes = _shingle_hashes(parts, min(words, len(parts)))
+            total += len(hashes)
+            ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    return int(np.packbits(2 * ones > total, bitorder="little").view("<u8")[0])
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -153,7 +166,8 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = MOST_
     prints = written(fingerprints(docs, words, id_col, text_col), "fingerprints")
     nodes = prints.groupBy("print").agg(F.min("doc_id").alias("node"))
     roots = smallest_reachable(link_fingerprints(nodes.where("node is not null"), radius), "fingerprint-links")
-    named = nodes.join(roots, "node", "left").select("print", F.coalesce("root", "node").alias("component_id"))
+    # A table of its own, so that Spark can split the rows of a fingerprint that many documents have.
+    named = written(nodes.join(roots, "node", "left").select("print", F.coalesce("root", "node").alias("component_id")), "fingerprint-groups")
     return prints.join(named, "print").select("doc_id", "print", "component_id")
 
 

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferry.llm.common import text_batches
@@ -101,10 +101,16 @@ def apply_edits(text: str, chars: np.ndarray, tokens: np.ndarray, edits: list[tu
     return text, encoded
 
 
+def _row_key(id_col: str, text_col: str) -> Column:
+    """Equal only for rows with the same id and the same text, a null being a value like others."""
+    return F.sha2(F.to_json(F.struct(F.col(id_col).cast("string").alias("i"), F.coalesce(text_col, F.lit("")).alias("t"))), 256)
+
+
 def build_trees(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Count every document's tokens: ``doc_id``, ``n_tokens`` and its trees ``chars`` and ``tokens``.
+    """Count every document's tokens: ``doc_id``, ``row_key``, ``n_tokens`` and its trees ``chars`` and ``tokens``.
 
-    A null text is empty and has no token. Repeated rows have equal trees.
+    A null text is empty and has no token. Repeated rows have equal trees; ``row_key`` tells apart
+    different texts with the same id.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,20 +120,26 @@ def build_trees(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: s
             chars = [sum_tree([len(x) for x in own]) for own in leaves]
             tokens = [sum_tree([count(x) for x in own]) for own in leaves]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([int(t[1]) for t in tokens], pa.int64()), pa.array(chars, pa.list_(pa.int64())), pa.array(tokens, pa.list_(pa.int64()))], ["doc_id", "n_tokens", "chars", "tokens"])
+                [batch.column("doc_id"), batch.column("row_key"), pa.array([int(t[1]) for t in tokens], pa.int64()), pa.array(chars, pa.list_(pa.int64())), pa.array(tokens, pa.list_(pa.int64()))],
+                ["doc_id", "row_key", "n_tokens", "chars", "tokens"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(build, f"doc_id {kind}, n_tokens long, chars array<long>, tokens array<long>")
+    rows = docs.select(F.col(id_col).alias("doc_id"), _row_key(id_col, text_col).alias("row_key"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(build, f"doc_id {kind}, row_key string, n_tokens long, chars array<long>, tokens array<long>")
 
 
 def recount(docs: DataFrame, trees: DataFrame, edits: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Apply edits (``doc_id``, ``start``, ``stop``, ``new``) and update the counts.
 
-    Returns ``doc_id``, the edited ``text``, ``n_tokens``, ``n_encoded`` (characters encoded again) and
-    the new trees. Documents without edits keep their counts. Ids must be unique and not null here.
+    Returns one row per document: ``doc_id``, the edited ``text``, ``n_before`` and ``n_tokens`` (tokens before
+    and after), ``n_encoded`` (characters encoded again) and the new trees. Documents without edits keep their
+    counts, and so do those with a null id, which no edit can name. An edit applies to every row with its id.
     """
     lists = edits.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", F.coalesce("new", F.lit("")).alias("new"))).alias("edits"))
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(trees.drop("n_tokens"), "doc_id").join(lists, "doc_id", "left")
+    rows = docs.select(F.col(id_col).alias("doc_id"), _row_key(id_col, text_col).alias("row_key"), F.col(text_col).alias("text"))
+    # Edits join the small trees first, so that texts are shuffled once.
+    known = trees.select("doc_id", "row_key", "chars", "tokens").join(lists, "doc_id", "left").drop("doc_id").dropDuplicates(["row_key"])
+    rows = rows.join(known, "row_key")
 
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = counter(ranks)
@@ -136,10 +148,11 @@ def recount(docs: DataFrame, trees: DataFrame, edits: DataFrame, ranks: str, id_
             for i, text in enumerate(texts):
                 chars, tokens = (np.array(batch.column(c)[i].values) for c in ("chars", "tokens"))
                 own = [(e["start"], e["stop"], e["new"]) for e in batch.column("edits")[i].as_py() or []]
-                made.append((*apply_edits(text.decode(), chars, tokens, own, count), chars, tokens))
+                before = int(tokens[1])
+                made.append((*apply_edits(text.decode(), chars, tokens, own, count), chars, tokens, before))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([m[0] for m in made], pa.string()), pa.array([int(m[3][1]) for m in made], pa.int64()), pa.array([m[1] for m in made], pa.int64()),
-                 pa.array([m[2] for m in made], pa.list_(pa.int64())), pa.array([m[3] for m in made], pa.list_(pa.int64()))], ["doc_id", "text", "n_tokens", "n_encoded", "chars", "tokens"])
+                [batch.column("doc_id"), pa.array([m[0] for m in made], pa.string()), pa.array([m[4] for m in made], pa.int64()), pa.array([int(m[3][1]) for m in made], pa.int64()), pa.array([m[1] for m in made], pa.int64()),
+                 pa.array([m[2] for m in made], pa.list_(pa.int64())), pa.array([m[3] for m in made], pa.list_(pa.int64()))], ["doc_id", "text", "n_before", "n_tokens", "n_encoded", "chars", "tokens"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return rows.select("doc_id", "text", "chars", "tokens", "edits").mapInArrow(update, f"doc_id {kind}, text string, n_tokens long, n_encoded long, chars array<long>, tokens array<long>")
+    return rows.select("doc_id", "text", "chars", "tokens", "edits").mapInArrow(update, f"doc_id {kind}, text string, n_before long, n_tokens long, n_encoded long, chars array<long>, tokens array<long>")

@@ -57,6 +57,9 @@ class WordEncoder:
         return _open[path]
 
     def _part(self, part: str) -> bytes:
+        if not part.isascii() and any(unicodedata.category(c) == "Cn" for c in part):
+            # Tables of characters differ in age, so only the tokenizer knows how it takes the newest ones.
+            return np.array(self.full.encode(part, add_special_tokens=False).ids, dtype="<u4").tobytes()
         ids: list[int] = []
         for word in WORD.findall(part):
             ids += self.merge(word.encode() + END)

@@ -156,7 +156,7 @@ def test_packing_is_gapless_and_tight(spark):
 
 def test_word_encoder_gives_the_tokenizers_ids(texts):
     encoder = WordEncoder.open(tokenizer_file("word_bpe_49k.json"))
-    for t in [*texts.values(), "ΟΔΟΣ don't 12a\x00b", "<|endoftext|> é x", "日本語 😀!!"]:
+    for t in [*texts.values(), "ΟΔΟΣ don't 12a\x00b", "<|endoftext|> é x", "日本語 😀!!", "a\u0558b x\u1c89 \ua7cbé"]:
         assert np.frombuffer(encoder.encode(t), "<u4").tolist() == encoder.full.encode(t, add_special_tokens=False).ids
 
 
@@ -186,6 +186,22 @@ def test_texts_without_spaces_are_cut_and_keep_the_models_ids(spark):
         assert "".join(text for _, _, text in own) == t
 
 
+def test_repeated_rows_and_null_ids_are_counted_once_each(spark):
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    rows = [(1, "one two"), (1, "one two"), (1, "another text"), (None, "one two"), (None, None), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    edits = spark.createDataFrame([(1, 0, 0, "so "), (2, 0, 0, "new")], "doc_id long, start int, stop int, new string")
+    found = token_counts.recount(docs, token_counts.build_trees(docs, ranks), edits, ranks).collect()
+    assert sorted((r["doc_id"] or 0, r["text"], r["n_before"], r["n_tokens"]) for r in found) == [
+        (0, "", 0, 0), (0, "one two", 2, 2), (1, "so another text", 2, 3), (1, "so one two", 2, 3), (1, "so one two", 2, 3), (2, "new", 0, 1)]
+
+
+def test_fingerprints_do_not_depend_on_slices(texts):
+    for t in texts.values():
+        data = t.encode()
+        assert len({simhash.fingerprint(data, most=size) for size in (1, 7, 100, 10**9)}) == 1
+
+
 def test_counts_after_edits_equal_a_full_count(docs, texts):
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     rng = random.Random(4)
