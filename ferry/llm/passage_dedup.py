@@ -90,12 +90,18 @@ def _windows(docs: DataFrame, kind: str) -> DataFrame:
     return docs.mapInArrow(find, _KINDS.format(kind=kind))
 
 
-def _kinds_in_stretches(runs: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many different runs, and how many different shared ones, stand from each place (row) to each other (column)."""
-    place, before = np.arange(len(runs)), np.full(len(runs), -1)
+def _last_places(runs: np.ndarray) -> np.ndarray:
+    """Where each run stood last before its place; -1 if nowhere."""
+    before = np.full(len(runs), -1)
     order = np.argsort(runs, kind="stable")
     again = runs[order[1:]] == runs[order[:-1]]
     before[order[1:][again]] = order[:-1][again]
+    return before
+
+
+def _kinds_in_stretches(runs: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many different runs, and how many different shared ones, stand from each place (row) to each other (column)."""
+    place, before = np.arange(len(runs)), _last_places(runs)
     new = (before < place[:, None]) & (place >= place[:, None])
     return new.cumsum(axis=1), (new & shared).cumsum(axis=1)
 
@@ -140,19 +146,106 @@ def alike(a: np.ndarray, b: np.ndarray, least: int = LEAST_SHINGLES, similarity:
     return (int(i[x]), int(j[x]), int(k[y]), int(m[y])) if worth[x, y] >= 0 else None
 
 
+def alike_in_order(row: np.ndarray, one: np.ndarray, other: np.ndarray, lengths: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`alike` for many pairs of windows at once, if no run repeats within a window.
+
+    A pair (``row``) has an entry for each run that its windows share: the places in ``one`` and in the ``other``, which rises.
+    ``lengths`` has those of both windows for each pair. Returns two starts and stops for each pair, -1 where it isn't
+    alike, and tells which pairs share runs in another order: those need :func:`alike` itself.
+
+    With the order kept, two stretches share all runs from one shared run to another. As both are LEAST_SHINGLES
+    long, they share 41 runs at least, so few first and last ones are left to try.
+    """
+    pairs = len(lengths[0])
+    shared = np.bincount(row, minlength=pairs)
+    starts = np.cumsum(shared) - shared
+    spans = np.full((pairs, 4), -1)
+    crossed = np.zeros(pairs, dtype=bool)
+    crossed[row[1:][(row[1:] == row[:-1]) & (one[1:] < one[:-1])]] = True
+    fewest = math.ceil(2 * LEAST_SHINGLES * SIMILARITY / (1 + SIMILARITY))
+    crossed &= shared >= fewest
+    left = np.flatnonzero((shared >= fewest) & ~crossed)
+    if not len(left):
+        return spans, crossed
+    left = left[np.argsort(shared[left], kind="stable")]
+    for at in np.split(left, range(256, len(left), 256)):
+        tries = np.arange(shared[at[-1]] - fewest + 1)
+        first = starts[at, None] + tries
+        last = np.minimum(first + fewest - 1, len(row) - 1)
+        first = np.minimum(first, len(row) - 1)
+        low, high = ([places[ends].astype(np.int16) for places in (one, other)] for ends in (first, last))
+        common = (tries - tries[:, None] + fewest).astype(np.int16)
+        most = np.where(common >= fewest, common * (1 + SIMILARITY) / SIMILARITY + 1e-6, 0).astype(np.int16)
+        both = sum(np.maximum(h[:, None, :] - l[:, :, None] + np.int16(1), np.int16(LEAST_SHINGLES)) for l, h in zip(low, high, strict=True))
+        fits = (both <= most) & (tries < (shared[at] - fewest + 1)[:, None])[:, None, :]
+        alike_ones = np.flatnonzero(fits.any(axis=(1, 2)))
+        if not len(alike_ones):
+            continue
+        worth = np.where(fits[alike_ones], common.astype(np.int32) * 1025 - both[alike_ones], -1)
+        among = worth == worth.max(axis=(1, 2))[:, None, None]
+        pair, x, y = np.nonzero(among)
+        for side in range(2):
+            # Of equally good stretches the first one counts; a short one is filled up from the left.
+            start, stop = low[side][alike_ones[pair], x].astype(np.int64), high[side][alike_ones[pair], y].astype(np.int64) + 1
+            size = np.maximum(stop - start, LEAST_SHINGLES)
+            begin = np.where(size > stop - start, np.maximum(stop - LEAST_SHINGLES, 0), start)
+            key = np.full(len(alike_ones), 1 << 40)
+            np.minimum.at(key, pair, begin * 1024 + begin + size)
+            spans[at[alike_ones], 2 * side], spans[at[alike_ones], 2 * side + 1] = key // 1024, key % 1024
+            begin, end = key[pair] // 1024, key[pair] % 1024
+            kept = (start >= begin) & (stop <= end) & (size == end - begin)
+            pair, x, y = pair[kept], x[kept], y[kept]
+    return spans, crossed
+
+
+def _match_pairs(pairs: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[int, int, int, int] | None]:
+    """:func:`alike` of each pair of windows."""
+    if not pairs:
+        return []
+    ones, others = [a for a, _ in pairs], [b for _, b in pairs]
+    sides = []
+    for runs in (ones, others):
+        lengths = np.array([len(r) for r in runs])
+        row = np.repeat(np.arange(len(runs)), lengths)
+        sides.append((lengths, row, np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths), np.concatenate(runs) ^ (row.astype(np.uint64) * _PRIME)))
+    (lengths, row, place, keys), (other_lengths, other_row, other_place, other_keys) = sides
+    slow = np.zeros(len(pairs), dtype=bool)
+    for rows, values in ((row, keys), (other_row, other_keys)):
+        order = np.argsort(values, kind="stable")
+        slow[rows[order[1:][values[order[1:]] == values[order[:-1]]]]] = True
+    order = np.argsort(keys, kind="stable")
+    found = order[np.minimum(np.searchsorted(keys[order], other_keys), len(keys) - 1)]
+    hit = (keys[found] == other_keys) & (row[found] == other_row) & ~slow[other_row]
+    spans, crossed = alike_in_order(other_row[hit], place[found[hit]], other_place[hit], (lengths, other_lengths))
+    return [alike(*pairs[i]) if again else tuple(span) if span[0] >= 0 else None for i, (again, span) in enumerate(zip((slow | crossed).tolist(), spans.tolist(), strict=True))]
+
+
+def _least_kinds(runs: np.ndarray) -> int:
+    """How many different runs any stretch has at least that is long enough for :func:`alike`."""
+    if len(np.unique(runs)) == len(runs):
+        return LEAST_SHINGLES
+    return int(np.diagonal(_kinds_in_stretches(runs, np.False_)[0], LEAST_SHINGLES - 1).min())
+
+
 def _least_shared(runs: np.ndarray) -> int:
     """How many different runs a window shares at least with any that :func:`alike` accepts; few if it repeats itself."""
-    kinds = LEAST_SHINGLES
-    if len(np.unique(runs)) < len(runs):
-        kinds = int(np.diagonal(_kinds_in_stretches(runs, np.False_)[0], LEAST_SHINGLES - 1).min())
-    return math.ceil(SIMILARITY * kinds)
+    return math.ceil(SIMILARITY * _least_kinds(runs))
+
 
+def _long_enough(hits: np.ndarray, before: np.ndarray, lengths: np.ndarray, other: int) -> np.ndarray:
+    """Tell for each row of hits whether any stretch is long and full enough for :func:`alike`.
 
-def _long_enough(hits: np.ndarray) -> np.ndarray:
-    """Tell for each row of hits whether any stretch is long and full enough for :func:`alike`, if no run repeats."""
-    gain = np.zeros((len(hits), hits.shape[1] + 1), dtype=np.int32)
-    np.cumsum(np.where(hits, 1, -4), axis=1, out=gain[:, 1:])
-    return (gain[:, LEAST_SHINGLES:] >= np.minimum.accumulate(gain, axis=1)[:, :-LEAST_SHINGLES]).any(axis=1)
+    ``before`` has the place where each run stood last (-1: nowhere), so that repeated ones count once. The stretch of the
+    ``other`` window has that many different runs at least.
+    """
+    enough = np.zeros(len(hits), dtype=bool)
+    for start in range(int(lengths.max(initial=0)) - LEAST_SHINGLES + 1):
+        rows = np.flatnonzero(~enough & (lengths >= start + LEAST_SHINGLES))
+        new = before[rows, start:] < start
+        kinds = new.cumsum(axis=1, dtype=np.int16)[:, LEAST_SHINGLES - 1 :]
+        common = (new & hits[rows, start:]).cumsum(axis=1, dtype=np.int16)[:, LEAST_SHINGLES - 1 :]
+        enough[rows] = ((common >= SIMILARITY * kinds - 1e-6) & (common * (1 + SIMILARITY) >= SIMILARITY * (kinds + other) - 1e-6)).any(axis=1)
+    return enough
 
 
 def _match_group(runs: list[np.ndarray], ids: list, several: list[bool]) -> list[tuple[int, int, int, int]]:
@@ -163,50 +256,70 @@ def _match_group(runs: list[np.ndarray], ids: list, several: list[bool]) -> list
 
     Most windows share a few frequent phrases and nothing else. Two windows with the ``least`` common runs
     that each needs also share one of their rarest, once each leaves out its ``least - 1`` most frequent. So a window is
-    only compared with those that it meets under a rare run, and in full only if the other one has a
-    stretch that is long and full enough.
+    only compared with those that it meets under a rare run: with all of these at once where no run
+    repeats, and one by one with the others, if they share enough.
     """
     if len(runs) == 2:
         span = alike(*runs) if any(several) or ids[0] != ids[1] else None
         return [(0, 0, *span[:2]), (1, 0, *span[2:])] if span else []
-    least = [_least_shared(r) for r in runs]
     kinds = [np.unique(r) for r in runs]
+    fewest = np.array([_least_kinds(r) if len(k) < len(r) else LEAST_SHINGLES for r, k in zip(runs, kinds, strict=True)])
     values, which, holders = np.unique(np.concatenate(kinds), return_inverse=True, return_counts=True)
-    by_rarity = np.empty(len(holders), dtype=np.int64)
+    by_rarity = np.empty(len(holders), dtype=np.int32)
     by_rarity[np.argsort(holders, kind="stable")] = np.arange(len(holders))
     edges = np.cumsum([len(k) for k in kinds])
     codes = [np.sort(c) for c in np.split(by_rarity[which], edges[:-1])]
     lonely = np.count_nonzero(holders == 1)
-    rare = [c[np.searchsorted(c, lonely) : len(c) - n + 1] for c, n in zip(codes, least, strict=True)]
+    rare = [c[np.searchsorted(c, lonely) : len(c) - math.ceil(SIMILARITY * n) + 1] for c, n in zip(codes, fewest.tolist(), strict=True)]
     keys, windows = np.concatenate(rare), np.repeat(np.arange(len(runs)), [len(r) for r in rare])
     order = np.argsort(keys, kind="stable")
     keys, windows = keys[order], windows[order]
     left = np.ones(len(runs), dtype=bool)
-    own = np.zeros(len(holders) + 1, dtype=bool)
-    lengths = np.array([len(r) for r in runs])
-    repeats = lengths > [len(k) for k in kinds]
-    placed = np.full((len(runs), lengths.max()), len(holders))
-    placed[np.arange(lengths.max()) < lengths[:, None]] = by_rarity[np.searchsorted(values, np.concatenate(runs))]
-    rows, listed = [], len(runs)
+    where = np.full(len(holders) + 1, -1)
+    lengths, different = np.array([len(r) for r in runs]), np.array([len(k) for k in kinds])
+    repeats = lengths > different
+    placed = np.full((2, len(runs), lengths.max()), len(holders), dtype=np.int32)
+    placed[0][np.arange(lengths.max()) < lengths[:, None]] = by_rarity[np.searchsorted(values, np.concatenate(runs))]
+    placed[1][np.arange(lengths.max()) < different[:, None]] = np.concatenate(codes)
+    before = np.full(placed[0].shape, -1, dtype=np.int16)
+    for i in np.flatnonzero(repeats).tolist():
+        before[i, : lengths[i]] = _last_places(runs[i])
+    rows, listed, waiting = [], len(runs), len(runs)
     for first in np.unique(windows).tolist():
         if not left[first]:
             continue
         left[first] = False
+        waiting -= 1
         front, spans = [first], {first: (lengths[first], 0)}
-        while front:
+        while front and waiting:
             at = front.pop()
             lows, highs = np.searchsorted(keys, rare[at]), np.searchsorted(keys, rare[at], side="right")
             met = np.unique(np.concatenate([windows[a:b] for a, b in zip(lows, highs, strict=True)]))
             met = met[left[met]]
-            own[codes[at]] = True
-            like = {i: span for i in met[repeats[met] | _long_enough(own[placed[met]])].tolist()
-                    if np.count_nonzero(own[codes[i]]) >= max(least[at], least[i]) and (span := alike(runs[at], runs[i]))}
-            own[codes[at]] = False
+            if not len(met):
+                continue
+            where[placed[0][at, : lengths[at]]] = np.arange(lengths[at])
+            # Of two stretches with so many different runs, this part must be shared to reach SIMILARITY.
+            shared = np.count_nonzero(where[placed[1][met]] >= 0, axis=1)
+            met = met[shared * (1 + SIMILARITY) >= SIMILARITY * (fewest[met] + fewest[at]) - 1e-6]
+            places = where[placed[0][met]]
+            where[codes[at]] = -1
+            slow = repeats[met] | repeats[at]
+            row, place = np.nonzero((places >= 0) & ~slow[:, None])
+            found, crossed = alike_in_order(row, places[row, place], place, (np.full(len(met), lengths[at]), lengths[met]))
+            if slow.any():
+                slow[slow] = _long_enough(places[slow] >= 0, before[met[slow]], lengths[met[slow]], fewest[at])
+            like = {}
+            for i, again, span in zip(met.tolist(), (slow | crossed).tolist(), found.tolist(), strict=True):
+                span = alike(runs[at], runs[i]) if again else span if span[0] >= 0 else None
+                if span:
+                    like[i] = tuple(span)
             if like:
                 spans[at] = min(spans[at][0], *(s[0] for s in like.values())), max(spans[at][1], *(s[1] for s in like.values()))
                 spans |= {i: span[2:] for i, span in like.items()}
                 front += like
                 left[list(like)] = False
+                waiting -= len(like)
                 # Forget what is in a group already, or a crowded one would be read again for each of its windows.
                 if 2 * np.count_nonzero(left) < listed:
                     listed = np.count_nonzero(left)
@@ -216,6 +329,28 @@ def _match_group(runs: list[np.ndarray], ids: list, several: list[bool]) -> list
     return rows
 
 
+def _match_groups(groups: list[list[int]], runs: list[np.ndarray], ids: list, several: list[bool]) -> list[tuple[int, int, int, int]]:
+    """:func:`_match_group` for the windows of many signatures.
+
+    In most small groups every window is alike to the first one, so these pairs are compared together.
+    """
+    groups = [g for g in groups if any(several[i] or ids[i] != ids[g[0]] for i in g)]
+    small = [g for g in groups if len(g) <= 8]
+    spans = iter(_match_pairs([(runs[g[0]], runs[i]) for g in small for i in g[1:]]))
+    rows, others = [], [g for g in groups if len(g) > 8]
+    for first, *rest in small:
+        found = [next(spans) for _ in rest]
+        if all(found):
+            rows.append((first, first, min(s[0] for s in found), max(s[1] for s in found)))
+            rows += [(i, first, *s[2:]) for i, s in zip(rest, found, strict=True)]
+        elif len(rest) > 1:
+            others.append([first, *rest])
+    for group in others:
+        found = _match_group([runs[i] for i in group], [ids[i] for i in group], [several[i] for i in group])
+        rows += [(group[i], group[first], *span) for i, first, *span in found]
+    return rows
+
+
 def _runs_of(texts: list[bytes]) -> list[np.ndarray]:
     """:func:`shingle_hashes` of many texts with single spaces, each of SHINGLE_WORDS words or more."""
     hashes = shingle_hashes(b" ".join(texts).split(b" "))
@@ -244,11 +379,8 @@ def _compare(bodies: DataFrame, kind: str) -> DataFrame:
             ids, several = table.column("doc_id").to_pylist(), table.column("several").to_pylist()
             runs = _runs_of(table.column("words").to_pylist())
             kept = _with_partners(signature, runs)
-            rows: list[tuple[int, int, int, int]] = []
-            for group in np.split(kept, np.flatnonzero(np.diff(signature[kept])) + 1):
-                if len(group) > 1:
-                    found = _match_group([runs[i] for i in group], [ids[i] for i in group], [several[i] for i in group])
-                    rows += [(group[i], group[first], *span) for i, first, *span in found]
+            groups = [g for g in np.split(kept, np.flatnonzero(np.diff(signature[kept])) + 1) if len(g) > 1]
+            rows = _match_groups([g.tolist() for g in groups], runs, ids, several)
             at, first, start, stop = np.array(rows, dtype=np.int64).reshape(-1, 4).T
             take = lambda name, by: table.column(name).combine_chunks().take(pa.array(by))
             yield pa.RecordBatch.from_arrays(

@@ -110,3 +110,28 @@ def test_runs_of_many_texts_equal_those_of_each():
 def test_no_window_keeps_a_partner_under_another_signature():
     texts, _ = made_up_windows(3)
     assert not len(P._with_partners(np.array([1, 2]), P._runs_of([texts[3], texts[3]])))
+
+
+def test_pairs_compared_at_once_equal_those_compared_alone():
+    """Also with edits, moved parts and repeated runs; all made up."""
+    rng = np.random.default_rng(7)
+    pairs = []
+    for i in range(400):
+        a = rng.integers(1, 10**6, 46 + i % 40).astype(np.uint64)
+        b = np.concatenate((rng.integers(1, 10**6, i % 7), a[i % 5 :], rng.integers(1, 10**6, 9))).astype(np.uint64)
+        at = rng.integers(0, len(b) - 5)
+        b[at : at + i % 6] = rng.integers(1, 10**6, len(b[at : at + i % 6]))
+        pairs.append((a, np.roll(b, 20) if i % 9 == 0 else np.repeat(b, 2)[:80] if i % 11 == 0 else b))
+    expected = [P.alike(a, b) for a, b in pairs]
+    assert P._match_pairs(pairs) == expected and 50 < sum(map(bool, expected)) < 390
+
+
+def test_a_crowded_signature_needs_few_full_comparisons(monkeypatch):
+    """Made-up windows with a common phrase beside one word said over and over, each another word."""
+    phrase = [b"w%d" % i for i in range(13)]
+    runs = [P.shingle_hashes([b"of"] * 5 + phrase + [b"said%d" % (i // 2)] * (36 + i % 2)) for i in range(80)]
+    calls, plain = [], P.alike
+    monkeypatch.setattr(P, "alike", lambda a, b: calls.append(1) or plain(a, b))
+    found = P._match_group(runs, list(range(80)), [False] * 80)
+    assert {(i, first) for i, first, *_ in found} == {(i, i - i % 2) for i in range(80)}
+    assert len(calls) <= 80
