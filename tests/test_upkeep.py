@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ferry.operators.fingerprint import differing_ranges, same_rows
-from ferry.operators.infer import narrowest_types
+from ferry.operators.infer import FORMS, as_text, narrowest_types
 from ferry.operators.load import LoadRefused
 from ferry.plans import upkeep
 from ferry.session import fresh_dir
@@ -65,6 +65,16 @@ def test_each_column_gets_the_narrowest_type_that_keeps_its_texts(spark):
     assert [kind for _, kind in read_copy(spark, path).dtypes] == [kind for kind, _ in cases]
 
 
+def test_only_texts_in_the_form_of_a_type_are_converted_to_it(spark):
+    """A text that cannot be cast costs an exception, so it must not get that far; whatever a type writes must."""
+    texts = {"bigint": ["-9223372036854775808", "0"], "date": ["0001-01-01", "+10000-01-01", "-0044-03-15"], "timestamp": ["2024-02-29 01:02:03.000004", "0001-01-01 00:00:00.000000"]}
+    for kind, values in texts.items():
+        df = spark.createDataFrame([(t,) for t in values], "t string")
+        assert df.where(as_text(F.col("t").cast(kind), kind) == F.col("t")).count() == df.where(F.col("t").rlike(FORMS[kind])).count() == len(values)
+        others = spark.createDataFrame([(t,) for k, v in texts.items() if k != kind for t in [*v, "word", "1.5", ""]], "t string")
+        assert others.where(F.col("t").rlike(FORMS[kind])).isEmpty()
+
+
 def test_differing_ranges_cover_every_difference_and_little_else(spark):
     rng = random.Random(4)
     rows = [(rng.randrange(-(10**12), 10**12), rng.choice(["a", "b", None]), rng.choice([0.5, None, float("nan")])) for _ in range(3000)]
