@@ -24,6 +24,8 @@ SHINGLE_WORDS = 5
 #: Runs of five words in a passage of 50 words.
 LEAST_SHINGLES = 46
 SIMILARITY = 0.8
+#: Runs that two such passages share at least if none repeats.
+FEWEST_SHARED = math.ceil(2 * LEAST_SHINGLES * SIMILARITY / (1 + SIMILARITY))
 #: A pair of passages at SIMILARITY has equal signatures under one function or more in 99.2 % of cases.
 HASHES = 3
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -154,7 +156,7 @@ def alike_in_order(row: np.ndarray, one: np.ndarray, other: np.ndarray, lengths:
     alike, and tells which pairs share runs in another order: those need :func:`alike` itself.
 
     With the order kept, two stretches share all runs from one shared run to another. As both are LEAST_SHINGLES
-    long, they share 41 runs at least, so few first and last ones are left to try.
+    long, they share FEWEST_SHARED runs at least, so few first and last ones are left to try.
     """
     pairs = len(lengths[0])
     shared = np.bincount(row, minlength=pairs)
@@ -162,7 +164,7 @@ def alike_in_order(row: np.ndarray, one: np.ndarray, other: np.ndarray, lengths:
     spans = np.full((pairs, 4), -1)
     crossed = np.zeros(pairs, dtype=bool)
     crossed[row[1:][(row[1:] == row[:-1]) & (one[1:] < one[:-1])]] = True
-    fewest = math.ceil(2 * LEAST_SHINGLES * SIMILARITY / (1 + SIMILARITY))
+    fewest = FEWEST_SHARED
     crossed &= shared >= fewest
     left = np.flatnonzero((shared >= fewest) & ~crossed)
     if not len(left):
@@ -232,7 +234,7 @@ def _least_shared(runs: np.ndarray) -> int:
     return math.ceil(SIMILARITY * _least_kinds(runs))
 
 
-def _long_enough(hits: np.ndarray, before: np.ndarray, lengths: np.ndarray, other: int) -> np.ndarray:
+def _long_enough(hits: np.ndarray, before: np.ndarray, lengths: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Tell for each row of hits whether any stretch is long and full enough for :func:`alike`.
 
     ``before`` has the place where each run stood last (-1: nowhere), so that repeated ones count once. The stretch of the
@@ -244,10 +246,44 @@ def _long_enough(hits: np.ndarray, before: np.ndarray, lengths: np.ndarray, othe
         new = before[rows, start:] < start
         kinds = new.cumsum(axis=1, dtype=np.int16)[:, LEAST_SHINGLES - 1 :]
         common = (new & hits[rows, start:]).cumsum(axis=1, dtype=np.int16)[:, LEAST_SHINGLES - 1 :]
-        enough[rows] = ((common >= SIMILARITY * kinds - 1e-6) & (common * (1 + SIMILARITY) >= SIMILARITY * (kinds + other) - 1e-6)).any(axis=1)
+        enough[rows] = ((common >= SIMILARITY * kinds - 1e-6) & (common * (1 + SIMILARITY) >= SIMILARITY * (kinds + other[rows, None]) - 1e-6)).any(axis=1)
     return enough
 
 
+def _may_match(hits: np.ndarray, before: np.ndarray, lengths: np.ndarray, other: np.ndarray, known: dict[bytes, bool]) -> np.ndarray:
+    """:func:`_long_enough`, worked out once for equal rows.
+
+    Windows with one common passage and nothing else hit each other in the same places, so few rows differ.
+    """
+    sizes = np.stack((lengths, other), axis=1).astype(np.int16)
+    keys = [row.tobytes() for row in np.concatenate((np.packbits(hits, axis=1), before.view(np.uint8), sizes.view(np.uint8)), axis=1)]
+    if len(known) > 100_000:
+        known.clear()
+    new = {key: i for i, key in enumerate(keys) if key not in known}
+    if new:
+        at = np.fromiter(new.values(), dtype=np.int64)
+        known.update(zip(new, _long_enough(hits[at], before[at], lengths[at], other[at]).tolist(), strict=True))
+    return np.array([known[key] for key in keys], dtype=bool)
+
+
+class _Meetings:
+    """Which windows stand under which runs."""
+
+    def __init__(self, rare: list[np.ndarray], members: np.ndarray) -> None:
+        found = [rare[i] for i in members.tolist()]
+        keys, windows = np.concatenate([np.zeros(0, dtype=np.int32), *found]), np.repeat(members, [len(r) for r in found])
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.windows = keys[order], windows[order]
+
+    def under(self, runs: np.ndarray) -> list[np.ndarray]:
+        lows, highs = np.searchsorted(self.keys, runs), np.searchsorted(self.keys, runs, side="right")
+        return [self.windows[a:b] for a, b in zip(lows.tolist(), highs.tolist(), strict=True) if a < b]
+
+    def keep(self, left: np.ndarray) -> None:
+        kept = left[self.windows]
+        self.keys, self.windows = self.keys[kept], self.windows[kept]
+
+
 def _match_group(runs: list[np.ndarray], ids: list, several: list[bool]) -> list[tuple[int, int, int, int]]:
     """Group the windows of one signature: window, first window of its group, and the matching stretch.
 
@@ -257,7 +293,8 @@ def _match_group(runs: list[np.ndarray], ids: list, several: list[bool]) -> list
     Most windows share a few frequent phrases and nothing else. Two windows with the ``least`` common runs
     that each needs also share one of their rarest, once each leaves out its ``least - 1`` most frequent. So a window is
     only compared with those that it meets under a rare run: with all of these at once where no run
-    repeats, and one by one with the others, if they share enough.
+    repeats, and one by one with the others, if they share enough. Two windows without repeated runs need more common
+    ones than others do, so they meet under fewer.
     """
     if len(runs) == 2:
         span = alike(*runs) if any(several) or ids[0] != ids[1] else None
@@ -271,13 +308,13 @@ def _match_group(runs: list[np.ndarray], ids: list, several: list[bool]) -> list
     codes = [np.sort(c) for c in np.split(by_rarity[which], edges[:-1])]
     lonely = np.count_nonzero(holders == 1)
     rare = [c[np.searchsorted(c, lonely) : len(c) - math.ceil(SIMILARITY * n) + 1] for c, n in zip(codes, fewest.tolist(), strict=True)]
-    keys, windows = np.concatenate(rare), np.repeat(np.arange(len(runs)), [len(r) for r in rare])
-    order = np.argsort(keys, kind="stable")
-    keys, windows = keys[order], windows[order]
+    rarest = [c[np.searchsorted(c, lonely) : len(c) - FEWEST_SHARED + 1] for c in codes]
     left = np.ones(len(runs), dtype=bool)
     where = np.full(len(holders) + 1, -1)
     lengths, different = np.array([len(r) for r in runs]), np.array([len(k) for k in kinds])
     repeats = lengths > different
+    plain, repeating = np.flatnonzero(~repeats), np.flatnonzero(repeats)
+    alone, mixed, again = _Meetings(rarest, plain), _Meetings(rare, plain), _Meetings(rare, repeating)
     placed = np.full((2, len(runs), lengths.max()), len(holders), dtype=np.int32)
     placed[0][np.arange(lengths.max()) < lengths[:, None]] = by_rarity[np.searchsorted(values, np.concatenate(runs))]
     placed[1][np.arange(lengths.max()) < different[:, None]] = np.concatenate(codes)
@@ -285,7 +322,8 @@ def _match_group(runs: list[np.ndarray], ids: list, several: list[bool]) -> list
     for i in np.flatnonzero(repeats).tolist():
         before[i, : lengths[i]] = _last_places(runs[i])
     rows, listed, waiting = [], len(runs), len(runs)
-    for first in np.unique(windows).tolist():
+    known: dict[bytes, bool] = {}
+    for first in range(len(runs)):
         if not left[first]:
             continue
         left[first] = False
@@ -293,8 +331,10 @@ def _match_group(runs: list[np.ndarray], ids: list, several: list[bool]) -> list
         front, spans = [first], {first: (lengths[first], 0)}
         while front and waiting:
             at = front.pop()
-            lows, highs = np.searchsorted(keys, rare[at]), np.searchsorted(keys, rare[at], side="right")
-            met = np.unique(np.concatenate([windows[a:b] for a, b in zip(lows, highs, strict=True)]))
+            met = again.under(rare[at]) + (mixed.under(rare[at]) if repeats[at] else alone.under(rarest[at]))
+            if not met:
+                continue
+            met = np.unique(np.concatenate(met))
             met = met[left[met]]
             if not len(met):
                 continue
@@ -302,16 +342,25 @@ def _match_group(runs: list[np.ndarray], ids: list, several: list[bool]) -> list
             # Of two stretches with so many different runs, this part must be shared to reach SIMILARITY.
             shared = np.count_nonzero(where[placed[1][met]] >= 0, axis=1)
             met = met[shared * (1 + SIMILARITY) >= SIMILARITY * (fewest[met] + fewest[at]) - 1e-6]
-            places = where[placed[0][met]]
+            places, own = where[placed[0][met]], where[placed[0][at, : lengths[at]]]
             where[codes[at]] = -1
             slow = repeats[met] | repeats[at]
             row, place = np.nonzero((places >= 0) & ~slow[:, None])
             found, crossed = alike_in_order(row, places[row, place], place, (np.full(len(met), lengths[at]), lengths[met]))
-            if slow.any():
-                slow[slow] = _long_enough(places[slow] >= 0, before[met[slow]], lengths[met[slow]], fewest[at])
+            slow |= crossed
+            # Both windows need a stretch that may match, or each one with a repeated word is compared with all others.
+            if repeats[at] or crossed.any():
+                few = np.flatnonzero(slow)
+                hits = np.zeros((len(few), lengths[at] + 1), dtype=bool)
+                hits[np.arange(len(few))[:, None], places[few]] = True
+                sizes = np.full(len(few), lengths[at])
+                slow[few] = _may_match(hits[:, own], np.broadcast_to(before[at, : lengths[at]], (len(few), lengths[at])).copy(), sizes, fewest[met[few]], known)
+            few = np.flatnonzero(slow & (repeats[met] | crossed))
+            if len(few):
+                slow[few] = _may_match(places[few] >= 0, before[met[few]], lengths[met[few]], np.full(len(few), fewest[at]), known)
             like = {}
-            for i, again, span in zip(met.tolist(), (slow | crossed).tolist(), found.tolist(), strict=True):
-                span = alike(runs[at], runs[i]) if again else span if span[0] >= 0 else None
+            for i in np.flatnonzero(slow | (found[:, 0] >= 0)).tolist():
+                span, i = alike(runs[at], runs[met[i]]) if slow[i] else found[i].tolist(), int(met[i])
                 if span:
                     like[i] = tuple(span)
             if like:
@@ -323,7 +372,8 @@ def _match_group(runs: list[np.ndarray], ids: list, several: list[bool]) -> list
                 # Forget what is in a group already, or a crowded one would be read again for each of its windows.
                 if 2 * np.count_nonzero(left) < listed:
                     listed = np.count_nonzero(left)
-                    keys, windows = keys[left[windows]], windows[left[windows]]
+                    for meetings in (alone, mixed, again):
+                        meetings.keep(left)
         if len(spans) > 1 and any(several[i] or ids[i] != ids[first] for i in spans):
             rows += [(i, first, int(start), int(stop)) for i, (start, stop) in spans.items()]
     return rows

@@ -135,3 +135,19 @@ def test_a_crowded_signature_needs_few_full_comparisons(monkeypatch):
     found = P._match_group(runs, list(range(80)), [False] * 80)
     assert {(i, first) for i, first, *_ in found} == {(i, i - i % 2) for i in range(80)}
     assert len(calls) <= 80
+
+
+def test_a_repeated_word_beside_a_short_common_passage_needs_few_full_comparisons(monkeypatch):
+    """Made-up windows that share a passage too short to match; some also say one word over and over, some come twice or with parts moved."""
+    passage = [b"w%d" % i for i in range(42)]
+    texts = []
+    for i in range(90):
+        own = [b"own%d-%d" % (i - i % 15 // 14, k) for k in range(25)]
+        texts.append(passage + ([b"of"] * 24 + own[:6] if i % 5 == 0 else own[12:] + own[:12] if i % 15 == 14 else own))
+    runs = [P.shingle_hashes(t) for t in texts]
+    expected = plainly_grouped(runs, list(range(90)))
+    calls, plain = [], P.alike
+    monkeypatch.setattr(P, "alike", lambda a, b: calls.append(1) or plain(a, b))
+    found = P._match_group(runs, list(range(90)), [False] * 90)
+    assert expected and {i: first for i, first, *_ in found} == expected
+    assert len(calls) <= 200
